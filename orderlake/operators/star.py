@@ -24,21 +24,24 @@ def distinct_lines(order_details: DataFrame) -> DataFrame:
     return order_details.repartition("orderid").distinct()
 
 
-def orderline_fact(order_headers: DataFrame, order_details: DataFrame) -> DataFrame:
+def orderline_fact(order_headers: DataFrame, order_details: DataFrame,
+                   extra_order_columns: tuple[str, ...] = ()) -> DataFrame:
     """One row per distinct order line whose order has a header.
 
     Customer (right-trimmed) and order date come from the order's latest
     version; money becomes decimal(12,2).  Lines without a header drop out,
-    and orders without lines do not appear.
+    and orders without lines do not appear.  `extra_order_columns` copies
+    further columns of the order's latest version onto each line.
     """
-    orders = current_orders(order_headers).select("orderid", "customerid", "orderdate")
+    order_cols = ["orderid", "customerid", "orderdate", *extra_order_columns]
+    orders = current_orders(order_headers).select(*order_cols)
     lines = distinct_lines(order_details)
     return lines.join(orders, "orderid", "inner").select(
         "orderid", "productid",
         money("unitprice").alias("unitprice"),
         F.col("quantity").cast("int").alias("quantity"),
         money("discount").alias("discount"),
-        "customerid", "orderdate")
+        "customerid", "orderdate", *extra_order_columns)
 
 
 def customer_dim(typed_customers: DataFrame) -> DataFrame:
