@@ -136,3 +136,12 @@ def describe_model(spark: SparkSession, base_dir: str, database: str = "retail_m
     load_model(spark, base_dir, database, location)
     return catalog.list_columns(
         spark, database, ["customers", "employees", "products", "orders", "order_details"])
+
+
+def apply_customer_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The typed customers table after merging the whole change feed."""
+    from orderlake.operators.changes import apply_customer_changes as merge
+    raw = RawTables(spark, base_dir)
+    typed = ingest.ingest_customers(raw.customers).accepted
+    table, _ = merge(typed, raw.customer_changes, raw.order_headers)
+    return table
