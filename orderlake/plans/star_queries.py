@@ -114,3 +114,65 @@ def refresh_activity_cube(spark: SparkSession, base_dir: str,
     before = headers.filter(F.col("extracted_at") < F.lit(cutoff).cast("timestamp"))
     start = cubes.activity_cube(star.orderline_fact(before, raw.order_details))
     return cubes.refresh_activity_cube(start, headers, raw.order_details, cutoff)
+
+
+def write_fact_partitioned(spark: SparkSession, base_dir: str,
+                           out_dir: str | None = None) -> DataFrame:
+    """Write the fact partitioned by order year and month, then read the folder back.
+
+    Only the partitions this run produces are replaced.  Without `out_dir`
+    the folder is a fresh one under the session's shared checkpoint folder.
+    """
+    from orderlake.session import scratch_path
+    from orderlake.sources.files import write_partitioned
+
+    target = out_dir or scratch_path(spark, "orderline_fact")
+    fact = fact_of(spark, base_dir)
+    dated = fact.withColumn("year", F.year("orderdate")).withColumn("month", F.month("orderdate"))
+    write_partitioned(dated, target, ["year", "month"])
+    return spark.read.parquet(target)
+
+
+def export_activity_cube(spark: SparkSession, base_dir: str, url: str,
+                         properties: dict | None = None,
+                         table: str = "productivity") -> DataFrame:
+    """Replace the database table with the activity cube and read it back."""
+    from orderlake.sources.jdbc import export_and_read_back
+
+    return export_and_read_back(cube_of(spark, base_dir), url, table, properties)
+
+
+def store_star_schema(spark: SparkSession, base_dir: str, database: str = "analytics",
+                      location: str | None = None) -> DataFrame:
+    """Store the dimensions, the fact and both cubes in one namespace.
+
+    Each table is replaced whole.  The fact is written first and every
+    later table reads the stored copy, so the lines are joined once.
+    Returns the star's integrity report (empty when the keys hold).
+    """
+    from orderlake.operators.ingest import ingest_customers
+    from orderlake.sources.catalog import create_namespace, store_table
+
+    raw = RawTables(spark, base_dir)
+    create_namespace(spark, database, location)
+    customers = ingest_customers(raw.customers).accepted
+    cdim = store_table(star.customer_dim(customers), f"{database}.customer_dim")
+    odim = store_table(order_dim(raw.order_headers), f"{database}.order_dim")
+    pdim = store_table(star.product_dim(raw.products), f"{database}.product_dim")
+    fact = store_table(star.orderline_fact(raw.order_headers, raw.order_details),
+                       f"{database}.orderline_fact")
+    store_table(cubes.activity_cube(fact), f"{database}.productivity")
+    store_table(cubes.price_cube(fact), f"{database}.salesprice")
+    key_checks = [
+        (cdim, "customerid", "customer_dim"), (odim, "orderid", "order_dim"),
+        (pdim, "productid", "product_dim")]
+    report = star.star_integrity(fact, cdim, odim, pdim)
+    for dim, key, name in key_checks:
+        dups = (dim.groupBy(key).count().filter((F.col("count") > 1) | F.col(key).isNull())
+                .select(F.lit(f"{name}_key").alias("rule"),
+                        F.lit(None).cast("bigint").alias("orderid"),
+                        F.lit(None).cast("bigint").alias("productid"),
+                        F.col(key).cast("string").alias("customerid"),
+                        F.col("count").alias("rows")))
+        report = report.unionByName(dups)
+    return report
