@@ -35,21 +35,24 @@ def _bucketed(df: DataFrame, order_col: str) -> DataFrame:
     return df.withColumn("_bucket", F.floor((F.col(order_col) - F.lit(lo)) / F.lit(width)))
 
 
-def number_rows(df: DataFrame, order_col: str, flag: Column, offset: int | Column,
+def number_rows(df: DataFrame, order_col: str | list[str], flag: Column, offset: int | Column,
                 out_col: str) -> DataFrame:
     """Give rows where `flag` holds the numbers offset+1, offset+2, ... in `order_col` order.
 
-    Other rows get null.  `order_col` must be unique and not null.  The
+    Other rows get null.  The ordering (one column, or several compared in
+    turn) must be unique and not null; buckets are value ranges of the
+    first, which must be numeric.  The
     per-bucket counts form a table of at most MAX_BUCKETS rows, whose prefix
     sum runs in one small window and is broadcast back; it is bounded by
     construction, not by the data.
     """
-    b = _bucketed(df.withColumn("_flag", flag.cast("int")), order_col)
+    order_cols = [order_col] if isinstance(order_col, str) else list(order_col)
+    b = _bucketed(df.withColumn("_flag", flag.cast("int")), order_cols[0])
     counts = b.groupBy("_bucket").agg(F.sum("_flag").alias("_n"))
     before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     starts = counts.select("_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0))
                            .alias("_start"))
-    within = Window.partitionBy("_bucket").orderBy(order_col).rowsBetween(
+    within = Window.partitionBy("_bucket").orderBy(*order_cols).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     offset_col = offset if isinstance(offset, Column) else F.lit(offset)
     numbered = (b.join(F.broadcast(starts), "_bucket")
