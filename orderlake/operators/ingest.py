@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.functions.columns import (
@@ -54,13 +54,20 @@ def _split(rows: DataFrame, rules: list[tuple[Column, str]], key: list[str],
            raw_columns: list[str]) -> tuple[DataFrame, DataFrame]:
     """Apply row rules, then reject every row of a key held by several distinct rows.
 
-    `rows` must already be distinct and hash-partitioned by the first key
-    column; the per-key window then needs no further shuffle.
+    `rows` must already be distinct.  Rows per key are counted with a
+    map-side partial count and joined back, so a key held by a huge number
+    of rows is combined before the shuffle and its join is split by
+    adaptive skew handling.
     """
     ruled = rows.withColumn("rule", first_rule(rules))
     passing = ruled.filter(F.col("rule").isNull())
-    per_key = Window.partitionBy(*key)
-    counted = passing.withColumn("_rows_of_key", F.count(F.lit(1)).over(per_key))
+    renamed = [F.col(k).alias(f"_key_{i}") for i, k in enumerate(key)]
+    per_key = (passing.groupBy(*renamed).agg(F.count(F.lit(1)).alias("_rows_of_key"))
+               .filter(F.col("_rows_of_key") > 1))
+    on = [F.col(k).eqNullSafe(F.col(f"_key_{i}")) for i, k in enumerate(key)]
+    counted = (passing.join(per_key, on, "left")
+               .drop(*[f"_key_{i}" for i in range(len(key))])
+               .withColumn("_rows_of_key", F.coalesce(F.col("_rows_of_key"), F.lit(1))))
     accepted = counted.filter(F.col("_rows_of_key") == 1).drop("_rows_of_key", "rule")
     duplicates = (counted.filter(F.col("_rows_of_key") > 1)
                   .withColumn("rule", F.lit("duplicate_key")).drop("_rows_of_key"))
@@ -79,7 +86,7 @@ def ingest_customers(customers: DataFrame) -> Loaded:
     cols = column_names(TYPED_SCHEMAS["customers"])
     rows = (customers.select(*cols)
             .withColumn("customerid", rtrim_blanks("customerid"))
-            .repartition("customerid").distinct())
+            .distinct())
     rules = not_null_rules("customers") + length_rules("customers")
     accepted, quarantine = _split(rows, rules, ["customerid"], cols)
     return Loaded(accepted.select(*cols), quarantine)
@@ -92,7 +99,7 @@ def ingest_employees(employees: DataFrame) -> Loaded:
     photo only becomes null.  `reportsto` is kept even when it matches nobody.
     """
     raw_cols = column_names(TYPED_SCHEMAS["employees"])
-    rows = employees.select(*raw_cols).repartition("employeeid").distinct()
+    rows = employees.select(*raw_cols).distinct()
     rules = (not_null_rules("employees") + length_rules("employees")
              + [(bad_export_datetime("birthdate"), "bad_date:birthdate"),
                 (bad_export_datetime("hiredate"), "bad_date:hiredate")])
@@ -108,7 +115,7 @@ def ingest_employees(employees: DataFrame) -> Loaded:
 def ingest_products(products: DataFrame) -> Loaded:
     """Catalog rows with money as decimal(12,2); names kept exactly."""
     cols = column_names(TYPED_SCHEMAS["products"])
-    rows = products.select(*cols).repartition("productid").distinct()
+    rows = products.select(*cols).distinct()
     rules = (not_null_rules("products")
              + [(~F.col("discontinued").isin(0, 1), "bad_flag:discontinued")]
              + length_rules("products") + range_rules("products"))
@@ -158,12 +165,10 @@ def ingest_order_details(order_details: DataFrame, order_headers: DataFrame,
                          products: DataFrame) -> Loaded:
     """Distinct order lines, typed, with references and the composite key enforced.
 
-    Zero and negative quantities pass.  The lines are shuffled once, by
-    order key; the distinct step, the join to order keys and the per-key
-    window all reuse that partitioning.
+    Zero and negative quantities pass.
     """
     cols = column_names(TYPED_SCHEMAS["order_details"])
-    rows = order_details.select(*cols).repartition("orderid").distinct()
+    rows = order_details.select(*cols).distinct()
     flagged = _flag_known(_flag_known(rows, "orderid", order_headers.select("orderid"),
                                       "_order_ok"),
                           "productid", products.select("productid"), "_product_ok")

@@ -214,14 +214,14 @@ def cumulative_monthly_value(fact: DataFrame) -> DataFrame:
 def customer_cohorts(fact: DataFrame) -> DataFrame:
     """Distinct active customers per first-order cohort and months since it.
 
-    Activity is reduced to distinct (customer, month) pairs, partitioned by
-    customer; each customer's cohort is a window minimum over that same
-    partitioning, so no extra shuffle or join is needed.
+    Activity is first reduced to distinct (customer, month) pairs, combined
+    map-side, so a hot customer contributes one row per month before any
+    shuffle by customer; each customer's cohort is then a window minimum.
     """
     ym = F.year("orderdate") * 12 + F.month("orderdate") - 1
     active = (fact.filter(F.col("customerid").isNotNull() & F.col("orderdate").isNotNull())
               .select("customerid", ym.alias("ym"))
-              .repartition("customerid").distinct())
+              .distinct())
     with_cohort = active.withColumn(
         "cohort", F.min("ym").over(Window.partitionBy("customerid")))
     counts = (with_cohort.groupBy("cohort", (F.col("ym") - F.col("cohort")).alias("months_since"))

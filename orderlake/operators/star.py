@@ -15,13 +15,13 @@ from orderlake.operators.versions import current_orders
 
 
 def distinct_lines(order_details: DataFrame) -> DataFrame:
-    """Order lines with exact repeats collapsed, hash-partitioned by order key.
+    """Order lines with exact repeats collapsed.
 
-    Shuffling by `orderid` alone satisfies both the distinct step (which is
-    clustered on all columns) and a following join on `orderid`, so the
-    largest table crosses the network once.
+    The distinct step combines copies in each map task before shuffling on
+    the whole row, so a block of repeated rows or an order with a huge
+    number of lines never lands in one task.
     """
-    return order_details.repartition("orderid").distinct()
+    return order_details.distinct()
 
 
 def orderline_fact(order_headers: DataFrame, order_details: DataFrame,

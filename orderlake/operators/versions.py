@@ -16,15 +16,15 @@ from orderlake.functions.columns import money, rtrim_blanks
 def latest_versions(df: DataFrame, key: str | list[str], order_col: str) -> DataFrame:
     """One row per key: the one with the greatest `order_col`.
 
-    One shuffle by key and a sort within each partition; no row ever moves
-    to the driver, and the hash partitioning on the key is kept for a
-    following join or aggregate on the same key.  Remaining columns break
-    ties so the pick is deterministic even among exact copies.
+    One shuffle by key and a sort within each partition; the hash
+    partitioning on the key is kept for a following join or aggregate on
+    the same key.  The order uses `order_col` only: exports promise that
+    rows equal in key and `order_col` are copies, so any of them is the
+    answer, and columns the caller does not use are pruned before the
+    shuffle instead of being carried as tie-breakers.
     """
     keys = [key] if isinstance(key, str) else list(key)
-    others = [c for c in df.columns if c not in keys and c != order_col]
-    window = Window.partitionBy(*keys).orderBy(
-        F.col(order_col).desc_nulls_last(), *[F.col(c).asc_nulls_first() for c in others])
+    window = Window.partitionBy(*keys).orderBy(F.col(order_col).desc_nulls_last())
     return (df.withColumn("_version_rank", F.row_number().over(window))
               .filter(F.col("_version_rank") == 1)
               .drop("_version_rank"))
@@ -47,10 +47,10 @@ def order_dim(order_headers: DataFrame) -> DataFrame:
 def order_versions(order_headers: DataFrame) -> DataFrame:
     """Orders exported in two or more distinct versions, first against latest.
 
-    Exact repeats collapse first.  The data is shuffled once by order key;
-    the distinct step and the per-order aggregate reuse that partitioning.
+    Exact repeats collapse first (combined map-side), then each order's
+    versions are summarised in one aggregate.
     """
-    versions = order_headers.repartition("orderid").distinct()
+    versions = order_headers.distinct()
     first = F.min_by(F.struct("freight", "shippeddate"), "extracted_at")
     last = F.max_by(F.struct("freight", "shippeddate"), "extracted_at")
     agg = (versions.groupBy("orderid")
