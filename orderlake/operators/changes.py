@@ -71,8 +71,7 @@ def blocked_deletes(parent: DataFrame, predicate: Column, key: str, child: DataF
 def next_keys(existing: DataFrame, key: str, rows: DataFrame, order_col: str) -> DataFrame:
     """Number new rows max(key)+1, max(key)+2, ... in `order_col` order, with no gaps."""
     from orderlake.operators.sequence import number_rows
-    row = existing.agg(F.max(key).alias("m")).first()
-    base = int(row["m"]) if row and row["m"] is not None else 0
+    base = F.coalesce(existing.agg(F.max(key)).scalar(), F.lit(0))
     return number_rows(rows, order_col, F.lit(True), base, key)
 
 

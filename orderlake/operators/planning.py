@@ -1,8 +1,9 @@
 """Planning analytics: demand forecasts and customer segments.
 
-Both reduce the fact to a small per-product or per-customer table first;
-the few constants they need (a last month, twelve seasonal factors, four
-quantile cut points per measure) are single aggregates read by the driver.
+Both reduce the fact to a small per-product or per-customer table first.
+The few constants they need (a span of months, twelve seasonal factors,
+four quantile cut points per measure) stay inside the plan as scalar
+subqueries or a twelve-row table; nothing is collected to the driver.
 """
 
 from __future__ import annotations
@@ -28,25 +29,26 @@ def monthly_product_lines(fact: DataFrame) -> DataFrame:
             .groupBy("productid", _ym().alias("ym")).agg(F.count(F.lit(1)).alias("lines")))
 
 
-def seasonal_index(monthly: DataFrame, first_ym: int, last_ym: int) -> dict[int, float]:
-    """Average lines of each calendar month relative to the average month, all products pooled.
+def seasonal_index(monthly: DataFrame, lo: Column, hi: Column) -> DataFrame:
+    """Twelve rows (m, seasonal_index): calendar month m's average lines over the average month.
 
-    A calendar month's average divides its lines by how many times that
-    month occurs in the history span, so months with no lines count as 0.
+    All products are pooled.  A calendar month's average divides its lines
+    by how many times that month occurs in the span [lo, hi] of month
+    indexes, so months without lines count as 0; a month the span never
+    reaches gets 1.  The table has twelve rows whatever the data size.
     """
-    by_month = {r["m"]: r["lines"] for r in
-                monthly.groupBy((F.col("ym") % 12).alias("m"))
-                .agg(F.sum("lines").alias("lines")).collect()}
-    span = last_ym - first_ym + 1
-    total = sum(by_month.values())
-    if span <= 0 or total == 0:
-        return {m: 1.0 for m in range(12)}
-    mean_month = total / span
-    index = {}
-    for m in range(12):
-        occurrences = sum(1 for ym in range(first_ym, last_ym + 1) if ym % 12 == m)
-        index[m] = (by_month.get(m, 0) / occurrences / mean_month) if occurrences else 1.0
-    return index
+    spark = monthly.sparkSession
+    total = monthly.agg(F.sum("lines")).scalar()
+    mean_month = total / (hi - lo + F.lit(1))
+    by_month = monthly.groupBy((F.col("ym") % 12).alias("m")).agg(F.sum("lines").alias("m_lines"))
+    calendar = spark.range(12).select(F.col("id").cast("int").alias("m"))
+    m = F.col("m")
+    occurrences = F.floor((hi - m) / 12) - F.floor((lo - m - F.lit(1)) / 12)
+    index = F.when(occurrences > 0,
+                   F.coalesce(F.col("m_lines"), F.lit(0)) / occurrences / mean_month) \
+        .otherwise(F.lit(1.0))
+    return calendar.join(by_month, "m", "left").select("m", index.cast("double")
+                                                       .alias("seasonal_index"))
 
 
 def monthly_demand_forecast(fact: DataFrame, horizon: int = 3) -> DataFrame:
@@ -55,37 +57,34 @@ def monthly_demand_forecast(fact: DataFrame, horizon: int = 3) -> DataFrame:
     forecast = level x seasonal index, where level is the product's average
     lines per month over the last twelve months of the history (months
     without lines count as 0) and the seasonal index is the pooled
-    calendar-month factor.
+    calendar-month factor.  The span of the history is a scalar subquery
+    and the index a twelve-row table, so the whole forecast is one plan.
     """
     monthly = monthly_product_lines(fact)
-    span = monthly.agg(F.min("ym").alias("lo"), F.max("ym").alias("hi")).first()
-    if span is None or span["hi"] is None:
-        return fact.sparkSession.createDataFrame(
-            [], "productid BIGINT, year INT, month INT, horizon INT, level DOUBLE, "
-                "seasonal_index DOUBLE, forecast_lines DOUBLE")
-    first_ym, last_ym = int(span["lo"]), int(span["hi"])
-    index = seasonal_index(monthly, first_ym, last_ym)
-    index_map = F.create_map(*[x for m, v in sorted(index.items())
-                               for x in (F.lit(m), F.lit(float(v)))])
-    recent = F.when(F.col("ym") > last_ym - LEVEL_MONTHS, F.col("lines")).otherwise(F.lit(0))
+    span = monthly.agg(F.min("ym").alias("lo"), F.max("ym").alias("hi"))
+    lo, hi = span.select("lo").scalar(), span.select("hi").scalar()
+    index = seasonal_index(monthly, lo, hi)
+    recent = F.when(F.col("ym") > hi - LEVEL_MONTHS, F.col("lines")).otherwise(F.lit(0))
     levels = monthly.groupBy("productid").agg(
         (F.sum(recent) / F.lit(float(LEVEL_MONTHS))).alias("level"))
-    ahead = levels.withColumn("horizon", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
-    target = F.lit(last_ym) + F.col("horizon")
-    return ahead.select(
+    ahead = (levels.withColumn("horizon", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
+             .withColumn("_target", hi + F.col("horizon"))
+             .withColumn("m", (F.col("_target") % 12).cast("int")))
+    return ahead.join(F.broadcast(index), "m").select(
         "productid",
-        F.floor(target / 12).cast("int").alias("year"),
-        (target % 12 + 1).cast("int").alias("month"),
+        F.floor(F.col("_target") / 12).cast("int").alias("year"),
+        (F.col("_target") % 12 + 1).cast("int").alias("month"),
         F.col("horizon").cast("int").alias("horizon"),
         F.col("level").cast("double").alias("level"),
-        index_map[target % 12].alias("seasonal_index"),
-        (F.col("level") * index_map[target % 12]).alias("forecast_lines"))
+        "seasonal_index",
+        (F.col("level") * F.col("seasonal_index")).alias("forecast_lines"))
 
 
-def _score(x: Column, cuts: list, higher_is_better: bool) -> Column:
-    """1..5 from the number of cut points a value exceeds."""
-    above = sum(F.when(x > F.lit(c), 1).otherwise(0) for c in cuts if c is not None)
-    score = (F.lit(1) + above) if higher_is_better else (F.lit(len(cuts) + 1) - above)
+def _score(x: Column, cuts: Column, higher_is_better: bool) -> Column:
+    """1..5 from the number of cut points (an array column) a value exceeds."""
+    above = sum(F.when(x > F.element_at(cuts, i + 1), 1).otherwise(0)
+                for i in range(len(SCORE_CUTS)))
+    score = (F.lit(1) + above) if higher_is_better else (F.lit(len(SCORE_CUTS) + 1) - above)
     return F.when(x.isNull(), F.lit(1)).otherwise(score).cast("int")
 
 
@@ -93,8 +92,8 @@ def customer_segments(fact: DataFrame) -> DataFrame:
     """Recency, frequency and value scores (1-5) and a named segment per customer.
 
     Recency is days from the customer's last order to the last order date
-    in the whole fact.  Cut points are approximate quantiles over customers,
-    computed in one aggregate.
+    in the whole fact.  Cut points are approximate quantiles over customers;
+    they and the last order date are scalar subqueries of the same plan.
     """
     per = (fact.filter(F.col("customerid").isNotNull())
            .groupBy("customerid")
@@ -102,17 +101,15 @@ def customer_segments(fact: DataFrame) -> DataFrame:
                 F.count_distinct("orderid").alias("frequency"),
                 sum_or_zero(line_value("unitprice", "quantity"), "decimal(23,2)")
                 .alias("monetary")))
-    as_of = fact.agg(F.max("orderdate").alias("d")).first()["d"]
-    per = per.withColumn("recency_days",
-                         F.datediff(F.lit(as_of).cast("date"), F.col("last_order")).cast("int"))
-    cuts = per.agg(
-        F.percentile_approx("recency_days", SCORE_CUTS, 10_000).alias("r"),
-        F.percentile_approx("frequency", SCORE_CUTS, 10_000).alias("f"),
-        F.percentile_approx(F.col("monetary").cast("double"), SCORE_CUTS, 10_000).alias("m"),
-    ).first()
-    r = _score(F.col("recency_days"), list(cuts["r"] or []), higher_is_better=False)
-    f = _score(F.col("frequency"), list(cuts["f"] or []), higher_is_better=True)
-    m = _score(F.col("monetary").cast("double"), list(cuts["m"] or []), higher_is_better=True)
+    as_of = fact.agg(F.max("orderdate")).scalar()
+    per = per.withColumn("recency_days", F.datediff(as_of, F.col("last_order")).cast("int"))
+    r_cuts = per.agg(F.percentile_approx("recency_days", SCORE_CUTS, 10_000)).scalar()
+    f_cuts = per.agg(F.percentile_approx("frequency", SCORE_CUTS, 10_000)).scalar()
+    m_cuts = per.agg(F.percentile_approx(F.col("monetary").cast("double"), SCORE_CUTS,
+                                         10_000)).scalar()
+    r = _score(F.col("recency_days"), r_cuts, higher_is_better=False)
+    f = _score(F.col("frequency"), f_cuts, higher_is_better=True)
+    m = _score(F.col("monetary").cast("double"), m_cuts, higher_is_better=True)
     scored = per.withColumn("r_score", r).withColumn("f_score", f).withColumn("m_score", m)
     segment = (F.when((F.col("r_score") >= 4) & (F.col("f_score") >= 4), F.lit("champions"))
                .when((F.col("r_score") <= 2) & (F.col("f_score") >= 4), F.lit("cannot_lose"))

@@ -280,7 +280,7 @@ def frequent_product_pairs(fact: DataFrame, min_orders: int = 20) -> DataFrame:
     Pair counts then combine map-side before the shuffle.
     """
     baskets = fact.select("orderid", "productid").distinct()
-    n_baskets = baskets.select("orderid").distinct().count()
+    n_baskets = baskets.agg(F.count_distinct("orderid")).scalar()
     item_orders = baskets.groupBy("productid").agg(F.count(F.lit(1)).alias("item_orders"))
     frequent = item_orders.filter(F.col("item_orders") >= min_orders)
     pruned = baskets.join(frequent.select("productid"), "productid", "left_semi")
@@ -293,6 +293,6 @@ def frequent_product_pairs(fact: DataFrame, min_orders: int = 20) -> DataFrame:
     fb = frequent.select(F.col("productid").alias("product_b"), F.col("item_orders").alias("nb"))
     return (pairs.join(fa, "product_a").join(fb, "product_b")
             .select("product_a", "product_b", "orders",
-                    (F.col("orders") / F.lit(float(n_baskets))).alias("support"),
+                    (F.col("orders") / n_baskets).alias("support"),
                     (F.col("orders") / F.col("na")).alias("confidence_ab"),
                     (F.col("orders") / F.col("nb")).alias("confidence_ba")))

@@ -9,8 +9,6 @@ spread over many buckets however the rows are distributed over keys.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,20 +17,20 @@ ROWS_PER_BUCKET = 200_000
 MAX_BUCKETS = 100_000
 
 
-def _bucket_width(df: DataFrame, order_col: str) -> tuple[int, int]:
-    """Lowest value and width of equal value ranges over `order_col` (one small job)."""
-    stats = df.agg(F.min(order_col).alias("lo"), F.max(order_col).alias("hi"),
-                   F.count(F.lit(1)).alias("n")).first()
-    if stats is None or stats["n"] == 0 or stats["lo"] is None:
-        return 0, 1
-    buckets = max(1, min(MAX_BUCKETS, math.ceil(stats["n"] / ROWS_PER_BUCKET)))
-    width = max(1, math.ceil((stats["hi"] - stats["lo"] + 1) / buckets))
-    return int(stats["lo"]), int(width)
-
-
 def _bucketed(df: DataFrame, order_col: str) -> DataFrame:
-    lo, width = _bucket_width(df, order_col)
-    return df.withColumn("_bucket", F.floor((F.col(order_col) - F.lit(lo)) / F.lit(width)))
+    """Add `_bucket`: equal value ranges of `order_col`, about ROWS_PER_BUCKET rows each.
+
+    The bounds are scalar subqueries of the same plan, so no value passes
+    through the driver and Spark can share the scan with the main query.
+    """
+    stats = df.agg(F.min(order_col).alias("lo"), F.max(order_col).alias("hi"),
+                   F.count(F.lit(1)).alias("n"))
+    lo = stats.select("lo").scalar()
+    hi = stats.select("hi").scalar()
+    n = stats.select("n").scalar()
+    buckets = F.greatest(F.lit(1), F.least(F.lit(MAX_BUCKETS), F.ceil(n / F.lit(ROWS_PER_BUCKET))))
+    width = F.greatest(F.lit(1), F.ceil((hi - lo + F.lit(1)) / buckets))
+    return df.withColumn("_bucket", F.floor((F.col(order_col) - lo) / width))
 
 
 def number_rows(df: DataFrame, order_col: str | list[str], flag: Column, offset: int | Column,

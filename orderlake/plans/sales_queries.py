@@ -19,7 +19,7 @@ def _validated(spark: SparkSession, base_dir: str) -> DataFrame:
                                    raw.employees)
 
 
-def _base(spark: SparkSession, base_dir: str) -> int:
+def _base(spark: SparkSession, base_dir: str):
     return sales.next_order_key_base(RawTables(spark, base_dir).order_headers)
 
 
