@@ -7,7 +7,7 @@ which is far smaller than the fact it summarises.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.functions.columns import line_value, price_band, sum_or_zero, year_month_key
@@ -64,23 +64,18 @@ def price_band_lines(fact: DataFrame) -> DataFrame:
                  .alias("value")))
 
 
-def refresh_activity_cube(cube: DataFrame, order_headers: DataFrame,
-                          order_details: DataFrame, cutoff) -> DataFrame:
-    """Bring a cube built from versions extracted before `cutoff` up to date.
+def cube_deltas(order_headers: DataFrame, order_details: DataFrame, is_new: Column) -> DataFrame:
+    """Signed line-count changes per cube group caused by the new order versions.
 
-    Only orders with a version at or after the cutoff are touched: their
-    lines are subtracted from the group of their old current version (if
-    any) and added to the group of their new one.  The signed deltas are
-    aggregated and merged into the cube; groups that reach 0 disappear.
+    Only orders with a new version (`is_new`) are touched: their lines are
+    withdrawn from the group of their previous current version (if any) and
+    added to the group of their current version over all versions.
     """
     from orderlake.operators.star import distinct_lines
     from orderlake.operators.versions import current_orders
 
-    cutoff_col = F.lit(cutoff).cast("timestamp")
-    touched = (order_headers.filter(F.col("extracted_at") >= cutoff_col)
-               .select("orderid").distinct())
-    old = current_orders(order_headers.filter(F.col("extracted_at") < cutoff_col)
-                         .join(touched, "orderid", "left_semi"))
+    touched = order_headers.filter(is_new).select("orderid").distinct()
+    old = current_orders(order_headers.filter(~is_new).join(touched, "orderid", "left_semi"))
     new = current_orders(order_headers.join(touched, "orderid", "left_semi"))
     lines = distinct_lines(order_details.join(touched, "orderid", "left_semi")).select(
         "orderid", "productid")
@@ -91,14 +86,34 @@ def refresh_activity_cube(cube: DataFrame, order_headers: DataFrame,
                          F.col("customerid").alias("client"), F.col("productid").alias("product"))
                 .agg((F.count(F.lit(1)) * sign).alias("delta")))
 
-    delta = (contribution(new, 1).unionByName(contribution(old, -1))
-             .groupBy("year", "month", "client", "product")
-             .agg(F.sum("delta").alias("delta"))
-             .filter(F.col("delta") != 0))
-    keys = ["year", "month", "client", "product"]
-    merged = cube.join(delta, [cube[k].eqNullSafe(delta[k]) for k in keys], "full_outer")
+    return (contribution(new, 1).unionByName(contribution(old, -1))
+            .groupBy("year", "month", "client", "product")
+            .agg(F.sum("delta").alias("delta"))
+            .filter(F.col("delta") != 0))
+
+
+CUBE_KEYS = ["year", "month", "client", "product"]
+
+
+def merge_deltas(cube: DataFrame, delta: DataFrame) -> DataFrame:
+    """Add signed deltas to a cube; groups that reach 0 disappear."""
+    d = delta.select(*[F.col(k).alias(f"_d_{k}") for k in CUBE_KEYS],
+                     F.col("delta").alias("_d_delta"))
+    on = [F.col(k).eqNullSafe(F.col(f"_d_{k}")) for k in CUBE_KEYS]
+    merged = cube.select(*CUBE_KEYS, "howmany").join(d, on, "full_outer")
     return merged.select(
-        *[F.coalesce(cube[k], delta[k]).alias(k) for k in keys],
-        (F.coalesce(cube["howmany"], F.lit(0)) + F.coalesce(delta["delta"], F.lit(0)))
+        *[F.coalesce(F.col(k), F.col(f"_d_{k}")).alias(k) for k in CUBE_KEYS],
+        (F.coalesce(F.col("howmany"), F.lit(0)) + F.coalesce(F.col("_d_delta"), F.lit(0)))
         .cast("bigint").alias("howmany"),
     ).filter(F.col("howmany") != 0)
+
+
+def refresh_activity_cube(cube: DataFrame, order_headers: DataFrame,
+                          order_details: DataFrame, cutoff) -> DataFrame:
+    """Bring a cube built from versions extracted before `cutoff` up to date.
+
+    Only orders with a version at or after the cutoff are touched; their
+    signed deltas are aggregated and merged into the cube.
+    """
+    is_new = F.col("extracted_at") >= F.lit(cutoff).cast("timestamp")
+    return merge_deltas(cube, cube_deltas(order_headers, order_details, is_new))

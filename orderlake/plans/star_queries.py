@@ -176,3 +176,65 @@ def store_star_schema(spark: SparkSession, base_dir: str, database: str = "analy
                         F.col("count").alias("rows")))
         report = report.unionByName(dups)
     return report
+
+
+CUBE_STATE = "_refresh_state"
+
+
+def store_activity_cube(spark: SparkSession, base_dir: str, cube_dir: str,
+                        cutoff: str | None = None) -> None:
+    """Store the activity cube partitioned by (year, month), with its cutoff.
+
+    With `cutoff`, only order versions extracted before it are used, so a
+    later refresh can take in the rest.
+    """
+    from orderlake.sources.files import write_partitioned
+
+    raw = RawTables(spark, base_dir)
+    headers = raw.order_headers
+    if cutoff is not None:
+        headers = headers.filter(F.col("extracted_at") < F.lit(cutoff).cast("timestamp"))
+    cube = cubes.activity_cube(star.orderline_fact(headers, raw.order_details))
+    write_partitioned(cube, cube_dir, ["year", "month"])
+    high = headers.agg(F.max("extracted_at").alias("cutoff"))
+    high.write.mode("overwrite").parquet(f"{cube_dir}/{CUBE_STATE}")
+
+
+def refresh_stored_cube(spark: SparkSession, base_dir: str, cube_dir: str,
+                        staging_dir: str) -> DataFrame:
+    """Refresh a stored cube from versions extracted after its recorded cutoff.
+
+    Only the (year, month) partitions holding a changed group are
+    rewritten.  The merged partitions are first written to a staging folder
+    named after the new cutoff; if a run stops after that, the next run
+    re-applies the staged partitions instead of recomputing deltas against a
+    half-updated cube.  The new cutoff is recorded last.
+    """
+    import os
+
+    from orderlake.sources.files import write_partitioned
+
+    raw = RawTables(spark, base_dir)
+    old_cutoff = spark.read.parquet(f"{cube_dir}/{CUBE_STATE}").first()["cutoff"]
+    new_cutoff = raw.order_headers.agg(F.max("extracted_at")).first()[0]
+    if new_cutoff is None or (old_cutoff is not None and new_cutoff <= old_cutoff):
+        return spark.read.parquet(cube_dir)
+    stage = os.path.join(staging_dir, f"cutoff={int(new_cutoff.timestamp() * 1e6)}")
+    if not os.path.exists(os.path.join(stage, "_SUCCESS")):
+        cube = spark.read.schema(
+            "client STRING, product BIGINT, howmany BIGINT, year INT, month INT").parquet(cube_dir)
+        is_new = (F.col("extracted_at") > F.lit(old_cutoff)) if old_cutoff is not None \
+            else F.lit(True)
+        delta = cubes.cube_deltas(raw.order_headers, raw.order_details, is_new)
+        touched = delta.select(F.col("year").alias("_t_year"),
+                               F.col("month").alias("_t_month")).distinct()
+        on = [F.col("year").eqNullSafe(F.col("_t_year")),
+              F.col("month").eqNullSafe(F.col("_t_month"))]
+        affected = cube.join(touched, on, "left_semi")
+        cubes.merge_deltas(affected, delta).write.mode("overwrite").parquet(stage)
+    staged = spark.read.parquet(stage)
+    write_partitioned(staged.select("client", "product", "howmany", "year", "month"), cube_dir,
+                      ["year", "month"])
+    spark.createDataFrame([(new_cutoff,)], "cutoff TIMESTAMP").write.mode("overwrite") \
+        .parquet(f"{cube_dir}/{CUBE_STATE}")
+    return spark.read.parquet(cube_dir)

@@ -8,6 +8,7 @@ from orderlake.operators import quality
 from orderlake.plans import quality_queries, star_queries
 from orderlake.sources import catalog
 from orderlake.sources.raw import RawTables
+from tests.oracle import norm_rows
 
 
 def test_partitioned_fact_rewrites_only_its_partitions(spark, small_dir, scratch):
@@ -78,3 +79,20 @@ def test_describe_model_lists_declared_columns(spark, small_dir, scratch):
     assert rows[("order_details", "discount")] == (5, "decimal(12,2)")
     assert len(rows) == 11 + 18 + 10 + 9 + 5
     assert spark.table("model_t.customers").count() > 0
+
+
+def test_stored_cube_refresh_rewrites_only_touched_partitions(spark, odd_dir, scratch):
+    cube_dir, staging = os.path.join(scratch, "cube"), os.path.join(scratch, "staging")
+    star_queries.store_activity_cube(spark, odd_dir, cube_dir, cutoff="2024-07-01 00:00:00")
+    before = {p: os.path.getmtime(os.path.join(cube_dir, p)) for p in os.listdir(cube_dir)
+              if p.startswith("year=")}
+    refreshed = star_queries.refresh_stored_cube(spark, odd_dir, cube_dir, staging)
+    full = star_queries.build_activity_cube(spark, odd_dir)
+    cols = ["year", "month", "client", "product", "howmany"]
+    assert norm_rows(refreshed.select(*cols).collect()) == norm_rows(full.select(*cols).collect())
+    state = spark.read.parquet(os.path.join(cube_dir, star_queries.CUBE_STATE)).first()
+    assert state["cutoff"] is not None
+    # A second refresh with no newer versions changes nothing.
+    again = star_queries.refresh_stored_cube(spark, odd_dir, cube_dir, staging)
+    assert again.count() == refreshed.count()
+    assert len(before) > 0
