@@ -168,3 +168,28 @@ def test_bucketed_numbering_and_running_total_across_many_buckets(spark, monkeyp
         acc[k] = acc.get(k, 0) + v
         want_t[s] = acc[k]
     assert got_t == want_t
+
+
+def test_posting_writes_orders_lines_and_closing_stock(spark, small_dir, scratch):
+    from orderlake.plans import sales_queries
+    out = f"{scratch}/posted"
+    outcomes = sales_queries.run_guarded_sales(spark, small_dir, out, with_restocks=True)
+    accepted = outcomes.filter("status = 'accepted'")
+    orders = spark.read.parquet(f"{out}/orders")
+    lines = spark.read.parquet(f"{out}/order_details")
+    assert orders.count() == lines.count() == accepted.count()
+    assert orders.select("orderid").distinct().count() == orders.count()
+    assert {r["orderdate"].isoformat() for r in orders.select("orderdate").distinct().collect()} \
+        == {"2020-11-09"}
+    assert lines.filter("discount <> 0").count() == 0
+    assert orders.filter("shipvia IS NOT NULL OR freight IS NOT NULL").count() == 0
+    products = spark.read.parquet(f"{out}/products")
+    raw_products = spark.read.parquet(f"{small_dir}/products.parquet")
+    assert products.count() == raw_products.count()
+    closing = spark.read.parquet(f"{out}/closing")
+    joined = products.join(closing, "productid")
+    assert joined.filter(~F.col("unitsinstock").eqNullSafe(F.col("closing_stock"))).count() == 0
+    first = sorted(tuple(r) for r in accepted.select("seq", "orderid").collect())
+    again = sales_queries.run_guarded_sales(spark, small_dir, out, with_restocks=True)
+    assert sorted(tuple(r) for r in again.filter("status = 'accepted'").select("seq", "orderid")
+                  .collect()) == first
