@@ -115,3 +115,17 @@ def run_guarded_sales(spark: SparkSession, base_dir: str, out_dir: str,
     sales.post_sales(stored, spark.read.parquet(f"{out_dir}/closing"),
                      RawTables(spark, base_dir).products, out_dir)
     return stored.select(*sales.OUTCOME_COLUMNS)
+
+
+def run_unchecked_sales(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
+    """Record every valid request without a stock guard, then post the sales.
+
+    As with the guarded job, the outcomes are stored first and the orders,
+    lines and catalog with reduced stock are derived from the stored copy.
+    """
+    outcomes = unchecked(spark, base_dir)
+    outcomes.write.mode("overwrite").parquet(f"{out_dir}/outcomes")
+    stored = spark.read.parquet(f"{out_dir}/outcomes")
+    closing = sales.closing_from_outcomes(stored).drop("_touched")
+    sales.post_sales(stored, closing, RawTables(spark, base_dir).products, out_dir)
+    return stored.select(*sales.OUTCOME_COLUMNS)

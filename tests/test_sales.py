@@ -193,3 +193,17 @@ def test_posting_writes_orders_lines_and_closing_stock(spark, small_dir, scratch
     again = sales_queries.run_guarded_sales(spark, small_dir, out, with_restocks=True)
     assert sorted(tuple(r) for r in again.filter("status = 'accepted'").select("seq", "orderid")
                   .collect()) == first
+
+
+def test_unchecked_posting_reduces_stock_by_accepted_quantity(spark, small_dir, scratch):
+    from orderlake.plans import sales_queries
+    out = f"{scratch}/posted"
+    outcomes = sales_queries.run_unchecked_sales(spark, small_dir, out)
+    position = sales.stock_position(spark.read.parquet(f"{small_dir}/products.parquet"),
+                                    spark.read.parquet(f"{out}/outcomes"))
+    posted = spark.read.parquet(f"{out}/products").select("productid", "unitsinstock")
+    touched = outcomes.filter("productid IS NOT NULL").select("productid").distinct()
+    check = position.join(touched, "productid").join(posted, "productid")
+    assert check.filter(~F.col("closing_stock").eqNullSafe(F.col("unitsinstock"))).count() == 0
+    assert spark.read.parquet(f"{out}/orders").count() == outcomes.filter(
+        "status = 'accepted'").count()
