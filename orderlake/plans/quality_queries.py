@@ -105,7 +105,12 @@ def run_checked_append_orders(spark: SparkSession, base_dir: str, database: str,
 
 def load_model(spark: SparkSession, base_dir: str, database: str,
                location: str | None = None) -> None:
-    """Load the five raw tables into typed tables of one namespace, with quarantines."""
+    """Load the five raw tables into typed tables of one namespace, with quarantines.
+
+    Customers, employees and products refuse keys already stored; orders
+    and order lines are replaced whole.  Repeating a run over the same
+    files leaves every typed table as it was.
+    """
     raw = RawTables(spark, base_dir)
     catalog.create_namespace(spark, database, location)
     jobs = {
@@ -118,14 +123,10 @@ def load_model(spark: SparkSession, base_dir: str, database: str,
                                                       raw.products), None),
     }
     for table, (loaded, keys) in jobs.items():
-        catalog.create_typed_table(spark, database, table)
-        accepted = cut_lineage(loaded.accepted)
+        name = f"{database}.{table}"
         if keys:
-            stored = spark.table(f"{database}.{table}").select(*keys)
-            accepted = accepted.join(stored, keys, "left_anti")
-        accepted.write.mode("append" if keys else "overwrite").insertInto(f"{database}.{table}")
-        loaded.quarantine.write.mode("overwrite").format("parquet") \
-            .saveAsTable(f"{database}.{table}_quarantine")
+            catalog.create_typed_table(spark, database, table)
+        catalog.write_loaded(loaded, name, f"{name}_quarantine", refuse_existing_keys=keys)
 
 
 def describe_model(spark: SparkSession, base_dir: str, database: str = "retail_model",
@@ -145,3 +146,18 @@ def apply_customer_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     typed = ingest.ingest_customers(raw.customers).accepted
     table, _ = merge(typed, raw.customer_changes, raw.order_headers)
     return table
+
+
+def run_customer_changes(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
+    """Write the merged customers table and the refused changes as new versions.
+
+    Both outputs derive from the inputs alone, so a rerun after a failure
+    rewrites the same folders with the same rows.
+    """
+    from orderlake.operators.changes import apply_customer_changes as merge
+    raw = RawTables(spark, base_dir)
+    typed = ingest.ingest_customers(raw.customers).accepted
+    table, refused = merge(typed, raw.customer_changes, raw.order_headers)
+    table.write.mode("overwrite").parquet(f"{out_dir}/customers")
+    refused.write.mode("overwrite").parquet(f"{out_dir}/customers_quarantine")
+    return spark.read.parquet(f"{out_dir}/customers")

@@ -129,3 +129,15 @@ def run_unchecked_sales(spark: SparkSession, base_dir: str, out_dir: str) -> Dat
     closing = sales.closing_from_outcomes(stored).drop("_touched")
     sales.post_sales(stored, closing, RawTables(spark, base_dir).products, out_dir)
     return stored.select(*sales.OUTCOME_COLUMNS)
+
+
+def run_restock_products(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
+    """Write the catalog with every stock reset applied as a new table version."""
+    raw = RawTables(spark, base_dir)
+    levels = sales.restocked_products(raw.products, raw.restocks).select(
+        "productid", F.col("unitsinstock").alias("_level"))
+    updated = (raw.products.join(levels, "productid", "left")
+               .withColumn("unitsinstock", F.col("_level")).drop("_level")
+               .select(*raw.products.columns))
+    updated.write.mode("overwrite").parquet(f"{out_dir}/products")
+    return spark.read.parquet(f"{out_dir}/products")

@@ -75,8 +75,11 @@ def write_loaded(loaded: Loaded, table: str, quarantine_table: str,
 
     The accepted rows are materialised once in the shared checkpoint folder
     so both outputs come from the same evaluation.  With
-    `refuse_existing_keys`, rows whose key is already stored are moved to
-    the quarantine with rule 'key_exists' instead of being appended.
+    `refuse_existing_keys`, rows whose key is already stored are recorded
+    in the quarantine by key with rule 'key_exists' instead of being
+    appended, so a
+    repeated run leaves the table unchanged.  The quarantine table holds the
+    rejects of the latest run.
     """
     spark = loaded.accepted.sparkSession
     accepted = cut_lineage(loaded.accepted)
@@ -85,13 +88,14 @@ def write_loaded(loaded: Loaded, table: str, quarantine_table: str,
         stored = spark.table(table).select(*refuse_existing_keys).distinct()
         clash = accepted.join(stored, refuse_existing_keys, "left_semi")
         accepted = accepted.join(stored, refuse_existing_keys, "left_anti")
-        quarantine = quarantine.unionByName(
-            clash.withColumn("rule", F.lit("key_exists")), allowMissingColumns=True)
+        clashes = clash.select(*[F.col(k).cast(quarantine.schema[k].dataType)
+                                 for k in refuse_existing_keys],
+                               F.lit("key_exists").alias("rule"))
+        quarantine = quarantine.unionByName(clashes, allowMissingColumns=True)
         accepted.write.mode("append").insertInto(table)
     else:
         accepted.write.mode("overwrite").format("parquet").saveAsTable(table)
-    quarantine.write.mode("append").format("parquet").option("mergeSchema", "true") \
-        .saveAsTable(quarantine_table)
+    quarantine.write.mode("overwrite").format("parquet").saveAsTable(quarantine_table)
     return spark.table(table)
 
 

@@ -96,3 +96,26 @@ def test_stored_cube_refresh_rewrites_only_touched_partitions(spark, odd_dir, sc
     again = star_queries.refresh_stored_cube(spark, odd_dir, cube_dir, staging)
     assert again.count() == refreshed.count()
     assert len(before) > 0
+
+
+def test_load_model_twice_changes_nothing(spark, small_dir, scratch):
+    where = os.path.join(scratch, "twice.db")
+    quality_queries.load_model(spark, small_dir, "twice_t", where)
+    counts = {t: spark.table(f"twice_t.{t}").count()
+              for t in ["customers", "employees", "products", "orders", "order_details"]}
+    quality_queries.load_model(spark, small_dir, "twice_t", where)
+    again = {t: spark.table(f"twice_t.{t}").count() for t in counts}
+    assert again == counts
+    rules = {r["rule"] for r in spark.table("twice_t.customers_quarantine").collect()}
+    assert "key_exists" in rules
+
+
+def test_customer_changes_and_restock_jobs_write_versions(spark, small_dir, scratch):
+    from orderlake.plans import sales_queries
+    merged = quality_queries.run_customer_changes(spark, small_dir, os.path.join(scratch, "c"))
+    assert merged.count() == quality_queries.apply_customer_changes(spark, small_dir).count()
+    assert spark.read.parquet(os.path.join(scratch, "c", "customers_quarantine")).count() > 0
+    products = sales_queries.run_restock_products(spark, small_dir, os.path.join(scratch, "p"))
+    levels = {r["productid"]: r["unitsinstock"] for r in
+              sales_queries.restock_products(spark, small_dir).collect()}
+    assert {r["productid"]: r["unitsinstock"] for r in products.collect()} == levels
