@@ -7,6 +7,7 @@ names in `spark.checkpoint.dir`; they never choose a machine-local path.
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,13 +44,27 @@ def checkpoint_root(spark: SparkSession) -> str | None:
     return spark.conf.get("spark.checkpoint.dir", None) or None
 
 
-def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """A fresh folder under the shared checkpoint folder for one run of one job."""
+def ensure_checkpoint_root(spark: SparkSession) -> str:
+    """The session's shared checkpoint folder, setting a fresh one in local mode if unset.
+
+    In local mode the machine's own disk is the only (and so the shared)
+    storage.  On a cluster an unset folder is an error: a machine-local
+    path would not be visible to the executors or survive their loss.
+    """
     root = checkpoint_root(spark)
-    if not root:
+    if root:
+        return root
+    if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError(
             "spark.checkpoint.dir is not set; jobs that stage data need a shared folder")
-    return os.path.join(root, f"{purpose}-{uuid.uuid4().hex[:12]}")
+    root = tempfile.mkdtemp(prefix="orderlake-checkpoints-")
+    spark.sparkContext.setCheckpointDir(root)
+    return checkpoint_root(spark) or root
+
+
+def scratch_path(spark: SparkSession, purpose: str) -> str:
+    """A fresh folder under the shared checkpoint folder for one run of one job."""
+    return os.path.join(ensure_checkpoint_root(spark), f"{purpose}-{uuid.uuid4().hex[:12]}")
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
