@@ -122,3 +122,11 @@ def read_activity_cube(spark: SparkSession, target: str) -> DataFrame:
     return (deltas.groupBy("year", "month", "client", "product")
             .agg(F.sum("delta").cast("bigint").alias("howmany"))
             .filter(F.col("howmany") != 0))
+
+
+def compact_activity_cube(spark: SparkSession, target: str) -> None:
+    """Replace logged deltas by their sum per group (groups at 0 dropped)."""
+    from orderlake.streaming.common import compact_batches
+    compact_batches(spark, f"{target}/{DELTAS}", DELTA_SCHEMA,
+                    lambda rows: rows.groupBy("year", "month", "client", "product")
+                    .agg(F.sum("delta").alias("delta")).filter(F.col("delta") != 0))

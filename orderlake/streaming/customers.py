@@ -166,3 +166,16 @@ def read_refused_changes(spark: SparkSession, target: str) -> DataFrame:
     late = (log.filter(F.col("record") == "late")
             .join(verdicts.select("change_id"), "change_id", "left_anti"))
     return refused.unionByName(late).select("change_id", "customerid", "reason").distinct()
+
+
+def compact_customer_records(spark: SparkSession, target: str) -> None:
+    """Keep each customer's latest row and each change's latest verdict or late record."""
+    from orderlake.streaming.common import compact_batches
+
+    def reduce(rows: DataFrame) -> DataFrame:
+        key = F.when(F.col("record") == "final", F.col("customerid")) \
+            .otherwise(F.col("change_id").cast("string"))
+        latest = Window.partitionBy("record", key).orderBy(F.col(BATCH_COL).desc())
+        return rows.withColumn("_r", F.row_number().over(latest)).filter("_r = 1").drop("_r")
+
+    compact_batches(spark, f"{target}/{RECORDS}", OUT_SCHEMA, reduce)

@@ -77,3 +77,11 @@ def read_order_lines(spark: SparkSession, target: str) -> DataFrame:
 def read_line_quarantine(spark: SparkSession, target: str) -> DataFrame:
     return read_batches(spark, f"{target}/{LINES_QUARANTINE}",
                         RAW_SCHEMAS["order_details"] + ", rule STRING").drop(BATCH_COL)
+
+
+def compact_current_orders(spark: SparkSession, target: str) -> int | None:
+    """Replace the logged versions by the latest version per order."""
+    from orderlake.streaming.common import compact_batches
+    return compact_batches(spark, f"{target}/{ORDERS_LOG}", RAW_SCHEMAS["order_headers"],
+                           lambda rows: latest_versions(rows.drop(BATCH_COL), "orderid",
+                                                        "extracted_at"))

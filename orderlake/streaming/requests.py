@@ -55,3 +55,14 @@ def read_hourly_requests(spark: SparkSession, target: str) -> DataFrame:
             .select("window_start", F.col("requests").cast("bigint"),
                     F.col("units").cast("bigint"),
                     F.coalesce(F.col("customers"), F.lit(0)).cast("bigint").alias("customers")))
+
+
+def compact_hourly_requests(spark: SparkSession, target: str) -> None:
+    """Replace logged partial counts by per-hour sums and pairs by distinct pairs."""
+    from orderlake.streaming.common import compact_batches
+    compact_batches(spark, f"{target}/{PARTIALS}",
+                    "window_start TIMESTAMP, requests BIGINT, units BIGINT",
+                    lambda rows: rows.groupBy("window_start").agg(
+                        F.sum("requests").alias("requests"), F.sum("units").alias("units")))
+    compact_batches(spark, f"{target}/{PAIRS}", "window_start TIMESTAMP, who STRING",
+                    lambda rows: rows.select("window_start", "who").distinct())
