@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from orderlake.functions.columns import rtrim_blanks
 from orderlake.model import TYPED_SCHEMAS, column_names
 from orderlake.operators.ingest import first_rule, length_rules, not_null_rules
+from orderlake.session import cut_lineage
 
 CUSTOMER_COLUMNS = column_names(TYPED_SCHEMAS["customers"])
 VALID_OPS = ("insert", "update", "delete")
@@ -173,7 +174,7 @@ def apply_customer_changes(customers: DataFrame, changes: DataFrame,
     events = (initial_ev.unionByName(changes_ev)
               .repartition("customerid")
               .sortWithinPartitions("customerid", "kind", "changed_at", "change_id"))
-    folded = events.mapInPandas(_change_fold, CHANGE_FOLD_SCHEMA)
+    folded = cut_lineage(events.mapInPandas(_change_fold, CHANGE_FOLD_SCHEMA))
     table = folded.filter(F.col("record") == "final").select(*CUSTOMER_COLUMNS)
     refused = folded.filter(F.col("record") == "refused").select("change_id", "customerid",
                                                                   "reason")
