@@ -26,8 +26,10 @@ def _queries():
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if fn.__module__ != module.__name__ or name.startswith("_") or name in SKIP:
                 continue
-            params = list(inspect.signature(fn).parameters)
-            if params[:2] == ["spark", "base_dir"]:
+            params = list(inspect.signature(fn).parameters.values())
+            names = [p.name for p in params]
+            extra_required = [p for p in params[2:] if p.default is inspect.Parameter.empty]
+            if names[:2] == ["spark", "base_dir"] and not extra_required:
                 yield name, fn
 
 
