@@ -98,3 +98,22 @@ def test_segments_scores_are_monotone(spark, base):
     assert all(a["r_score"] >= b["r_score"] for a, b in zip(by_r, by_r[1:]))
     assert {r["segment"] for r in seg} <= {"champions", "cannot_lose", "loyal", "new",
                                            "at_risk", "lost", "potential"}
+
+
+def test_forecast_beats_baselines_on_held_out_months(spark):
+    """Forecast the last three months from the rest and score against what happened."""
+    raw = RawTables(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1"))
+    fact = star.orderline_fact(raw.order_headers, raw.order_details)
+    ym = F.year("orderdate") * 12 + F.month("orderdate") - 1
+    last = fact.agg(F.max(ym)).first()[0]
+    forecast = planning.monthly_demand_forecast(fact.filter(ym <= last - 3), 3)
+    actual = (fact.filter(ym > last - 3)
+              .groupBy("productid", F.year("orderdate").alias("year"),
+                       F.month("orderdate").alias("month")).count())
+    scored = (forecast.join(actual, ["productid", "year", "month"], "left")
+              .fillna(0, ["count"])
+              .agg(F.avg(F.abs(F.col("forecast_lines") - F.col("count"))).alias("model"),
+                   F.avg(F.abs(F.col("level") - F.col("count"))).alias("level_only"),
+                   F.avg(F.col("count")).alias("zero")).first())
+    assert scored["model"] < scored["zero"]
+    assert scored["model"] <= scored["level_only"]
