@@ -207,3 +207,38 @@ def test_unchecked_posting_reduces_stock_by_accepted_quantity(spark, small_dir,
     assert check.filter(~F.col("closing_stock").eqNullSafe(F.col("unitsinstock"))).count() == 0
     assert spark.read.parquet(f"{out}/orders").count() == outcomes.filter(
         "status = 'accepted'").count()
+
+
+def test_trace_unchecked_then_guarded_with_reset(spark):
+    # Made-up shop: one cheese with 112 units; every sale is priced 0.10 by employee 5.
+    cust = spark.createDataFrame([("FRANK", "Franken Foods")], CUSTOMER_DDL)
+    prod = spark.createDataFrame([(1, "Goat Cheese", 112, 0), (2, "Old Cheese", 5, 1)],
+                                 PRODUCT_DDL)
+    emp = spark.createDataFrame([(5,)], "employeeid BIGINT")
+    first = spark.createDataFrame(
+        [(1, "Franken Foods", "Goat Cheese", 0.10, 1, 5),
+         (2, "Franken Foods", "Goat Cheese", 0.10, 116, 5)], REQUEST_DDL)
+    unchecked = sales.unchecked_outcomes(sales.validate_requests(first, cust, prod, emp), prod, 900)
+    assert [(r["status"], r["orderid"], r["stock_after"]) for r in unchecked.orderBy("seq").collect()] \
+        == [("accepted", 901, 111), ("accepted", 902, -5)]
+    closing = sales.closing_from_outcomes(unchecked).drop("_touched")
+    after_first = sales.posted_products(prod, closing.withColumn("_touched", F.lit(True)))
+    assert {r["productid"]: r["unitsinstock"] for r in after_first.collect()} == {1: -5, 2: 5}
+
+    second = spark.createDataFrame(
+        [(3, "Nobody Ltd", "Goat Cheese", 0.10, 1, 5),
+         (4, "Franken Foods", "Hard Drive", 0.10, 1, 5),
+         (5, "Franken Foods", "Goat Cheese", 0.10, 10, 5),
+         (7, "Franken Foods", "Goat Cheese", 0.10, 1000, 5),
+         (8, "Franken Foods", "Goat Cheese", 0.10, 10, 5)], REQUEST_DDL)
+    reset = spark.createDataFrame([(1, 6, "Goat Cheese", 1000)],
+                                  "restock_id BIGINT, after_seq BIGINT, productname STRING, "
+                                  "unitsinstock INT")
+    validated = sales.validate_requests(second, cust, after_first, emp)
+    outcomes, final = sales.guarded_outcomes(validated, after_first, 902, reset)
+    assert [(r["seq"], r["status"], r["orderid"], r["stock_after"])
+            for r in outcomes.orderBy("seq").collect()] == [
+        (3, "unknown_customer", None, -5), (4, "unknown_product", None, None),
+        (5, "insufficient_stock", None, -5), (7, "accepted", 903, 0),
+        (8, "insufficient_stock", None, 0)]
+    assert {r["productid"]: r["closing_stock"] for r in final.collect()} == {1: 0}
