@@ -107,7 +107,7 @@ def monthly_lines_named(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def refresh_activity_cube(spark: SparkSession, base_dir: str,
-                          cutoff: str = "2024-07-01 00:00:00") -> DataFrame:
+                          cutoff: str = "2024-07-01T00:00:00Z") -> DataFrame:
     """A cube built from versions before `cutoff`, refreshed with the later ones."""
     raw = RawTables(spark, base_dir)
     headers = raw.order_headers
