@@ -217,6 +217,8 @@ def customer_cohorts(fact: DataFrame) -> DataFrame:
     Activity is first reduced to distinct (customer, month) pairs, combined
     map-side, so a hot customer contributes one row per month before any
     shuffle by customer; each customer's cohort is then a window minimum.
+    A cohort's size is its count at offset 0, read by a window over the
+    small per-cohort result instead of a second pass and a join.
     """
     ym = F.year("orderdate") * 12 + F.month("orderdate") - 1
     active = (fact.filter(F.col("customerid").isNotNull() & F.col("orderdate").isNotNull())
@@ -226,13 +228,13 @@ def customer_cohorts(fact: DataFrame) -> DataFrame:
         "cohort", F.min("ym").over(Window.partitionBy("customerid")))
     counts = (with_cohort.groupBy("cohort", (F.col("ym") - F.col("cohort")).alias("months_since"))
               .agg(F.count(F.lit(1)).alias("customers")))
-    sizes = (with_cohort.filter(F.col("ym") == F.col("cohort"))
-             .groupBy("cohort").agg(F.count(F.lit(1)).alias("cohort_size")))
-    return counts.join(sizes, "cohort").select(
+    size = F.max(F.when(F.col("months_since") == 0, F.col("customers"))).over(
+        Window.partitionBy("cohort"))
+    return counts.select(
         F.floor(F.col("cohort") / 12).cast("int").alias("cohort_year"),
         (F.col("cohort") % 12 + 1).cast("int").alias("cohort_month"),
         F.col("months_since").cast("int").alias("months_since"),
-        "customers", "cohort_size")
+        "customers", size.cast("bigint").alias("cohort_size"))
 
 
 def top_per_month(fact: DataFrame, item: str, k: int = 3) -> DataFrame:
@@ -277,22 +279,23 @@ def frequent_product_pairs(fact: DataFrame, min_orders: int = 20) -> DataFrame:
     A-priori pruning: a pair can only reach `min_orders` baskets if both of
     its products do, so baskets are first reduced to their frequent
     products and pairs are formed only among those, within each order.
-    Pair counts then combine map-side before the shuffle.
+    Each basket row carries its product's basket count, so the pair counts
+    need no join back; they combine map-side before the shuffle.
     """
     baskets = fact.select("orderid", "productid").distinct()
     n_baskets = baskets.agg(F.count_distinct("orderid")).scalar()
     item_orders = baskets.groupBy("productid").agg(F.count(F.lit(1)).alias("item_orders"))
     frequent = item_orders.filter(F.col("item_orders") >= min_orders)
-    pruned = baskets.join(frequent.select("productid"), "productid", "left_semi")
-    a = pruned.select("orderid", F.col("productid").alias("product_a"))
-    b = pruned.select("orderid", F.col("productid").alias("product_b"))
+    pruned = baskets.join(frequent, "productid", "inner")
+    a = pruned.select("orderid", F.col("productid").alias("product_a"),
+                      F.col("item_orders").alias("na"))
+    b = pruned.select("orderid", F.col("productid").alias("product_b"),
+                      F.col("item_orders").alias("nb"))
     pairs = (a.join(b, "orderid").filter(F.col("product_a") < F.col("product_b"))
-             .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders"))
+             .groupBy("product_a", "product_b", "na", "nb")
+             .agg(F.count(F.lit(1)).alias("orders"))
              .filter(F.col("orders") >= min_orders))
-    fa = frequent.select(F.col("productid").alias("product_a"), F.col("item_orders").alias("na"))
-    fb = frequent.select(F.col("productid").alias("product_b"), F.col("item_orders").alias("nb"))
-    return (pairs.join(fa, "product_a").join(fb, "product_b")
-            .select("product_a", "product_b", "orders",
-                    (F.col("orders") / n_baskets).alias("support"),
-                    (F.col("orders") / F.col("na")).alias("confidence_ab"),
-                    (F.col("orders") / F.col("nb")).alias("confidence_ba")))
+    return pairs.select("product_a", "product_b", "orders",
+                        (F.col("orders") / n_baskets).alias("support"),
+                        (F.col("orders") / F.col("na")).alias("confidence_ab"),
+                        (F.col("orders") / F.col("nb")).alias("confidence_ba"))
