@@ -1,4 +1,4 @@
-"""Declared contracts of the retail order model.
+"""Declared rules of the retail order model.
 
 The model has five base tables (customers, employees, products, orders and
 order lines) plus three feeds (sale requests, stock resets and customer
@@ -139,13 +139,11 @@ FOREIGN_KEYS: list[tuple[str, str, str, str]] = [
     ("order_details", "productid", "products", "productid"),
 ]
 
-# Columns of the star schema's dimensions and its fact.
+# Columns of the star schema's customer dimension.
 CUSTOMER_DIM_COLUMNS = ["customerid", "companyname", "region", "city"]
-ORDER_DIM_COLUMNS = ["orderid", "orderdate", "shipvia", "freight"]
-PRODUCT_DIM_COLUMNS = ["productid", "productname", "unitprice", "unitsinstock"]
-FACT_COLUMNS = [
-    "orderid", "productid", "unitprice", "quantity", "discount", "customerid", "orderdate",
-]
+
+# Key columns whose declared type is blank-padded text: trailing blanks do not count.
+BLANK_PADDED_KEYS = {"customerid"}
 
 
 def column_names(ddl: str) -> list[str]:

@@ -4,7 +4,7 @@ Changes take effect per customer in order of (changed_at, change_id).
 Streaming state is kept per customer: the row as of the watermark (final)
 and the changes newer than the watermark.  Each micro-batch adds its
 changes to that window, replays the window in order from the final row,
-emits the customer's resulting row and a verdict per change, and then
+emits the customer's resulting row and a decision per change, and then
 folds the changes the watermark has passed into the final row.  A repeated
 delivery (same change_id) inside the window is ignored; one arriving after
 the watermark passed it is logged as late and not applied again.
@@ -78,7 +78,7 @@ def _merge_customer(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.
             change_id, op = int(cols["change_id"][i]), cols["op"][i]
             image = [cols[c][i] for c in VALUES]
             if op not in VALID_OPS:
-                out.append(["verdict", customerid, None, *image, change_id, "invalid_op"])
+                out.append(["decision", customerid, None, *image, change_id, "invalid_op"])
                 continue
             if change_id in seen:
                 continue
@@ -93,7 +93,7 @@ def _merge_customer(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.
     current = row
     for change in pending:
         current, reason = _apply(current, change)
-        out.append(["verdict", customerid, None, *change[3], change[1], reason or "applied"])
+        out.append(["decision", customerid, None, *change[3], change[1], reason or "applied"])
     out.append(["final", customerid, current is not None,
                 *(current if current is not None else [None] * len(VALUES)), None, None])
     watermark_us = state.getCurrentWatermarkMs() * 1000
@@ -157,19 +157,19 @@ def read_customers(spark: SparkSession, target: str, customers: DataFrame) -> Da
 
 
 def read_refused_changes(spark: SparkSession, target: str) -> DataFrame:
-    """Changes whose latest verdict is a refusal, plus changes that arrived too late."""
+    """Changes whose latest decision is a refusal, plus changes that arrived too late."""
     log = read_batches(spark, f"{target}/{RECORDS}", OUT_SCHEMA)
     latest = Window.partitionBy("change_id").orderBy(F.col(BATCH_COL).desc())
-    verdicts = (log.filter(F.col("record") == "verdict")
+    decisions = (log.filter(F.col("record") == "decision")
                 .withColumn("_r", F.row_number().over(latest)).filter("_r = 1").drop("_r"))
-    refused = verdicts.filter(F.col("reason") != "applied")
+    refused = decisions.filter(F.col("reason") != "applied")
     late = (log.filter(F.col("record") == "late")
-            .join(verdicts.select("change_id"), "change_id", "left_anti"))
+            .join(decisions.select("change_id"), "change_id", "left_anti"))
     return refused.unionByName(late).select("change_id", "customerid", "reason").distinct()
 
 
 def compact_customer_records(spark: SparkSession, target: str) -> None:
-    """Keep each customer's latest row and each change's latest verdict or late record."""
+    """Keep each customer's latest row and each change's latest decision or late record."""
     from orderlake.streaming.common import compact_batches
 
     def reduce(rows: DataFrame) -> DataFrame:
