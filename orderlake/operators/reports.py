@@ -299,3 +299,17 @@ def frequent_product_pairs(fact: DataFrame, min_orders: int = 20) -> DataFrame:
                         (F.col("orders") / n_baskets).alias("support"),
                         (F.col("orders") / F.col("na")).alias("confidence_ab"),
                         (F.col("orders") / F.col("nb")).alias("confidence_ba"))
+
+
+def employee_territory_sales(fact_with_employee: DataFrame, customers: DataFrame) -> DataFrame:
+    """Orders, lines and line value per employee and customer country.
+
+    Lines whose customer is not a typed customer drop out; a null employee
+    or country is a group of its own.  The customer side is reduced to
+    (customerid, country) before the join, and the hot customer's lines
+    are combined map-side by the aggregate.
+    """
+    joined = fact_with_employee.join(customers.select("customerid", "country"), "customerid")
+    return (joined.groupBy("employeeid", "country")
+            .agg(F.count_distinct("orderid").alias("orders"),
+                 F.count(F.lit(1)).alias("lines"), _value().alias("value")))

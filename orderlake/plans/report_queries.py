@@ -191,3 +191,9 @@ def customer_order_history(spark: SparkSession, base_dir: str,
         who = top["companyname"] if top else ""
     return spark.sql(CUSTOMER_ORDER_HISTORY_SQL, args={"who": who},
                      fact=fact, customers=raw.customers)
+
+
+def employee_territory_sales(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Orders, lines and value per employee and customer country."""
+    customers = ingest_customers(RawTables(spark, base_dir).customers).accepted
+    return reports.employee_territory_sales(_fact(spark, base_dir, ("employeeid",)), customers)
