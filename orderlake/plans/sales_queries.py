@@ -126,7 +126,7 @@ def run_unchecked_sales(spark: SparkSession, base_dir: str, out_dir: str) -> Dat
     outcomes = unchecked(spark, base_dir)
     outcomes.write.mode("overwrite").parquet(f"{out_dir}/outcomes")
     stored = spark.read.parquet(f"{out_dir}/outcomes")
-    closing = sales.closing_from_outcomes(stored).drop("_touched")
+    closing = sales.closing_from_outcomes(stored)
     sales.post_sales(stored, closing, RawTables(spark, base_dir).products, out_dir)
     return stored.select(*sales.OUTCOME_COLUMNS)
 

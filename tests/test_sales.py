@@ -221,8 +221,8 @@ def test_trace_unchecked_then_guarded_with_reset(spark):
     unchecked = sales.unchecked_outcomes(sales.validate_requests(first, cust, prod, emp), prod, 900)
     assert [(r["status"], r["orderid"], r["stock_after"]) for r in unchecked.orderBy("seq").collect()] \
         == [("accepted", 901, 111), ("accepted", 902, -5)]
-    closing = sales.closing_from_outcomes(unchecked).drop("_touched")
-    after_first = sales.posted_products(prod, closing.withColumn("_touched", F.lit(True)))
+    closing = sales.closing_from_outcomes(unchecked)
+    after_first = sales.posted_products(prod, closing)
     assert {r["productid"]: r["unitsinstock"] for r in after_first.collect()} == {1: -5, 2: 5}
 
     second = spark.createDataFrame(
