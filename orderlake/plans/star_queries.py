@@ -45,13 +45,18 @@ def build_product_dim(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def star_integrity(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Fact key and dimension reference breaches of the star schema."""
+    """Fact key and dimension reference breaches of the star schema.
+
+    Only the dimensions' keys take part.  The order dimension's keys are
+    exactly the distinct order ids of the exports (one row per order), so
+    they come from a plain distinct instead of a second latest-version pass.
+    """
     raw = RawTables(spark, base_dir)
     return star.star_integrity(
         fact_of(spark, base_dir),
-        build_customer_dim(spark, base_dir),
-        order_dim(raw.order_headers),
-        star.product_dim(raw.products))
+        build_customer_dim(spark, base_dir).select("customerid"),
+        raw.order_headers.select("orderid").distinct(),
+        raw.products.select("productid"))
 
 
 def build_activity_cube(spark: SparkSession, base_dir: str) -> DataFrame:
