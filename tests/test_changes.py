@@ -105,3 +105,15 @@ def test_blocked_deletes(spark):
     child = spark.createDataFrame([("A",), (None,)], "k STRING")
     blocked = changes.blocked_deletes(parent, F.lit(True), "k", child, "k")
     assert [r["k"] for r in blocked.collect()] == ["A"]
+
+
+def test_change_fold_carries_state_across_arrow_batches(spark, odd_dir):
+    raw = RawTables(spark, odd_dir)
+    typed = ingest.ingest_customers(raw.customers).accepted
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "5")
+    try:
+        table, _ = changes.apply_customer_changes(typed, raw.customer_changes, raw.order_headers)
+        got = sorted(tuple(r) for r in table.collect())
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert got == replay(odd_dir)

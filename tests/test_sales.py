@@ -242,3 +242,18 @@ def test_trace_unchecked_then_guarded_with_reset(spark):
         (5, "insufficient_stock", None, -5), (7, "accepted", 903, 0),
         (8, "insufficient_stock", None, 0)]
     assert {r["productid"]: r["closing_stock"] for r in final.collect()} == {1: 0}
+
+
+def test_fold_carries_state_across_arrow_batches(spark):
+    rnd = random.Random(5)
+    names = ["P0", "P1"]
+    stock = {"P0": 25, "P1": 3}
+    requests = [(s, "Acme", rnd.choice(names), 1.0, rnd.randint(-1, 6), 5)
+                for s in range(1, 400)]
+    products = [(i, n, stock[n], 0) for i, n in enumerate(names)]
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    try:
+        rows, _ = _guarded(spark, requests, [("AC1", "Acme")], products)
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert rows == _sequential(requests, stock, guarded=True)
