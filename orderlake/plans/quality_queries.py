@@ -124,8 +124,7 @@ def load_model(spark: SparkSession, base_dir: str, database: str,
     }
     for table, (loaded, keys) in jobs.items():
         name = f"{database}.{table}"
-        if keys:
-            catalog.create_typed_table(spark, database, table)
+        catalog.create_typed_table(spark, database, table)
         catalog.write_loaded(loaded, name, f"{name}_quarantine", refuse_existing_keys=keys)
 
 
@@ -161,3 +160,18 @@ def run_customer_changes(spark: SparkSession, base_dir: str, out_dir: str) -> Da
     table.write.mode("overwrite").parquet(f"{out_dir}/customers")
     refused.write.mode("overwrite").parquet(f"{out_dir}/customers_quarantine")
     return spark.read.parquet(f"{out_dir}/customers")
+
+
+def run_integrity_report(spark: SparkSession, base_dir: str, table: str,
+                         strict: bool = False) -> DataFrame:
+    """Write the integrity report to `table`; with `strict`, fail when it is not empty.
+
+    The report is written before the check, so a failing strict run still
+    leaves the violations to look at.
+    """
+    report = quality.integrity_report(_model_tables(spark, base_dir))
+    catalog.store_table(report, table)
+    stored = spark.table(table)
+    if strict:
+        quality.check_strict(stored)
+    return stored

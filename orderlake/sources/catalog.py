@@ -93,6 +93,8 @@ def write_loaded(loaded: Loaded, table: str, quarantine_table: str,
                                F.lit("key_exists").alias("rule"))
         quarantine = quarantine.unionByName(clashes, allowMissingColumns=True)
         accepted.write.mode("append").insertInto(table)
+    elif spark.catalog.tableExists(table):
+        accepted.write.insertInto(table, overwrite=True)
     else:
         accepted.write.mode("overwrite").format("parquet").saveAsTable(table)
     quarantine.write.mode("overwrite").format("parquet").saveAsTable(quarantine_table)

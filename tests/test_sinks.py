@@ -119,3 +119,16 @@ def test_customer_changes_and_restock_jobs_write_versions(spark, small_dir, scra
     levels = {r["productid"]: r["unitsinstock"] for r in
               sales_queries.restock_products(spark, small_dir).collect()}
     assert {r["productid"]: r["unitsinstock"] for r in products.collect()} == levels
+
+
+def test_integrity_report_job_fails_in_strict_mode(spark, small_dir, scratch):
+    import pytest
+
+    from orderlake.operators.quality import IntegrityError
+    catalog.create_namespace(spark, "dq_t", os.path.join(scratch, "dq_t.db"))
+    first = quality_queries.run_integrity_report(spark, small_dir, "dq_t.report").count()
+    assert first > 0
+    with pytest.raises(IntegrityError):
+        quality_queries.run_integrity_report(spark, small_dir, "dq_t.report", strict=True)
+    spark.catalog.refreshTable("dq_t.report")
+    assert spark.table("dq_t.report").count() == first
