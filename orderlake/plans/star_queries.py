@@ -243,3 +243,13 @@ def refresh_stored_cube(spark: SparkSession, base_dir: str, cube_dir: str,
     spark.createDataFrame([(new_cutoff,)], "cutoff TIMESTAMP").write.mode("overwrite") \
         .parquet(f"{cube_dir}/{CUBE_STATE}")
     return spark.read.parquet(cube_dir)
+
+
+def busiest_months_from_store(spark: SparkSession, base_dir: str, database: str = "analytics",
+                              location: str | None = None) -> DataFrame:
+    """The two busiest months read from the stored cube, storing the star first when absent."""
+    table = f"{database}.productivity"
+    if not spark.catalog.tableExists(table):
+        store_star_schema(spark, base_dir, database, location)
+    rolled = cubes.cube_rollup(spark.table(table), ["month"])
+    return cubes.top_groups(rolled, 2, "sum", ["month"])

@@ -13,7 +13,8 @@ MODULES = ["star_queries", "quality_queries", "report_queries", "sales_queries",
 # Queries that write or load tables as part of running; their plans are checked elsewhere.
 SKIP = {"write_fact_partitioned", "describe_model", "export_activity_cube", "store_star_schema",
         "store_activity_cube", "refresh_stored_cube", "run_checked_append_orders", "load_model",
-        "run_guarded_sales", "fact_of", "cube_of", "guarded", "unchecked"}
+        "run_guarded_sales", "fact_of", "cube_of", "guarded", "unchecked",
+        "busiest_months_from_store"}
 # The sequential folds are the only Python steps.
 PYTHON_ALLOWED = {"apply_customer_changes"}
 PYTHON_NODES = ("MapInPandas", "FlatMapGroupsInPandas", "ArrowEvalPython", "BatchEvalPython",

@@ -132,3 +132,13 @@ def test_integrity_report_job_fails_in_strict_mode(spark, small_dir, scratch):
         quality_queries.run_integrity_report(spark, small_dir, "dq_t.report", strict=True)
     spark.catalog.refreshTable("dq_t.report")
     assert spark.table("dq_t.report").count() == first
+
+
+def test_busiest_months_reads_the_stored_cube(spark, small_dir, scratch):
+    where = os.path.join(scratch, "stored_t.db")
+    stored = star_queries.busiest_months_from_store(spark, small_dir, "stored_t", where).collect()
+    assert spark.catalog.tableExists("stored_t.productivity")
+    direct = star_queries.busiest_months(spark, small_dir).collect()
+    assert [tuple(r) for r in stored] == [tuple(r) for r in direct]
+    again = star_queries.busiest_months_from_store(spark, small_dir, "stored_t", where).collect()
+    assert [tuple(r) for r in again] == [tuple(r) for r in direct]
