@@ -46,7 +46,9 @@ def approx_top_products(fact: DataFrame, min_share: float = 0.01) -> DataFrame:
     One aggregation computes the line count and a frequent-items sketch
     together; the reporting threshold sits halfway between `min_share` and
     half of it, so sketch error can neither drop a product at `min_share`
-    nor admit one below half of it.
+    nor admit one below half of it.  At most 1 / (0.75 * min_share) products
+    (133 at one percent) can reach the threshold, so returning the sketch's
+    top TOP_K_ITEMS never cuts off a product that qualifies.
     """
     sketch = F.expr(f"approx_top_k(productid, {TOP_K_ITEMS}, {TOP_K_CAPACITY})")
     agg = fact.agg(F.count(F.lit(1)).alias("n"), sketch.alias("top"))
