@@ -6,6 +6,8 @@ hot key never gathers its rows in one place.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,9 +17,8 @@ from orderlake.functions.columns import rtrim_blanks
 DISTINCT_RSD = 0.01
 # Quantile sketch accuracy: rank error at most 1/ACCURACY of the group size.
 PERCENTILE_ACCURACY = 10_000
-# Frequent-items sketch: items returned and map capacity.  While the number of
-# distinct items stays below three quarters of the capacity the counts are exact.
-TOP_K_ITEMS = 200
+# Frequent-items sketch map capacity.  While the number of distinct items stays
+# below three quarters of the capacity the counts are exact.
 TOP_K_CAPACITY = 100_000
 
 
@@ -47,10 +48,12 @@ def approx_top_products(fact: DataFrame, min_share: float = 0.01) -> DataFrame:
     together; the reporting threshold sits halfway between `min_share` and
     half of it, so sketch error can neither drop a product at `min_share`
     nor admit one below half of it.  At most 1 / (0.75 * min_share) products
-    (133 at one percent) can reach the threshold, so returning the sketch's
-    top TOP_K_ITEMS never cuts off a product that qualifies.
+    (133 at one percent) can reach the threshold, so the sketch returns that
+    many items and never cuts off a product that qualifies.
     """
-    sketch = F.expr(f"approx_top_k(productid, {TOP_K_ITEMS}, {TOP_K_CAPACITY})")
+    items_needed = math.ceil(1 / (0.75 * min_share)) + 1
+    sketch = F.expr(f"approx_top_k(productid, {items_needed}, "
+                    f"{max(TOP_K_CAPACITY, 4 * items_needed)})")
     agg = fact.agg(F.count(F.lit(1)).alias("n"), sketch.alias("top"))
     items = agg.select("n", F.explode("top").alias("t"))
     return (items.select(F.col("t.item").cast("bigint").alias("productid"),
