@@ -142,3 +142,17 @@ def test_busiest_months_reads_the_stored_cube(spark, small_dir, scratch):
     assert [tuple(r) for r in stored] == [tuple(r) for r in direct]
     again = star_queries.busiest_months_from_store(spark, small_dir, "stored_t", where).collect()
     assert [tuple(r) for r in again] == [tuple(r) for r in direct]
+
+
+def test_create_table_as_refuses_existing_and_drop_tables(spark, scratch):
+    import pytest
+    catalog.create_namespace(spark, "cat_t", os.path.join(scratch, "cat_t.db"))
+    df = spark.createDataFrame([(1, "a")], "k BIGINT, v STRING")
+    catalog.create_table_as(df, "cat_t.snap")
+    with pytest.raises(Exception):
+        catalog.create_table_as(df, "cat_t.snap")
+    catalog.store_table(df.union(df), "cat_t.other")
+    names = {r["tableName"] for r in catalog.list_tables(spark, "cat_t").collect()}
+    assert names == {"snap", "other"}
+    catalog.drop_tables(spark, ["cat_t.snap", "cat_t.other", "cat_t.absent"])
+    assert catalog.list_tables(spark, "cat_t").count() == 0
