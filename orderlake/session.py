@@ -1,7 +1,8 @@
 """Spark session settings and the shared scratch folder.
 
 Jobs that cut lineage or stage data write under the folder the cluster
-names in `spark.checkpoint.dir`; they never choose a machine-local path.
+names in `spark.checkpoint.dir`.  Only a local-mode session that names no
+folder gets a fresh one on the local disk, which there is the shared disk.
 """
 
 from __future__ import annotations
