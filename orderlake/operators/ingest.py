@@ -24,6 +24,7 @@ from orderlake.functions.columns import (
     too_long,
 )
 from orderlake.model import NOT_NULL, SMALLINT_COLUMNS, TEXT_LENGTHS, TYPED_SCHEMAS, column_names
+from orderlake.operators.skew import salted_left_join
 from orderlake.operators.versions import current_orders
 
 
@@ -127,12 +128,11 @@ def _flag_known(df: DataFrame, column: str, parent_keys: DataFrame, flag: str) -
     """Add a boolean `flag`: true when `column` has a match among the parent keys.
 
     The parent side is reduced to distinct keys, so the join never
-    multiplies rows.  Spark broadcasts it when its estimated size is under
-    the broadcast threshold and otherwise sort-merge joins, with adaptive
-    execution splitting a skewed (hot) key.
+    multiplies rows; a hot key (say, one customer placing many orders) is
+    spread over several tasks by a salted join.
     """
     keys = parent_keys.select(F.col(parent_keys.columns[0]).alias(column)).distinct()
-    return (df.join(keys.withColumn(flag, F.lit(True)), column, "left")
+    return (salted_left_join(df, keys.withColumn(flag, F.lit(True)), column)
             .withColumn(flag, F.coalesce(F.col(flag), F.lit(False))))
 
 
