@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.functions.columns import line_value, money, normal_name, rtrim_blanks, sum_or_zero
+from orderlake.operators.skew import salted_left_join
 
 VALUE = "decimal(23,2)"
 
@@ -20,6 +21,16 @@ def _value() -> F.Column:
     return sum_or_zero(line_value("unitprice", "quantity"), VALUE)
 
 
+def _with_customer(fact: DataFrame, customers: DataFrame, columns: list[str]) -> DataFrame:
+    """Fact rows with customer columns; rows without a customer drop out.
+
+    The hot customer's lines are spread over several tasks by a salted join.
+    """
+    lookup = customers.select("customerid", *columns).withColumn("_matched", F.lit(True))
+    return (salted_left_join(fact, lookup, "customerid")
+            .filter(F.col("_matched")).drop("_matched"))
+
+
 def _ym(date_col: str = "orderdate"):
     return [F.year(date_col).alias("year"), F.month(date_col).alias("month")]
 
@@ -258,7 +269,7 @@ def sales_rollup_country_city(fact: DataFrame, customers: DataFrame) -> DataFram
     One aggregation with grouping sets; grouping_id tells a subtotal's null
     apart from a real null country or city.
     """
-    joined = fact.join(customers.select("customerid", "country", "city"), "customerid", "inner")
+    joined = _with_customer(fact, customers, ["country", "city"])
     rolled = (joined.rollup("country", "city")
               .agg(F.count(F.lit(1)).alias("lines"), _value().alias("value"),
                    F.grouping_id().alias("_gid")))
@@ -309,7 +320,7 @@ def employee_territory_sales(fact_with_employee: DataFrame, customers: DataFrame
     (customerid, country) before the join, and the hot customer's lines
     are combined map-side by the aggregate.
     """
-    joined = fact_with_employee.join(customers.select("customerid", "country"), "customerid")
+    joined = _with_customer(fact_with_employee, customers, ["country"])
     return (joined.groupBy("employeeid", "country")
             .agg(F.count_distinct("orderid").alias("orders"),
                  F.count(F.lit(1)).alias("lines"), _value().alias("value")))
