@@ -35,7 +35,11 @@ def salted_left_join(big: DataFrame, lookup: DataFrame, key: str, salts: int = S
 
     The result equals `big.join(lookup, key, "left")`.  Salts come from a
     hash of each row's values, so a recomputed task assigns the same salts.
+    A streaming `big` joins directly: each micro-batch is bounded, and
+    aggregates over a stream cannot feed a scalar subquery.
     """
+    if big.isStreaming:
+        return big.join(lookup, key, "left")
     partitions = int(big.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     hot = F.broadcast(hot_keys(big, key, partitions).withColumn("_hot", F.lit(True)))
     row_hash = F.xxhash64(*[F.col(c) for c in big.columns])
