@@ -32,6 +32,7 @@ WIDTH = 5
 PERCENT = 80
 
 _CELL_BITS = 22
+#: Bits that stand for a set in a tile.  A wide bitmap has as many times that as the set needs.
 _BITS = 512
 #: Rows of a tile up to which all its pairs are proposed at once, and above which it is split.
 _SMALL_TILE, _LARGE_TILE = 64, 2048
@@ -60,7 +61,7 @@ def common_cells(docs: DataFrame) -> np.ndarray:
 
 
 def signatures(docs: DataFrame) -> DataFrame:
-    """Per document: doc_id, n (shingles), a digest of the set, its bitmap and its first shingles."""
+    """Per document: doc_id, n (shingles), a digest of the set, its bitmaps and its first shingles."""
     common = docs.sparkSession.sparkContext.broadcast(np.packbits(common_cells(docs)))
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -72,17 +73,19 @@ def signatures(docs: DataFrame) -> DataFrame:
                     first = len(s) - -(-len(s) * PERCENT // 100) + 1 if len(s) else 0
                     last = late[_cell(s)]
                     order = np.concatenate([s[~last], s[last]])[:first]
-                    bits = np.bincount((mix(s, 3) % np.uint64(_BITS)).astype(np.int64), minlength=_BITS) & 1
+                    width = max(_BITS, 1 << len(s).bit_length())
+                    wide = np.bincount((mix(s, 3) % np.uint64(width)).astype(np.int64), minlength=width)
                     rows.append((len(s), *(int(mix(s, k).sum().view(np.int64)) if len(s) else 0 for k in (1, 2)),
-                                 np.packbits(bits.astype(bool)).tobytes(), order.view(np.int64)))
+                                 *(np.packbits(b & 1 == 1).tobytes() for b in (wide.reshape(-1, _BITS).sum(0), wide)),
+                                 order.view(np.int64)))
                 columns = zip(*rows)
-                kinds = [pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.list_(pa.int64())]
+                kinds = [pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.binary(), pa.list_(pa.int64())]
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), *(pa.array(c, k) for c, k in zip(columns, kinds))],
-                    names=["doc_id", "n", "digest", "digest2", "bits", "first"])
+                    names=["doc_id", "n", "digest", "digest2", "bits", "wide", "first"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        sign, "doc_id long, n long, digest long, digest2 long, bits binary, first array<long>")
+        sign, "doc_id long, n long, digest long, digest2 long, bits binary, wide binary, first array<long>")
 
 
 class _Tile:
@@ -169,8 +172,23 @@ def candidate_pairs(tiles: DataFrame, again: bool = False) -> DataFrame:
     return tiles.mapInArrow(compare, "a long, b long").distinct()
 
 
-def linked_pairs(docs: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Those of the pairs (a, b) whose shingle sets are similar enough, by exact intersection."""
+def _may_link(a: bytes, b: bytes, sizes: int) -> bool:
+    """Whether two wide bitmaps allow a link between sets of `sizes` shingles together."""
+    x, y = sorted((np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)), key=len)
+    y = np.bitwise_xor.reduce(y.reshape(-1, len(x)))  # a bitmap of half the width is the XOR of its halves
+    return np.bitwise_count(x ^ y).sum(dtype=np.int64) * (100 + PERCENT) <= sizes * (100 - PERCENT)
+
+
+def linked_pairs(docs: DataFrame, signed: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Those of the pairs (a, b) whose shingle sets are similar enough.
+
+    The wide bitmaps of `signed` rule out most others before any text moves; exact intersection decides.
+    """
+    def sieve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keep = [_may_link(*row) for row in zip(*(batch.column(c).to_pylist() for c in ("wide", "wide2", "sizes")))]
+            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
@@ -181,6 +199,10 @@ def linked_pairs(docs: DataFrame, pairs: DataFrame) -> DataFrame:
                 yield part.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     texts = docs.select(F.col("doc_id").cast("long").alias("a"), "text")
+    marks = signed.select(F.col("doc_id").alias("a"), "n", "wide")
+    other = signed.select(F.col("doc_id").alias("b"), F.col("n").alias("n2"), F.col("wide").alias("wide2"))
+    pairs = (pairs.join(marks, "a").join(other, "b").select("a", "b", "wide", "wide2", (F.col("n") + F.col("n2")).alias("sizes"))
+             .mapInArrow(sieve, "a long, b long"))
     both = pairs.join(texts, "a").join(texts.select(F.col("a").alias("b"), F.col("text").alias("other")), "b")
     return both.select("a", "b", "text", "other").mapInArrow(check, "a long, b long")
 
@@ -210,12 +232,12 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
                 .repartition("shingle", "tile").sortWithinPartitions("shingle", "tile"))
 
     nobody = classes.select(F.col("copy_of").alias("doc_id"), F.col("copy_of").alias("label")).limit(0)
-    links = stored(linked_pairs(docs, candidate_pairs(tiles(met, nobody))), "near")
+    links = stored(linked_pairs(docs, signed, candidate_pairs(tiles(met, nobody))), "near")
     found = components(links)
     hot = met.filter(F.col("rows") > _SMALL_TILE)
     if hot.take(1):
         label = found.select(F.col("node").alias("doc_id"), F.col("component").alias("label"))
-        more = linked_pairs(docs, candidate_pairs(tiles(hot, label), again=True))
+        more = linked_pairs(docs, signed, candidate_pairs(tiles(hot, label), again=True))
         found = components(links.unionByName(more))
     return (signed.join(classes, digest, "left")
             .join(found.select(F.col("node").alias("copy_of"), "component"), "copy_of", "left")
