@@ -156,13 +156,11 @@ def learn_classes(docs: DataFrame) -> ClassModel:
     order = np.argsort(hashes)
     top_words = hashes[order]
 
-    def count(batch: pa.RecordBatch) -> np.ndarray:
-        found = [np.zeros(0, np.int64)]
+    def count(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
         for part in slices(batch):
             these = words_of(part.column("text"))
             chain, _ = _chain(these, _kinds(these, top_words))
-            found.append(chain[:-1] * _KINDS + chain[1:])
-        return np.concatenate(found)
+            yield chain[:-1] * _KINDS + chain[1:]
 
     pairs = summed(docs.select("text"), count, _KINDS**2).reshape(_KINDS, _KINDS)
     of = exchange(pairs)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame
 _BLOCK = 1 << 16
 
 
-def summed(docs: DataFrame, count: Callable[[pa.RecordBatch], np.ndarray], size: int) -> np.ndarray:
-    """The sum over all batches of `docs` of what `count` returns, indexes of counters below `size`.
+def summed(docs: DataFrame, count: Callable[[pa.RecordBatch], Iterable[np.ndarray]], size: int) -> np.ndarray:
+    """How often each counter below `size` is in the arrays that `count` gives for the batches of `docs`.
 
     The sum reaches the driver as `size` numbers however many rows there are.  Between tasks go the
     blocks that have any count, split into planes of equal bytes so that they compress well.
@@ -22,7 +22,8 @@ def summed(docs: DataFrame, count: Callable[[pa.RecordBatch], np.ndarray], size:
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(blocks * _BLOCK, np.uint32)
         for batch in batches:
-            total += np.bincount(count(batch), minlength=len(total)).astype(np.uint32)
+            for found in count(batch):
+                np.add.at(total, found, np.uint32(1))
         rows = [(b, c.view(np.uint8).reshape(-1, 4).T.tobytes())
                 for b, c in enumerate(total.reshape(-1, _BLOCK)) if c.any()]
         yield pa.RecordBatch.from_arrays([pa.array([b for b, _ in rows], pa.int32()),

@@ -51,9 +51,8 @@ def _cell(h: np.ndarray) -> np.ndarray:
 
 def common_cells(docs: DataFrame) -> np.ndarray:
     """For each cell that hashed shingles fall into, whether far more documents than usual hit it."""
-    def count(batch: pa.RecordBatch) -> np.ndarray:
-        found = [_cell(np.concatenate(_sets(part.column("text")))) for part in slices(batch)]
-        return np.concatenate([np.zeros(0, np.int64), *found])
+    def count(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+        return (_cell(s) for part in slices(batch) for s in _sets(part.column("text")))
 
     hits = summed(docs.select("text"), count, 1 << _CELL_BITS)
     usual = hits.mean()
@@ -184,7 +183,8 @@ def _texts_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
     def cell(batch: pa.RecordBatch) -> np.ndarray:
         return _cell(mix(batch.column(0).to_numpy().view(np.uint64)))
 
-    named = docs.sparkSession.sparkContext.broadcast(np.packbits(summed(ids, cell, 1 << _CELL_BITS) > 0))
+    found = summed(ids, lambda batch: [cell(batch)], 1 << _CELL_BITS)
+    named = docs.sparkSession.sparkContext.broadcast(np.packbits(found > 0))
 
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         wanted = np.unpackbits(named.value).astype(bool)
