@@ -7,8 +7,12 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from orderlake.llm.text_arrays import mix
 
 _BLOCK = 1 << 16
+_ID_BITS = 22
 
 
 def summed(docs: DataFrame, count: Callable[[pa.RecordBatch], Iterable[np.ndarray]], size: int) -> np.ndarray:
@@ -44,3 +48,23 @@ def summed(docs: DataFrame, count: Callable[[pa.RecordBatch], Iterable[np.ndarra
     for block, counts in zip(*(c.to_pylist() for c in sums.toArrow().columns)):
         out[block] = np.frombuffer(counts, np.int64)
     return out.ravel()[:size]
+
+
+def texts_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """doc_id and text of the documents in `ids` (one long column) and of a few others.
+
+    It spares a join with `ids` most of the texts: tasks know the ids by a bitmap of fixed size.
+    """
+    def cell(batch: pa.RecordBatch) -> np.ndarray:
+        return (mix(batch.column(0).to_numpy().view(np.uint64)) >> np.uint64(64 - _ID_BITS)).astype(np.int64)
+
+    found = summed(ids.dropna(), lambda batch: [cell(batch)], 1 << _ID_BITS)
+    named = docs.sparkSession.sparkContext.broadcast(np.packbits(found > 0))
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        wanted = np.unpackbits(named.value).astype(bool)
+        for batch in batches:
+            yield batch.filter(pa.array(wanted[cell(batch)]))
+
+    return (docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).filter("doc_id is not null")
+            .mapInArrow(pick, "doc_id long, text string"))

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.llm.components import components
-from orderlake.llm.counters import summed
+from orderlake.llm.counters import summed, texts_of
 from orderlake.llm.staging import stored
 from orderlake.llm.text_arrays import mix, shingle_hashes, slices, words_of
 
@@ -178,23 +178,6 @@ def _may_link(a: bytes, b: bytes, sizes: int) -> bool:
     return np.bitwise_count(x ^ y).sum(dtype=np.int64) * (100 + PERCENT) <= sizes * (100 - PERCENT)
 
 
-def _texts_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """doc_id and text of the documents in `ids` and a few others, found by a bitmap of fixed size."""
-    def cell(batch: pa.RecordBatch) -> np.ndarray:
-        return _cell(mix(batch.column(0).to_numpy().view(np.uint64)))
-
-    found = summed(ids, lambda batch: [cell(batch)], 1 << _CELL_BITS)
-    named = docs.sparkSession.sparkContext.broadcast(np.packbits(found > 0))
-
-    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        wanted = np.unpackbits(named.value).astype(bool)
-        for batch in batches:
-            yield batch.filter(pa.array(wanted[cell(batch)]))
-
-    return (docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).filter("doc_id is not null")
-            .mapInArrow(pick, "doc_id long, text string"))
-
-
 def linked_pairs(docs: DataFrame, signed: DataFrame, pairs: DataFrame) -> DataFrame:
     """Those of the pairs (a, b) whose shingle sets are similar enough.
 
@@ -219,7 +202,7 @@ def linked_pairs(docs: DataFrame, signed: DataFrame, pairs: DataFrame) -> DataFr
     pairs = stored(pairs.join(marks, "a").join(other, "b")
                    .select("a", "b", "wide", "wide2", (F.col("n") + F.col("n2")).alias("sizes"))
                    .mapInArrow(sieve, "a long, b long"), "pairs")
-    texts = stored(_texts_of(docs, pairs.select(F.explode(F.array("a", "b")))), "texts")
+    texts = stored(texts_of(docs, pairs.select(F.explode(F.array("a", "b")))), "texts")
     both = (pairs.join(texts.withColumnRenamed("doc_id", "a"), "a")
             .join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("other")), "b"))
     return both.select("a", "b", "text", "other").mapInArrow(check, "a long, b long")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.llm import class_lm, decontaminate, jaccard, language, packing, pii, quality, toxicity
+from orderlake.llm.counters import texts_of
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -56,15 +57,15 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Perplexity of every document and whether it lies within the limits of trusted ones."""
-    docs, labels = (_table(spark, folder, t) for t in ("documents", "labels"))
-    trusted = docs.join(labels.filter("quality = 1").select("doc_id"), "doc_id", "left_semi")
-    return quality.judge_quality(docs.select("doc_id", "lang", "text"), trusted).drop("text")
+    labels = _table(spark, folder, "labels")
+    return quality.judge_quality(_table(spark, folder, "documents"), labels.filter("quality = 1"))
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document; a fifth of the labels is held out of learning."""
     docs, labels = (_table(spark, folder, t) for t in ("documents", "labels"))
-    known = docs.select("doc_id", "text").join(labels.filter(_fold(5) != 0).select("doc_id", "toxic"), "doc_id")
+    labels = labels.filter(_fold(5) != 0).select("doc_id", "toxic")
+    known = texts_of(docs, labels.select("doc_id")).join(labels, "doc_id")
     scored = toxicity.score_toxicity(docs.select("doc_id", "text"), toxicity.learn_toxicity(known))
     return scored.select("doc_id", (_fold(5) == 0).alias("held_out"), "score",
                          (F.col("score") >= 0.5).cast("int").alias("predicted"))
