@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.llm import class_lm, decontaminate, jaccard, language, packing, pii, quality, toxicity
-from orderlake.llm.counters import texts_of
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -64,8 +63,7 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document; a fifth of the labels is held out of learning."""
     docs, labels = (_table(spark, folder, t) for t in ("documents", "labels"))
-    labels = labels.filter(_fold(5) != 0).select("doc_id", "toxic")
-    known = texts_of(docs, labels.select("doc_id")).join(labels, "doc_id")
-    scored = toxicity.score_toxicity(docs.select("doc_id", "text"), toxicity.learn_toxicity(known))
+    model = toxicity.learn_toxicity(docs, labels.filter(_fold(5) != 0))
+    scored = toxicity.score_toxicity(docs.select("doc_id", "text"), model)
     return scored.select("doc_id", (_fold(5) == 0).alias("held_out"), "score",
                          (F.col("score") >= 0.5).cast("int").alias("predicted"))

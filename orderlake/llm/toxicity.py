@@ -10,12 +10,15 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderlake.llm.counters import texts_of
+from orderlake.llm.staging import stored
 from orderlake.llm.text_arrays import Words, edge_buckets, slices, words_of
 
 #: Most labelled texts of either label that are learned from.
@@ -180,18 +183,21 @@ def train(texts: pa.Array, toxic: np.ndarray, seed: int = 1) -> Network:
     return net
 
 
-def learn_toxicity(labelled: DataFrame, sample: int = SAMPLE) -> Network | float:
-    """Learn from `labelled` (text, toxic 0 or 1): at most `sample` texts of each label, drawn by hash.
+def learn_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Network | float:
+    """Learn from `docs` (doc_id, text) and `labels` (doc_id, toxic 0 or 1).
 
-    Rows with a null are left out.  With one label only, the answer is that label for all texts; with
-    none it is 0.
+    At most `sample` labels of each kind are drawn, by a hash of their ids, and only their texts move.
+    Nulls are left out.  With one label only, the answer is that label for all texts; with none it is 0.
     """
-    rows = labelled.select("text", F.col("toxic").cast("int").alias("toxic")).filter("text is not null and toxic in (0, 1)")
-    parts = [rows.filter(F.col("toxic") == k).orderBy(F.xxhash64("text"), "text").limit(sample).toArrow() for k in (0, 1)]
-    if not all(map(len, parts)):
-        return float(len(parts[1]) > 0)
-    both = pa.concat_tables(parts)
-    return train(both.column("text"), both.column("toxic").to_numpy() == 1)
+    rows = labels.select(F.col("doc_id").cast("long"), F.col("toxic").cast("int")).filter("toxic in (0, 1)").dropna().distinct()
+    drawn = stored(reduce(DataFrame.unionByName, (
+        rows.filter(F.col("toxic") == k).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample) for k in (0, 1))), "sample")
+    both = (texts_of(docs, drawn.select("doc_id")).join(F.broadcast(drawn), "doc_id")  # 2 * sample rows at most
+            .filter("text is not null").select("toxic", "text").orderBy("toxic", "text").toArrow())
+    toxic = both.column("toxic").to_numpy() == 1
+    if not 0 < toxic.sum() < len(toxic):
+        return float(toxic.any())
+    return train(both.column("text"), toxic)
 
 
 def score_toxicity(docs: DataFrame, model: Network | float) -> DataFrame:
