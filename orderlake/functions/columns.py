@@ -32,8 +32,8 @@ def rtrim_blanks(c: str | Column) -> Column:
 
 
 def money(c: str | Column) -> Column:
-    """A double amount as decimal(12,2), rounded half up to cents."""
-    return col(c).cast(MONEY)
+    """A double amount as decimal(12,2), rounded half up to cents; null if it does not fit."""
+    return col(c).try_cast(MONEY)
 
 
 def in_smallint_range(c: str | Column) -> Column:

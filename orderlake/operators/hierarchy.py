@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from orderlake.session import cut_lineage
 
 
-def management_chain(employees: DataFrame, max_rounds: int = 64) -> DataFrame:
+def management_chain(employees: DataFrame) -> DataFrame:
     """(employeeid, root_id, depth) for every employees row; null on or below a cycle."""
     links = employees.select("employeeid", "reportsto")
     managers = links.select(F.col("employeeid").alias("reportsto")).distinct() \
@@ -33,7 +33,7 @@ def management_chain(employees: DataFrame, max_rounds: int = 64) -> DataFrame:
         F.when(top, F.col("employeeid")).alias("root_id"),
         F.when(top, F.lit(0)).alias("depth"),
         top.alias("done")).distinct())
-    for _ in range(max_rounds):
+    while True:
         nodes = state.select(F.col("employeeid").alias("ptr"), F.col("ptr").alias("p_ptr"),
                              F.col("dist").alias("p_dist"), F.col("root_id").alias("p_root"),
                              F.col("depth").alias("p_depth"), F.col("done").alias("p_done"))
@@ -55,7 +55,7 @@ def management_chain(employees: DataFrame, max_rounds: int = 64) -> DataFrame:
     return employees.select("employeeid").join(chain, "employeeid", "left")
 
 
-def team_orders(employees: DataFrame, orders: DataFrame, max_rounds: int = 1024) -> DataFrame:
+def team_orders(employees: DataFrame, orders: DataFrame) -> DataFrame:
     """Team size, own orders and team orders of every employee.
 
     A team is the employee plus everyone whose chain passes through them.
@@ -72,7 +72,7 @@ def team_orders(employees: DataFrame, orders: DataFrame, max_rounds: int = 1024)
     frontier = acyclic.select(F.col("employeeid").alias("member"),
                               F.col("employeeid").alias("manager"))
     closure = frontier
-    for _ in range(max_rounds):
+    while True:
         frontier = cut_lineage(
             frontier.join(parent.select(F.col("employeeid").alias("manager"),
                                         F.col("reportsto").alias("up")), "manager")

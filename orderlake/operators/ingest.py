@@ -51,6 +51,11 @@ def range_rules(table: str) -> list[tuple[Column, str]]:
     return [(out_of_smallint_range(c), f"out_of_range:{c}") for c in SMALLINT_COLUMNS[table]]
 
 
+def amount_rules(*columns: str) -> list[tuple[Column, str]]:
+    """Amounts that do not fit the model's decimals."""
+    return [(F.col(c).isNotNull() & money(c).isNull(), f"out_of_range:{c}") for c in columns]
+
+
 def _split(rows: DataFrame, rules: list[tuple[Column, str]], key: list[str],
            raw_columns: list[str]) -> tuple[DataFrame, DataFrame]:
     """Apply row rules, then reject every row of a key held by several distinct rows.
@@ -119,20 +124,25 @@ def ingest_products(products: DataFrame) -> Loaded:
     rows = products.select(*cols).distinct()
     rules = (not_null_rules("products")
              + [(~F.col("discontinued").isin(0, 1), "bad_flag:discontinued")]
-             + length_rules("products") + range_rules("products"))
+             + length_rules("products") + range_rules("products") + amount_rules("unitprice"))
     accepted, quarantine = _split(rows, rules, ["productid"], cols)
     return Loaded(accepted.withColumn("unitprice", money("unitprice")).select(*cols), quarantine)
 
 
-def _flag_known(df: DataFrame, column: str, parent_keys: DataFrame, flag: str) -> DataFrame:
+def _flag_known(df: DataFrame, column: str, parent_keys: DataFrame, flag: str,
+                counted: DataFrame | None = None) -> DataFrame:
     """Add a boolean `flag`: true when `column` has a match among the parent keys.
 
     The parent side is reduced to distinct keys, so the join never
-    multiplies rows; a hot key (say, one customer placing many orders) is
-    spread over several tasks by a salted join.
+    multiplies rows.  Where a key can be hot (one customer placing many
+    orders), `counted` is a raw table to find hot keys in, and their rows
+    are spread over several tasks.
     """
     keys = parent_keys.select(F.col(parent_keys.columns[0]).alias(column)).distinct()
-    return (salted_left_join(df, keys.withColumn(flag, F.lit(True)), column)
+    keys = keys.withColumn(flag, F.lit(True))
+    joined = df.join(keys, column, "left") if counted is None \
+        else salted_left_join(df, keys, column, counted=counted)
+    return (joined
             .withColumn(flag, F.coalesce(F.col(flag), F.lit(False))))
 
 
@@ -147,12 +157,14 @@ def ingest_order_headers(order_headers: DataFrame, customers: DataFrame,
     latest = current_orders(order_headers.select(*cols))
     cust_keys = customers.select(rtrim_blanks("customerid").alias("customerid"))
     emp_keys = employees.select("employeeid")
-    flagged = _flag_known(_flag_known(latest, "customerid", cust_keys, "_cust_ok"),
+    flagged = _flag_known(_flag_known(latest, "customerid", cust_keys, "_cust_ok",
+                                      counted=order_headers),
                           "employeeid", emp_keys, "_emp_ok")
     rule = first_rule([
         (F.col("customerid").isNotNull() & ~F.col("_cust_ok"), "unknown_customer"),
         (F.col("employeeid").isNotNull() & ~F.col("_emp_ok"), "unknown_employee"),
         (out_of_smallint_range("shipvia"), "out_of_range:shipvia"),
+        *amount_rules("freight"),
     ])
     ruled = flagged.withColumn("rule", rule).drop("_cust_ok", "_emp_ok")
     accepted = (ruled.filter(F.col("rule").isNull())
@@ -173,7 +185,7 @@ def ingest_order_details(order_details: DataFrame, order_headers: DataFrame,
                                       "_order_ok"),
                           "productid", products.select("productid"), "_product_ok")
     rules = (not_null_rules("order_details", ["unitprice", "quantity", "discount"])
-             + range_rules("order_details")
+             + range_rules("order_details") + amount_rules("unitprice", "discount")
              + [(~F.col("_order_ok"), "unknown_order"),
                 (~F.col("_product_ok"), "unknown_product")])
     accepted, quarantine = _split(flagged.drop(), rules, ["orderid", "productid"],

@@ -30,18 +30,21 @@ def hot_keys(df: DataFrame, key: str, partitions: int) -> DataFrame:
         F.col(key).alias("_hot_key"))
 
 
-def salted_left_join(big: DataFrame, lookup: DataFrame, key: str, salts: int = SALTS) -> DataFrame:
+def salted_left_join(big: DataFrame, lookup: DataFrame, key: str, salts: int = SALTS,
+                     counted: DataFrame | None = None) -> DataFrame:
     """`big` left-joined to `lookup` (one row per key) on `key`, hot keys spread over salts.
 
     The result equals `big.join(lookup, key, "left")`.  Salts come from a
     hash of each row's values, so a recomputed task assigns the same salts.
+    Hot keys are found in `counted`, by default `big`; where `big` is costly
+    to compute, pass the raw table that its keys come from.
     A streaming `big` joins directly: each micro-batch is bounded, and
     aggregates over a stream cannot feed a scalar subquery.
     """
     if big.isStreaming:
         return big.join(lookup, key, "left")
     partitions = int(big.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    hot = F.broadcast(hot_keys(big, key, partitions).withColumn("_hot", F.lit(True)))
+    hot = F.broadcast(hot_keys(big if counted is None else counted, key, partitions).withColumn("_hot", F.lit(True)))
     row_hash = F.xxhash64(*[F.col(c) for c in big.columns])
     salted_big = (big.join(hot, F.col(key).eqNullSafe(F.col("_hot_key")), "left")
                   .withColumn("_salt", F.when(F.col("_hot"), F.pmod(row_hash, F.lit(salts)))

@@ -74,12 +74,9 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise `df` in the shared checkpoint folder when one is set.
+    """Materialise `df` in the shared checkpoint folder.
 
     A reliable checkpoint survives the loss of executors, unlike a local one.
-    Without a checkpoint folder the plan is returned unchanged and simply
-    recomputed where it is used twice.
     """
-    if checkpoint_root(df.sparkSession):
-        return df.checkpoint(eager=True)
-    return df
+    ensure_checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -88,9 +88,10 @@ def write_loaded(loaded: Loaded, table: str, quarantine_table: str,
         stored = spark.table(table).select(*refuse_existing_keys).distinct()
         clash = accepted.join(stored, refuse_existing_keys, "left_semi")
         accepted = accepted.join(stored, refuse_existing_keys, "left_anti")
-        clashes = clash.select(*[F.col(k).cast(quarantine.schema[k].dataType)
-                                 for k in refuse_existing_keys],
-                               F.lit("key_exists").alias("rule"))
+        # Materialised before the append, or the rows just stored would clash with themselves.
+        clashes = cut_lineage(clash.select(*[F.col(k).cast(quarantine.schema[k].dataType)
+                                             for k in refuse_existing_keys],
+                                           F.lit("key_exists").alias("rule")))
         quarantine = quarantine.unionByName(clashes, allowMissingColumns=True)
         accepted.write.mode("append").insertInto(table)
     elif spark.catalog.tableExists(table):

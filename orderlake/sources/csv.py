@@ -9,10 +9,17 @@ table's types happens after the text has been checked.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from orderlake.functions.columns import decode_hex_photo
+from orderlake.model import PRIMARY_KEYS
+from orderlake.session import cut_lineage
+from orderlake.sources.catalog import checked_append
+
 # Marker the exporting tool writes for a missing value; empty fields are missing too.
 CSV_NULL_MARKER = "NA"
 
@@ -29,12 +36,13 @@ def read_csv_text(spark: SparkSession, path: str, columns: list[str] | None = No
     """Read CSV files with a header, all values as text, headers lower-cased.
 
     With `columns`, the result has exactly those columns in that order,
-    matched by lower-cased name; a missing column is an error.  Files are
-    split across tasks by Spark's CSV reader.
+    matched by lower-cased name; a missing column is an error.  A quoted
+    field may hold doubled quotes and line breaks, so one task reads a file.
     """
     df = (spark.read.option("header", True).option("inferSchema", False)
           .option("nullValue", CSV_NULL_MARKER).option("mode", "PERMISSIVE")
-          .option("encoding", "UTF-8").csv(path))
+          .option("encoding", "UTF-8").option("multiLine", True)
+          .option("quote", '"').option("escape", '"').csv(path))
     df = lowercase_headers(df)
     if columns is None:
         return df
@@ -55,6 +63,8 @@ def coerce_to_schema(df: DataFrame, schema: T.StructType) -> DataFrame:
         column = F.col(field.name)
         if isinstance(field.dataType, T.DateType):
             out.append(F.to_date(F.try_to_timestamp(column)).alias(field.name))
+        elif isinstance(field.dataType, T.BinaryType):
+            out.append(decode_hex_photo(column).alias(field.name))
         elif isinstance(field.dataType, T.StringType):
             out.append(column.alias(field.name))
         else:
@@ -65,11 +75,21 @@ def coerce_to_schema(df: DataFrame, schema: T.StructType) -> DataFrame:
 def bulk_load(spark: SparkSession, path: str, table: str) -> DataFrame:
     """Append a CSV file to the catalog table of the same shape, converting by column name.
 
-    Returns the rows appended.  Key and rule checks belong to the loading
-    jobs in `orderlake.operators.ingest`; run them on `read_csv_text`'s
-    output first when the table must stay clean.
+    Returns the rows appended.  A file with a null, repeated or already
+    stored key is refused whole with `BatchRefused`.  Other rules belong to
+    the loading jobs in `orderlake.operators.ingest`.
     """
     target = spark.table(table)
     rows = coerce_to_schema(read_csv_text(spark, path, target.columns), target.schema)
-    rows.write.mode("append").insertInto(table)
+    rows = cut_lineage(rows)
+    key = PRIMARY_KEYS.get(table.split(".")[-1])
+    if key:
+        stored = target.select(*key).withColumn("_n", F.lit(0))
+        clash = (stored.unionByName(rows.select(*key).withColumn("_n", F.lit(1)))
+                 .groupBy(*key).agg(F.count(F.lit(1)).alias("rows"), F.sum("_n").alias("new"))
+                 .filter((F.col("new") > 0) & ((F.col("rows") > 1)
+                                               | reduce(Column.__or__, [F.col(k).isNull() for k in key]))))
+        checked_append(rows, table, clash)
+    else:
+        rows.write.mode("append").insertInto(table)
     return rows

@@ -1,181 +1,44 @@
-"""Apply the customer change feed continuously, tolerating late and repeated deliveries.
+"""Apply the customer change feed continuously, however late or often changes are delivered.
 
-Changes take effect per customer in order of (changed_at, change_id).
-Streaming state is kept per customer: the row as of the watermark (final)
-and the changes newer than the watermark.  Each micro-batch adds its
-changes to that window, replays the window in order from the final row,
-emits the customer's resulting row and a decision per change, and then
-folds the changes the watermark has passed into the final row.  A repeated
-delivery (same change_id) inside the window is ignored; one arriving after
-the watermark passed it is logged as late and not applied again.
-
-The customers table is the starting table with every streamed customer
-replaced by its latest emitted row (or removed when that row is absent).
+The stream only logs what arrives.  Reading merges the whole log with the
+starting table in order of (changed_at, change_id), so a change takes its
+place even if it arrives months after newer ones, and a repeated delivery
+counts once.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from orderlake.functions.columns import rtrim_blanks
-from orderlake.operators.changes import CUSTOMER_COLUMNS, VALID_OPS, normalised_changes
-from orderlake.operators.ingest import first_rule, length_rules, not_null_rules
+from orderlake.model import RAW_SCHEMAS
+from orderlake.operators.changes import apply_customer_changes
 from orderlake.sources.files import stream_table
-from orderlake.streaming.common import BATCH_COL, read_batches, start, write_batch
-
-VALUES = CUSTOMER_COLUMNS[1:]
-OUT_SCHEMA = ("record STRING, customerid STRING, present BOOLEAN, "
-              + ", ".join(f"{c} STRING" for c in VALUES)
-              + ", change_id BIGINT, reason STRING")
-STATE_SCHEMA = "has_row BOOLEAN, row STRING, b_us BIGINT, b_id BIGINT, pending STRING"
-RECORDS = "records"
-OUT_COLS = ["record", "customerid", "present", *VALUES, "change_id", "reason"]
-
-
-def _apply(row, change):
-    """One change against a customer's row: (new row, refusal reason or None)."""
-    _, _, op, image, bad, blocked = change
-    if op == "insert":
-        if row is not None:
-            return row, "insert_existing_key"
-        return (row, bad) if bad else (image, None)
-    if op == "update":
-        if row is None:
-            return row, "update_missing_key"
-        return (row, bad) if bad else (image, None)
-    if row is None:
-        return row, "delete_missing_key"
-    if blocked:
-        return row, "delete_blocked"
-    return None, None
-
+from orderlake.streaming.common import BATCH_COL, compact_batches, read_batches, start, write_batch
 
-def _merge_customer(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    (customerid,) = key
-    out = []
-    if state.exists:
-        has_row, row_json, b_us, b_id, pending_json = state.get
-        row = json.loads(row_json) if has_row else None
-        pending = [tuple(p) for p in json.loads(pending_json)]
-    else:
-        row, b_us, b_id, pending = None, None, None, []
-        initialised = False
-    seen = {p[1] for p in pending}
-    for pdf in batches:
-        cols = {c: pdf[c].tolist() for c in pdf.columns}
-        for i in range(len(pdf)):
-            if not state.exists and not initialised:
-                initialised = True
-                if cols["i_present"][i] is True:
-                    row = [cols[f"i_{c}"][i] for c in VALUES]
-            change_id, op = int(cols["change_id"][i]), cols["op"][i]
-            image = [cols[c][i] for c in VALUES]
-            if op not in VALID_OPS:
-                out.append(["decision", customerid, None, *image, change_id, "invalid_op"])
-                continue
-            if change_id in seen:
-                continue
-            item = (int(cols["changed_us"][i]), change_id, op, image, cols["bad_rule"][i],
-                    cols["blocked"][i] is True)
-            if b_us is not None and (item[0], item[1]) <= (b_us, b_id):
-                out.append(["late", customerid, None, *image, change_id, "late_change"])
-                continue
-            pending.append(item)
-            seen.add(change_id)
-    pending.sort(key=lambda p: (p[0], p[1]))
-    current = row
-    for change in pending:
-        current, reason = _apply(current, change)
-        out.append(["decision", customerid, None, *change[3], change[1], reason or "applied"])
-    out.append(["final", customerid, current is not None,
-                *(current if current is not None else [None] * len(VALUES)), None, None])
-    watermark_us = state.getCurrentWatermarkMs() * 1000
-    keep = []
-    for change in pending:
-        if change[0] <= watermark_us and not keep:
-            row, _ = _apply(row, change)
-            b_us, b_id = change[0], change[1]
-        else:
-            keep.append(change)
-    state.update((row is not None, json.dumps(row), b_us, b_id, json.dumps(keep)))
-    yield pd.DataFrame(out, columns=OUT_COLS)
+CHANGES = "changes"
 
 
 def start_customer_changes(spark: SparkSession, source: str, target: str, checkpoint: str,
-                           customers: DataFrame, order_headers: DataFrame,
-                           lateness: str = "30 days", max_files_per_trigger: int | None = None,
+                           max_files_per_trigger: int | None = None,
                            available_now: bool = True) -> StreamingQuery:
-    """Merge arriving customer changes into the typed `customers` table.
-
-    `lateness` is the watermark delay on `changed_at`: how late a change may
-    arrive and still take its place in order.
-    """
-    feed = normalised_changes(
-        stream_table(spark, source, "customer_changes",
-                     max_files_per_trigger=max_files_per_trigger)
-        .withWatermark("changed_at", lateness))
-    ordered = (order_headers.select(rtrim_blanks("customerid").alias("customerid"))
-               .filter(F.col("customerid").isNotNull()).distinct()
-               .withColumn("blocked", F.lit(True)))
-    initial = customers.select(*[F.col(c).alias(f"i_{c}") if c != "customerid" else F.col(c)
-                                 for c in CUSTOMER_COLUMNS]).withColumn("i_present", F.lit(True))
-    rules = not_null_rules("customers") + length_rules("customers")
-    events = (feed.join(ordered, "customerid", "left").join(initial, "customerid", "left")
-              .select(*CUSTOMER_COLUMNS, "op", "change_id", "changed_at",
-                      F.unix_micros("changed_at").alias("changed_us"),
-                      F.when(F.col("op").isin("insert", "update"), first_rule(rules))
-                      .alias("bad_rule"),
-                      F.coalesce(F.col("blocked"), F.lit(False)).alias("blocked"),
-                      *[f"i_{c}" for c in VALUES],
-                      F.coalesce(F.col("i_present"), F.lit(False)).alias("i_present")))
-    records = (events.groupBy("customerid")
-               .applyInPandasWithState(_merge_customer, OUT_SCHEMA, STATE_SCHEMA, "append",
-                                       GroupStateTimeout.NoTimeout))
+    """Log arriving customer changes below `target`."""
+    feed = stream_table(spark, source, "customer_changes", max_files_per_trigger=max_files_per_trigger)
 
     def log(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, f"{target}/{RECORDS}", batch_id)
-
-    return start(records.writeStream.foreachBatch(log), checkpoint, available_now)
-
-
-def read_customers(spark: SparkSession, target: str, customers: DataFrame) -> DataFrame:
-    """The merged customers table: the starting rows, each streamed customer replaced."""
-    log = read_batches(spark, f"{target}/{RECORDS}", OUT_SCHEMA)
-    latest = Window.partitionBy("customerid").orderBy(F.col(BATCH_COL).desc())
-    finals = (log.filter(F.col("record") == "final")
-              .withColumn("_r", F.row_number().over(latest)).filter("_r = 1"))
-    untouched = customers.join(finals.select("customerid"), "customerid", "left_anti")
-    return untouched.select(*CUSTOMER_COLUMNS).unionByName(
-        finals.filter("present").select(*CUSTOMER_COLUMNS))
-
+        write_batch(batch.distinct(), f"{target}/{CHANGES}", batch_id)
 
-def read_refused_changes(spark: SparkSession, target: str) -> DataFrame:
-    """Changes whose latest decision is a refusal, plus changes that arrived too late."""
-    log = read_batches(spark, f"{target}/{RECORDS}", OUT_SCHEMA)
-    latest = Window.partitionBy("change_id").orderBy(F.col(BATCH_COL).desc())
-    decisions = (log.filter(F.col("record") == "decision")
-                .withColumn("_r", F.row_number().over(latest)).filter("_r = 1").drop("_r"))
-    refused = decisions.filter(F.col("reason") != "applied")
-    late = (log.filter(F.col("record") == "late")
-            .join(decisions.select("change_id"), "change_id", "left_anti"))
-    return refused.unionByName(late).select("change_id", "customerid", "reason").distinct()
+    return start(feed.writeStream.foreachBatch(log), checkpoint, available_now)
 
 
-def compact_customer_records(spark: SparkSession, target: str) -> None:
-    """Keep each customer's latest row and each change's latest decision or late record."""
-    from orderlake.streaming.common import compact_batches
+def read_customers(spark: SparkSession, target: str, customers: DataFrame,
+                   order_headers: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The customers table after all logged changes, and the refused changes with their reasons."""
+    log = read_batches(spark, f"{target}/{CHANGES}", RAW_SCHEMAS["customer_changes"]).drop(BATCH_COL)
+    return apply_customer_changes(customers, log, order_headers)
 
-    def reduce(rows: DataFrame) -> DataFrame:
-        key = F.when(F.col("record") == "final", F.col("customerid")) \
-            .otherwise(F.col("change_id").cast("string"))
-        latest = Window.partitionBy("record", key).orderBy(F.col(BATCH_COL).desc())
-        return rows.withColumn("_r", F.row_number().over(latest)).filter("_r = 1").drop("_r")
 
-    compact_batches(spark, f"{target}/{RECORDS}", OUT_SCHEMA, reduce)
+def compact_customer_changes(spark: SparkSession, target: str) -> None:
+    """Replace the batches logged so far with one snapshot that holds each change once."""
+    compact_batches(spark, f"{target}/{CHANGES}", RAW_SCHEMAS["customer_changes"],
+                    lambda rows: rows.drop(BATCH_COL).distinct())

@@ -3,23 +3,20 @@
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from orderlake.model import RAW_SCHEMAS, column_names
 from orderlake.operators.ingest import ingest_customers
 from orderlake.sources import catalog, csv
+from orderlake.sources.catalog import BatchRefused
 
-# Made-up customers for the test: camelCase headers, text NULL, a leading-zero
-# postal code, accents, an apostrophe, a quoted comma, a trailing-blank key,
-# a missing value and no newline after the last row.
+# Invented for the test: camelCase headers, text NULL, a leading-zero postal code, an accent, a
+# quoted field with a comma, doubled quotes and a line break, a key with a trailing blank, a missing
+# value and no line break at the end.
 CUSTOMERS_CSV = (
-    "CustomerID,CompanyName,ContactName,ContactTitle,Address,City,Region,PostalCode,Country,"
-    "Phone,Fax\n"
-    "ALFKI,Alfreds Futterkiste,Maria Anders,Sales,Obere Str. 57,Berlin,NULL,12209,Germany,"
-    "030-0074321,NULL\n"
-    "ANATR ,Ana Trujillo Emparedados,Ana Trujillo,Owner,\"Avda. 2222, local\",México D.F.,"
-    "NULL,05021,Mexico,(5) 555-4729,NA\n"
-    "OHARA,O'Hara Grocers,Sean O'Hara,Owner,1 Main St,Cork,,T12,Ireland,021 555,"
+    "CustomerID,CompanyName,ContactName,ContactTitle,Address,City,Region,PostalCode,Country,Phone,Fax\n"
+    "QUILL,Quill & Vane,Ines Park,Buyer,Mill Lane 4,Tarn,NULL,88120,Norland,12-34,NULL\n"
+    'ZEPHR ,"The ""Zephyr"" Shop",Bo Lind,Owner,"Pier 9,\nshed 2",Bréval,NULL,00731,Sudland,56-78,NA\n'
+    "D'ORO,D'Oro Mills,Ada D'Oro,Owner,Hill 1,Cray,,K7,Westland,90,"
 )
 
 
@@ -31,45 +28,43 @@ def _write(scratch, name, text):
 
 
 def test_csv_reads_text_exactly(spark, scratch):
-    path = _write(scratch, "customers.csv", CUSTOMERS_CSV)
     cols = column_names(RAW_SCHEMAS["customers"])
-    df = csv.read_csv_text(spark, path, cols)
+    df = csv.read_csv_text(spark, _write(scratch, "customers.csv", CUSTOMERS_CSV), cols)
     assert df.columns == cols
     rows = {r["customerid"]: r for r in df.collect()}
-    assert rows["ALFKI"]["region"] == "NULL"
-    assert rows["ANATR "]["postalcode"] == "05021"
-    assert rows["ANATR "]["address"] == "Avda. 2222, local"
-    assert rows["ANATR "]["city"] == "México D.F."
-    assert rows["ANATR "]["fax"] is None
-    assert rows["OHARA"]["companyname"] == "O'Hara Grocers"
-    assert rows["OHARA"]["region"] is None
+    assert rows["QUILL"]["region"] == "NULL"
+    assert rows["ZEPHR "]["companyname"] == 'The "Zephyr" Shop'
+    assert rows["ZEPHR "]["address"] == "Pier 9,\nshed 2"
+    assert (rows["ZEPHR "]["postalcode"], rows["ZEPHR "]["city"], rows["ZEPHR "]["fax"]) == ("00731", "Bréval", None)
+    assert (rows["D'ORO"]["companyname"], rows["D'ORO"]["region"]) == ("D'Oro Mills", None)
     typed = ingest_customers(df).accepted
-    assert sorted(r["customerid"] for r in typed.collect()) == ["ALFKI", "ANATR", "OHARA"]
+    assert sorted(r["customerid"] for r in typed.collect()) == ["D'ORO", "QUILL", "ZEPHR"]
 
 
 def test_lowercase_headers_refuses_collisions(spark):
-    df = spark.createDataFrame([(1, 2)], "Id INT, iD INT")
     with pytest.raises(ValueError):
-        csv.lowercase_headers(df)
+        csv.lowercase_headers(spark.createDataFrame([(1, 2)], "Id INT, iD INT"))
 
 
-def test_bulk_load_converts_by_name(spark, scratch):
-    path = _write(scratch, "products.csv",
-                  "Discontinued,ProductID,ProductName,UnitPrice,UnitsInStock\n"
-                  "0,11,Queso Cabrales,21.00,22\n1,12,Old Gouda,NA,0")
+def test_bulk_load_converts_by_name_and_refuses_stored_keys(spark, scratch):
+    short = _write(scratch, "short.csv", "Discontinued,ProductID,ProductName\n0,901,Blue Twine")
     catalog.create_namespace(spark, "csv_t", os.path.join(scratch, "csv_t.db"))
     catalog.create_typed_table(spark, "csv_t", "products")
     with pytest.raises(ValueError):
-        csv.bulk_load(spark, path, "csv_t.products")
-    full = _write(scratch, "products_full.csv",
+        csv.bulk_load(spark, short, "csv_t.products")
+    full = _write(scratch, "full.csv",
                   "productID,productName,supplierID,categoryID,quantityPerUnit,unitPrice,"
                   "unitsInStock,unitsOnOrder,reorderLevel,discontinued\n"
-                  "11,Queso Cabrales,5,4,1 kg pkg.,21.00,22,30,30,0\n"
-                  "12,Old Gouda,5,4,NA,NA,0,0,0,1")
+                  "901,Blue Twine,7,2,1 roll,3.50,9,0,2,0\n902,Oak Peg,7,2,NA,NA,0,0,0,1")
     csv.bulk_load(spark, full, "csv_t.products")
+    with pytest.raises(BatchRefused):
+        csv.bulk_load(spark, full, "csv_t.products")
     stored = spark.table("csv_t.products").orderBy("productid").collect()
-    assert [(r["productid"], r["unitprice"], r["discontinued"]) for r in stored] == \
-        [(11, pytest.approx(21.0), 0), (12, None, 1)]
-    assert spark.table("csv_t.products").schema["unitprice"].dataType.simpleString() == \
-        "decimal(12,2)"
-    assert spark.table("csv_t.products").filter(F.col("quantityperunit").isNull()).count() == 1
+    assert [(r["productid"], r["unitprice"] and float(r["unitprice"]), r["quantityperunit"]) for r in stored] == \
+        [(901, 3.5, "1 roll"), (902, None, None)]
+
+
+def test_photos_are_decoded(spark):
+    row = csv.coerce_to_schema(spark.createDataFrame([("0x15AF",)], "photo string"),
+                               spark.createDataFrame([], "photo binary").schema).first()
+    assert bytes(row["photo"]) == b"\x15\xaf"
