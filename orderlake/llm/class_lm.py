@@ -80,8 +80,9 @@ def _chain(words: Words, kinds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def exchange(pairs: np.ndarray, classes: int = CLASSES, sweeps: int = 6) -> np.ndarray:
     """A class for each row of `pairs`, which counts how often one kind follows another.
 
-    Kinds move one at a time to the class that raises the likelihood of the class bigrams most, until
-    none moves or after `sweeps` rounds.  The last kind, the end of text, stays alone in the last class.
+    The most frequent kinds begin with a class each, and the others join one by one.  Then kinds move to
+    the class that raises the likelihood of the class bigrams most, until none moves or after `sweeps`
+    rounds.  The last kind, the end of text, stays alone in the last class.
     """
     def xlogx(x: np.ndarray) -> np.ndarray:
         return x * np.log(np.maximum(x, 1))
@@ -90,39 +91,39 @@ def exchange(pairs: np.ndarray, classes: int = CLASSES, sweeps: int = 6) -> np.n
     after, before = pairs.sum(1), pairs.sum(0)
     order = np.argsort(-(after + before), kind="stable")
     order = order[(order != len(pairs) - 1) & ((after + before)[order] > 0)]
-    of = np.zeros(len(pairs), np.int64)
-    of[order] = np.arange(len(order)) % (classes - 1)
-    of[-1] = classes - 1
     member = np.zeros((len(pairs), classes))
-    member[np.arange(len(pairs)), of] = 1
+    member[order[:classes - 1], np.arange(len(order[:classes - 1]))] = 1
+    member[-1, -1] = 1
     table = member.T @ pairs @ member
     for _ in range(sweeps):
         moved = 0
         for w in order:
             right, left, own = pairs[w] @ member, pairs[:, w] @ member, pairs[w, w]
-            old = of[w]
-            right[old] -= own
-            left[old] -= own
-            table[old] -= right
-            table[:, old] -= left
-            table[old, old] -= own
+            old = int(member[w].argmax()) if member[w].any() else None
+            if old is not None:
+                right[old] -= own
+                left[old] -= own
+                table[old] -= right
+                table[:, old] -= left
+                table[old, old] -= own
             rows, columns = table.sum(1), table.sum(0)
             diagonal = np.diag(table)
             gain = (xlogx(table + right) - xlogx(table)).sum(1) + (xlogx(table + left[:, None]) - xlogx(table)).sum(0)
             gain += xlogx(diagonal + right + left + own) - xlogx(diagonal + right) - xlogx(diagonal + left) + xlogx(diagonal)
-            gain -= xlogx(rows + after[w]) - xlogx(rows) + xlogx(columns + before[w]) - xlogx(columns)
+            gain -= xlogx(rows + right.sum() + own) - xlogx(rows) + xlogx(columns + left.sum() + own) - xlogx(columns)
             gain[-1] = -np.inf
             new = int(gain.argmax())
-            if gain[new] <= gain[old] + 1e-9:
+            if old is not None and gain[new] <= gain[old] + 1e-9:
                 new = old
             table[new] += right
             table[:, new] += left
             table[new, new] += own
-            member[w, old], member[w, new], of[w] = 0, 1, new
+            member[w] = 0
+            member[w, new] = 1
             moved += new != old
         if not moved:
             break
-    return of
+    return member.argmax(1)
 
 
 @dataclass

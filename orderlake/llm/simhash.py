@@ -63,8 +63,10 @@ def with_fingerprints(docs: DataFrame, columns: dict[str, str]) -> DataFrame:
 
 def distance(a: Column, b: Column) -> Column:
     """Bits in which two fingerprints differ."""
-    halves = [(F.conv(F.substring(x, at, 16), 16, -10).cast("long") for x in (a, b)) for at in (1, 17)]
-    return sum((F.bit_count(x.bitwiseXOR(y)) for x, y in halves), F.lit(0))
+    def half(x: Column, at: int) -> Column:
+        return F.conv(F.substring(x, at, 16), 16, -10).cast("long")
+
+    return sum((F.bit_count(half(a, at).bitwiseXOR(half(b, at))) for at in (1, 17)), F.lit(0))
 
 
 def likeness(a: Column, b: Column) -> Column:
