@@ -88,8 +88,11 @@ def _score(x: Column, cuts: Column, higher_is_better: bool) -> Column:
     return F.when(x.isNull(), F.lit(1)).otherwise(score).cast("int")
 
 
-def customer_segments(fact: DataFrame) -> DataFrame:
-    """Recency, frequency and value scores (1-5) and a named segment per customer.
+def customer_segments(fact: DataFrame, customers: DataFrame) -> DataFrame:
+    """Recency, frequency and value scores (1-5) and a named segment per row of `customers`.
+
+    A customer without orders has no recency, frequency and value 0, and the
+    segment `no_orders`; cut points come from the others.
 
     Recency is days from the customer's last order to the last order date
     in the whole fact.  Cut points are approximate quantiles over customers;
@@ -110,8 +113,12 @@ def customer_segments(fact: DataFrame) -> DataFrame:
     r = _score(F.col("recency_days"), r_cuts, higher_is_better=False)
     f = _score(F.col("frequency"), f_cuts, higher_is_better=True)
     m = _score(F.col("monetary").cast("double"), m_cuts, higher_is_better=True)
+    per = (customers.select("customerid").join(per, "customerid", "left")
+           .fillna(0, ["frequency"])
+           .withColumn("monetary", F.coalesce("monetary", F.lit(0).cast("decimal(23,2)"))))
     scored = per.withColumn("r_score", r).withColumn("f_score", f).withColumn("m_score", m)
-    segment = (F.when((F.col("r_score") >= 4) & (F.col("f_score") >= 4), F.lit("champions"))
+    segment = (F.when(F.col("frequency") == 0, F.lit("no_orders"))
+               .when((F.col("r_score") >= 4) & (F.col("f_score") >= 4), F.lit("champions"))
                .when((F.col("r_score") <= 2) & (F.col("f_score") >= 4), F.lit("cannot_lose"))
                .when(F.col("f_score") >= 4, F.lit("loyal"))
                .when((F.col("r_score") >= 4) & (F.col("f_score") <= 2), F.lit("new"))

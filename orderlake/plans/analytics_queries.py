@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlake.operators import approx, hierarchy, planning, star
+from orderlake.operators.ingest import ingest_customers
 from orderlake.operators.versions import current_orders
 from orderlake.sources.raw import RawTables
 
@@ -41,10 +42,13 @@ def approx_top_products(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def monthly_demand_forecast(spark: SparkSession, base_dir: str, horizon: int = 3) -> DataFrame:
-    """Order lines per product forecast for the months after the history."""
-    return planning.monthly_demand_forecast(_fact(spark, base_dir), horizon)
+    """Order lines per active product forecast for the months after the history."""
+    active = RawTables(spark, base_dir).products.filter("discontinued = 0").select("productid")
+    return planning.monthly_demand_forecast(_fact(spark, base_dir), horizon).join(
+        active, "productid", "left_semi")
 
 
 def customer_segments(spark: SparkSession, base_dir: str) -> DataFrame:
     """Customers segmented by order recency, frequency and value."""
-    return planning.customer_segments(_fact(spark, base_dir))
+    customers = ingest_customers(RawTables(spark, base_dir).customers).accepted
+    return planning.customer_segments(_fact(spark, base_dir), customers)

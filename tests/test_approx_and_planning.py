@@ -90,14 +90,18 @@ def test_forecast_matches_direct_computation(spark, base):
 
 
 def test_segments_scores_are_monotone(spark, base):
-    seg = planning.customer_segments(_fact(spark, base)).collect()
+    fact = _fact(spark, base)
+    nobody = spark.createDataFrame([("NEVER BOUGHT",)], "customerid string")
+    customers = fact.select("customerid").dropna().distinct().unionByName(nobody)
+    seg = planning.customer_segments(fact, customers).collect()
+    assert [r["segment"] for r in seg if r["customerid"] == "NEVER BOUGHT"] == ["no_orders"]
     assert len({r["customerid"] for r in seg}) == len(seg)
     by_f = sorted(seg, key=lambda r: r["frequency"])
     assert all(a["f_score"] <= b["f_score"] for a, b in zip(by_f, by_f[1:]))
     by_r = sorted((r for r in seg if r["recency_days"] is not None), key=lambda r: r["recency_days"])
     assert all(a["r_score"] >= b["r_score"] for a, b in zip(by_r, by_r[1:]))
     assert {r["segment"] for r in seg} <= {"champions", "cannot_lose", "loyal", "new",
-                                           "at_risk", "lost", "potential"}
+                                           "at_risk", "lost", "potential", "no_orders"}
 
 
 def test_forecast_beats_baselines_on_held_out_months(spark):
@@ -117,3 +121,10 @@ def test_forecast_beats_baselines_on_held_out_months(spark):
                    F.avg(F.col("count")).alias("zero")).first())
     assert scored["model"] < scored["zero"]
     assert scored["model"] <= scored["level_only"]
+
+
+def test_forecast_covers_active_products_only(spark, base):
+    from orderlake.plans.analytics_queries import monthly_demand_forecast
+    active = {r[0] for r in RawTables(spark, base).products.filter("discontinued = 0").select("productid").collect()}
+    found = {r["productid"] for r in monthly_demand_forecast(spark, base).select("productid").collect()}
+    assert found and found <= active
