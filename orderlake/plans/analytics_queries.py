@@ -4,8 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlake.operators import approx, hierarchy, planning, star
-from orderlake.operators.ingest import ingest_customers
+from orderlake.operators import approx, hierarchy, ingest, planning, star
 from orderlake.operators.versions import current_orders
 from orderlake.sources.raw import RawTables
 
@@ -50,5 +49,5 @@ def monthly_demand_forecast(spark: SparkSession, base_dir: str, horizon: int = 3
 
 def customer_segments(spark: SparkSession, base_dir: str) -> DataFrame:
     """Customers segmented by order recency, frequency and value."""
-    customers = ingest_customers(RawTables(spark, base_dir).customers).accepted
+    customers = ingest.ingest_customers(RawTables(spark, base_dir).customers).accepted
     return planning.customer_segments(_fact(spark, base_dir), customers)
