@@ -20,6 +20,13 @@ def _fact(spark: SparkSession, base_dir: str, extra: tuple[str, ...] = ()) -> Da
     return star.orderline_fact(raw.order_headers, raw.order_details, extra)
 
 
+def _lines_of_orders(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct order lines whose order has a header, for queries that need no header column."""
+    raw = RawTables(spark, base_dir)
+    return star.distinct_lines(raw.order_details).join(
+        raw.order_headers.select("orderid"), "orderid", "left_semi")
+
+
 def sales_by_employee(spark: SparkSession, base_dir: str) -> DataFrame:
     """Orders per employee first name, largest first."""
     return reports.sales_by_employee(_orders(spark, base_dir),
@@ -149,12 +156,12 @@ def sales_rollup_country_city(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def basket_size_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
     """Orders per number of lines."""
-    return reports.basket_size_distribution(_fact(spark, base_dir))
+    return reports.basket_size_distribution(_lines_of_orders(spark, base_dir))
 
 
 def frequent_product_pairs(spark: SparkSession, base_dir: str, min_orders: int = 20) -> DataFrame:
     """Product pairs bought together in at least `min_orders` orders."""
-    return reports.frequent_product_pairs(_fact(spark, base_dir), min_orders)
+    return reports.frequent_product_pairs(_lines_of_orders(spark, base_dir), min_orders)
 
 
 # Line history of the customers with one company name.  The name is a bound

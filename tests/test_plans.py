@@ -60,3 +60,9 @@ def test_fact_scans_prune_columns_and_push_filters(spark, small_dir):
     assert "requireddate" not in header_scan and "freight" not in header_scan
     assert "PushedFilters: [IsNotNull(orderid)]" in header_scan
     assert "TakeOrderedAndProject" in plan
+
+
+def test_basket_queries_need_no_order_versions(spark, small_dir):
+    from orderlake.plans import report_queries
+    for query in (report_queries.frequent_product_pairs, report_queries.basket_size_distribution):
+        assert "Window" not in query(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
