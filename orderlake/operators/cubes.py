@@ -95,17 +95,16 @@ def cube_deltas(order_headers: DataFrame, order_details: DataFrame, is_new: Colu
 CUBE_KEYS = ["year", "month", "client", "product"]
 
 
-def merge_deltas(cube: DataFrame, delta: DataFrame) -> DataFrame:
-    """Add signed deltas to a cube; groups that reach 0 disappear."""
+def merge_deltas(cube: DataFrame, delta: DataFrame, keep_empty: bool = False) -> DataFrame:
+    """Add signed deltas to a cube; groups that reach 0 disappear, or stay with `keep_empty`."""
     d = delta.select(*[F.col(k).alias(f"_d_{k}") for k in CUBE_KEYS],
                      F.col("delta").alias("_d_delta"))
     on = [F.col(k).eqNullSafe(F.col(f"_d_{k}")) for k in CUBE_KEYS]
-    merged = cube.select(*CUBE_KEYS, "howmany").join(d, on, "full_outer")
-    return merged.select(
+    merged = cube.select(*CUBE_KEYS, "howmany").join(d, on, "full_outer").select(
         *[F.coalesce(F.col(k), F.col(f"_d_{k}")).alias(k) for k in CUBE_KEYS],
         (F.coalesce(F.col("howmany"), F.lit(0)) + F.coalesce(F.col("_d_delta"), F.lit(0)))
-        .cast("bigint").alias("howmany"),
-    ).filter(F.col("howmany") != 0)
+        .cast("bigint").alias("howmany"))
+    return merged if keep_empty else merged.filter(F.col("howmany") != 0)
 
 
 def refresh_activity_cube(cube: DataFrame, order_headers: DataFrame,

@@ -56,6 +56,16 @@ def product_dim(products: DataFrame) -> DataFrame:
         F.col("unitsinstock").cast("int").alias("unitsinstock"))
 
 
+def key_breaches(dim: DataFrame, key: str, name: str) -> DataFrame:
+    """Null and repeated keys of a dimension, in the columns of `star_integrity`."""
+    return (dim.groupBy(key).agg(F.count(F.lit(1)).alias("rows"))
+            .filter((F.col("rows") > 1) | F.col(key).isNull())
+            .select(F.lit(f"{name}_key").alias("rule"),
+                    *[(F.col(key) if c == key else F.lit(None)).cast(t).alias(c) for c, t in
+                      (("orderid", "bigint"), ("productid", "bigint"), ("customerid", "string"))],
+                    "rows"))
+
+
 def star_integrity(fact: DataFrame, customer_dim_df: DataFrame, order_dim_df: DataFrame,
                    product_dim_df: DataFrame) -> DataFrame:
     """Breaches of the fact key and of its three dimension references.

@@ -103,29 +103,39 @@ def run_checked_append_orders(spark: SparkSession, base_dir: str, database: str,
     return violations
 
 
+def load_table(spark: SparkSession, base_dir: str, database: str, table: str) -> DataFrame:
+    """Load one raw table into its typed table, with rejected rows in `<table>_quarantine`.
+
+    Customers, employees and products refuse keys already stored; orders and order lines are
+    replaced whole.
+    """
+    raw = RawTables(spark, base_dir)
+    key = None
+    if table == "customers":
+        loaded, key = ingest.ingest_customers(raw.customers), "customerid"
+    elif table == "employees":
+        loaded, key = ingest.ingest_employees(raw.employees), "employeeid"
+    elif table == "products":
+        loaded, key = ingest.ingest_products(raw.products), "productid"
+    elif table == "orders":
+        loaded = ingest.ingest_order_headers(raw.order_headers, raw.customers, raw.employees)
+    else:
+        loaded = ingest.ingest_order_details(raw.order_details, raw.order_headers, raw.products)
+    name = f"{database}.{table}"
+    catalog.create_typed_table(spark, database, table)
+    return catalog.write_loaded(loaded, name, f"{name}_quarantine",
+                                refuse_existing_keys=key and [key])
+
+
 def load_model(spark: SparkSession, base_dir: str, database: str,
                location: str | None = None) -> None:
     """Load the five raw tables into typed tables of one namespace, with quarantines.
 
-    Customers, employees and products refuse keys already stored; orders
-    and order lines are replaced whole.  Repeating a run over the same
-    files leaves every typed table as it was.
+    Repeating a run over the same files leaves every typed table as it was.
     """
-    raw = RawTables(spark, base_dir)
     catalog.create_namespace(spark, database, location)
-    jobs = {
-        "customers": (ingest.ingest_customers(raw.customers), ["customerid"]),
-        "employees": (ingest.ingest_employees(raw.employees), ["employeeid"]),
-        "products": (ingest.ingest_products(raw.products), ["productid"]),
-        "orders": (ingest.ingest_order_headers(raw.order_headers, raw.customers,
-                                               raw.employees), None),
-        "order_details": (ingest.ingest_order_details(raw.order_details, raw.order_headers,
-                                                      raw.products), None),
-    }
-    for table, (loaded, keys) in jobs.items():
-        name = f"{database}.{table}"
-        catalog.create_typed_table(spark, database, table)
-        catalog.write_loaded(loaded, name, f"{name}_quarantine", refuse_existing_keys=keys)
+    for table in ("customers", "employees", "products", "orders", "order_details"):
+        load_table(spark, base_dir, database, table)
 
 
 def describe_model(spark: SparkSession, base_dir: str, database: str = "retail_model",

@@ -6,11 +6,17 @@ returns a lazy DataFrame; nothing is collected.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.operators import cubes, star
+from orderlake.operators.ingest import ingest_customers
 from orderlake.operators.versions import order_dim
+from orderlake.session import cut_lineage, scratch_path
+from orderlake.sources.catalog import create_namespace, store_table_from
+from orderlake.sources.files import write_partitioned
 from orderlake.sources.raw import RawTables
 
 
@@ -30,7 +36,6 @@ def build_orderline_fact(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def build_customer_dim(spark: SparkSession, base_dir: str) -> DataFrame:
     """Customer dimension over the typed (loaded and checked) customers."""
-    from orderlake.operators.ingest import ingest_customers
     return star.customer_dim(ingest_customers(RawTables(spark, base_dir).customers).accepted)
 
 
@@ -44,8 +49,8 @@ def build_product_dim(spark: SparkSession, base_dir: str) -> DataFrame:
     return star.product_dim(RawTables(spark, base_dir).products)
 
 
-def star_integrity(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Fact key and dimension reference breaches of the star schema.
+def star_integrity(spark: SparkSession, base_dir: str, fact: DataFrame | None = None) -> DataFrame:
+    """Fact key and dimension reference breaches of the star schema; `fact` may be a stored one.
 
     Only the dimensions' keys take part.  The order dimension's keys are
     exactly the distinct order ids of the exports (one row per order), so
@@ -53,7 +58,7 @@ def star_integrity(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     raw = RawTables(spark, base_dir)
     return star.star_integrity(
-        fact_of(spark, base_dir),
+        fact_of(spark, base_dir) if fact is None else fact,
         build_customer_dim(spark, base_dir).select("customerid"),
         raw.order_headers.select("orderid").distinct(),
         raw.products.select("productid"))
@@ -128,9 +133,6 @@ def write_fact_partitioned(spark: SparkSession, base_dir: str,
     Only the partitions this run produces are replaced.  Without `out_dir`
     the folder is a fresh one under the session's shared checkpoint folder.
     """
-    from orderlake.session import scratch_path
-    from orderlake.sources.files import write_partitioned
-
     target = out_dir or scratch_path(spark, "orderline_fact")
     fact = fact_of(spark, base_dir)
     dated = fact.withColumn("year", F.year("orderdate")).withColumn("month", F.month("orderdate"))
@@ -147,45 +149,56 @@ def export_activity_cube(spark: SparkSession, base_dir: str, url: str,
     return export_and_read_back(cube_of(spark, base_dir), url, table, properties)
 
 
-def store_star_schema(spark: SparkSession, base_dir: str, database: str = "analytics",
-                      location: str | None = None) -> DataFrame:
-    """Store the dimensions, the fact and both cubes in one namespace.
+def store_star(spark: SparkSession, database: str, source: str, customers: DataFrame,
+               orders: DataFrame, products: DataFrame, fact: DataFrame) -> DataFrame:
+    """Replace the three dimensions, the fact and both cubes in one namespace.
 
-    Each table is replaced whole.  The fact is written first and every
-    later table reads the stored copy, so the lines are joined once.
-    Returns the star's integrity report (empty when the keys hold).
+    The fact is written before the cubes, which read the stored copy, so the lines are joined once.
+    Returns the breaches of the star's keys and references (none when they hold).
     """
-    from orderlake.operators.ingest import ingest_customers
-    from orderlake.sources.catalog import create_namespace, store_table
+    dims = {"customer_dim": (customers, "customerid"), "order_dim": (orders, "orderid"),
+            "product_dim": (products, "productid")}
+    stored = {name: store_table_from(rows, f"{database}.{name}", source)
+              for name, (rows, _) in dims.items()}
+    fact = store_table_from(fact, f"{database}.orderline_fact", source)
+    store_table_from(cubes.activity_cube(fact), f"{database}.productivity", source)
+    store_table_from(cubes.price_cube(fact), f"{database}.salesprice", source)
+    report = star.star_integrity(fact, *stored.values())
+    for name, (_, key) in dims.items():
+        report = report.unionByName(star.key_breaches(stored[name], key, name))
+    return report
 
-    raw = RawTables(spark, base_dir)
+
+def store_star_schema(spark: SparkSession, base_dir: str, database: str = "analytics",
+                      location: str | None = None) -> DataFrame:
+    """Store the star of the raw tables in one namespace and return its breaches."""
     create_namespace(spark, database, location)
-    customers = ingest_customers(raw.customers).accepted
-    cdim = store_table(star.customer_dim(customers), f"{database}.customer_dim")
-    odim = store_table(order_dim(raw.order_headers), f"{database}.order_dim")
-    pdim = store_table(star.product_dim(raw.products), f"{database}.product_dim")
-    fact = store_table(star.orderline_fact(raw.order_headers, raw.order_details),
-                       f"{database}.orderline_fact")
-    store_table(cubes.activity_cube(fact), f"{database}.productivity")
-    store_table(cubes.price_cube(fact), f"{database}.salesprice")
-    key_checks = [
-        (cdim, "customerid", "customer_dim"), (odim, "orderid", "order_dim"),
-        (pdim, "productid", "product_dim")]
-    report = star.star_integrity(fact, cdim, odim, pdim)
-    for dim, key, name in key_checks:
-        dups = (dim.groupBy(key).count().filter((F.col("count") > 1) | F.col(key).isNull())
-                .select(F.lit(f"{name}_key").alias("rule"),
-                        F.lit(None).cast("bigint").alias("orderid"),
-                        F.lit(None).cast("bigint").alias("productid"),
-                        F.col(key).cast("string").alias("customerid"),
-                        F.col("count").alias("rows")))
-        report = report.unionByName(dups)
-    return report
+    return store_star(spark, database, base_dir, build_customer_dim(spark, base_dir),
+                      build_order_dim(spark, base_dir), build_product_dim(spark, base_dir),
+                      fact_of(spark, base_dir))
 
 
+#: Log of a stored cube's refreshes, in the cube's folder: a row when the changed months of a cutoff
+#: are staged, and one when they have been applied.
 CUBE_STATE = "_refresh_state"
 
 
+def _log_refresh(spark: SparkSession, cube_dir: str, cutoff, stage: str | None) -> None:
+    (spark.createDataFrame([(cutoff, stage)], "cutoff TIMESTAMP, stage STRING").coalesce(1)
+     .write.mode("append").parquet(f"{cube_dir}/{CUBE_STATE}"))
+
+
+def stored_cube(spark: SparkSession, cube_dir: str, with_empty: bool = False) -> DataFrame:
+    """The activity cube of a folder.
+
+    A refresh stores groups that have become empty with a count of 0, so that a month without any
+    line left is replaced too; they are left out here.
+    """
+    cube = spark.read.schema("client STRING, product BIGINT, howmany BIGINT, year INT, month INT") \
+        .parquet(cube_dir).select(*cubes.CUBE_KEYS, "howmany")
+    return cube if with_empty else cube.filter("howmany <> 0")
+
+
 def store_activity_cube(spark: SparkSession, base_dir: str, cube_dir: str,
                         cutoff: str | None = None) -> None:
     """Store the activity cube partitioned by (year, month), with its cutoff.
@@ -193,63 +206,54 @@ def store_activity_cube(spark: SparkSession, base_dir: str, cube_dir: str,
     With `cutoff`, only order versions extracted before it are used, so a
     later refresh can take in the rest.
     """
-    from orderlake.sources.files import write_partitioned
-
     raw = RawTables(spark, base_dir)
     headers = raw.order_headers
     if cutoff is not None:
-        headers = headers.filter(F.col("extracted_at") < F.lit(cutoff).cast("timestamp"))
+        headers = headers.filter(F.coalesce(
+            F.col("extracted_at") < F.lit(cutoff).cast("timestamp"), F.lit(True)))
     cube = cubes.activity_cube(star.orderline_fact(headers, raw.order_details))
     write_partitioned(cube, cube_dir, ["year", "month"])
-    high = headers.agg(F.max("extracted_at").alias("cutoff"))
-    high.write.mode("overwrite").parquet(f"{cube_dir}/{CUBE_STATE}")
+    _log_refresh(spark, cube_dir, headers.agg(F.max("extracted_at")).first()[0], None)
+
+
+def _apply_staged(spark: SparkSession, cube_dir: str):
+    """Replace the months of a stage that is not applied yet; returns the cube's cutoff."""
+    log = spark.read.schema("cutoff TIMESTAMP, stage STRING").parquet(f"{cube_dir}/{CUBE_STATE}")
+    cutoff = log.filter("stage is null").agg(F.max("cutoff")).first()[0]
+    open_stages = log.filter("stage is not null")
+    if cutoff is not None:
+        open_stages = open_stages.filter(F.col("cutoff") > F.lit(cutoff))
+    staged = open_stages.orderBy("cutoff").first()
+    if staged is None:
+        return cutoff
+    write_partitioned(spark.read.parquet(staged["stage"]), cube_dir, ["year", "month"])
+    _log_refresh(spark, cube_dir, staged["cutoff"], None)
+    return staged["cutoff"]
 
 
 def refresh_stored_cube(spark: SparkSession, base_dir: str, cube_dir: str,
                         staging_dir: str) -> DataFrame:
     """Refresh a stored cube from versions extracted after its recorded cutoff.
 
-    Only the (year, month) partitions holding a changed group are
-    rewritten.  The merged partitions are first written to a staging folder
-    named after the new cutoff; if a run stops after that, the next run
-    re-applies the staged partitions instead of recomputing deltas against a
-    half-updated cube.  The new cutoff is recorded last.
+    Only the (year, month) partitions holding a changed group are rewritten.  They are first written
+    to a fresh staging folder, which the cube's log then names.  A run that stops while replacing
+    partitions is finished by the next one from that stage, before it looks for newer versions, so
+    no change is counted twice.
     """
-    import os
-
-    from orderlake.sources.files import write_partitioned
-
     raw = RawTables(spark, base_dir)
-    old_cutoff = spark.read.parquet(f"{cube_dir}/{CUBE_STATE}").first()["cutoff"]
-    new_cutoff = raw.order_headers.agg(F.max("extracted_at")).first()[0]
-    if new_cutoff is None or (old_cutoff is not None and new_cutoff <= old_cutoff):
-        return spark.read.parquet(cube_dir)
-    stage = os.path.join(staging_dir, f"cutoff={int(new_cutoff.timestamp() * 1e6)}")
-    if not os.path.exists(os.path.join(stage, "_SUCCESS")):
-        cube = spark.read.schema(
-            "client STRING, product BIGINT, howmany BIGINT, year INT, month INT").parquet(cube_dir)
-        is_new = (F.col("extracted_at") > F.lit(old_cutoff)) if old_cutoff is not None \
-            else F.lit(True)
-        delta = cubes.cube_deltas(raw.order_headers, raw.order_details, is_new)
-        touched = delta.select(F.col("year").alias("_t_year"),
-                               F.col("month").alias("_t_month")).distinct()
-        on = [F.col("year").eqNullSafe(F.col("_t_year")),
-              F.col("month").eqNullSafe(F.col("_t_month"))]
-        affected = cube.join(touched, on, "left_semi")
-        cubes.merge_deltas(affected, delta).write.mode("overwrite").parquet(stage)
-    staged = spark.read.parquet(stage)
-    write_partitioned(staged.select("client", "product", "howmany", "year", "month"), cube_dir,
-                      ["year", "month"])
-    spark.createDataFrame([(new_cutoff,)], "cutoff TIMESTAMP").write.mode("overwrite") \
-        .parquet(f"{cube_dir}/{CUBE_STATE}")
-    return spark.read.parquet(cube_dir)
-
-
-def busiest_months_from_store(spark: SparkSession, base_dir: str, database: str = "analytics",
-                              location: str | None = None) -> DataFrame:
-    """The two busiest months read from the stored cube, storing the star first when absent."""
-    table = f"{database}.productivity"
-    if not spark.catalog.tableExists(table):
-        store_star_schema(spark, base_dir, database, location)
-    rolled = cubes.cube_rollup(spark.table(table), ["month"])
-    return cubes.top_groups(rolled, 2, "sum", ["month"])
+    cutoff = _apply_staged(spark, cube_dir)
+    newest = raw.order_headers.agg(F.max("extracted_at")).first()[0]
+    if newest is None or (cutoff is not None and newest <= cutoff):
+        return stored_cube(spark, cube_dir)
+    is_new = F.lit(True) if cutoff is None else F.coalesce(
+        F.col("extracted_at") > F.lit(cutoff), F.lit(False))
+    delta = cut_lineage(cubes.cube_deltas(raw.order_headers, raw.order_details, is_new))
+    touched = delta.select(F.col("year").alias("_t_year"), F.col("month").alias("_t_month")).distinct()
+    affected = stored_cube(spark, cube_dir, with_empty=True).join(
+        touched, [F.col("year").eqNullSafe(F.col("_t_year")),
+                  F.col("month").eqNullSafe(F.col("_t_month"))], "left_semi")
+    stage = f"{staging_dir}/{uuid.uuid4().hex}"
+    cubes.merge_deltas(affected, delta, keep_empty=True).write.parquet(stage)
+    _log_refresh(spark, cube_dir, newest, stage)
+    _apply_staged(spark, cube_dir)
+    return stored_cube(spark, cube_dir)

@@ -8,12 +8,15 @@ then touch the target.
 
 from __future__ import annotations
 
+import os
+import zlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.model import TYPED_SCHEMAS
 from orderlake.operators.ingest import Loaded
-from orderlake.session import cut_lineage
+from orderlake.session import cut_lineage, scratch_path
 
 
 def quote(name: str) -> str:
@@ -26,6 +29,24 @@ def create_namespace(spark: SparkSession, database: str, location: str | None =
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote(database)}{where}")
 
 
+def open_namespace(spark: SparkSession, database: str) -> str:
+    """Create a namespace if absent, where the catalog can keep it, and return its name.
+
+    A lasting catalog uses its own warehouse.  An in-memory catalog forgets its tables with the
+    session, so there the files go to a fresh folder that no earlier session has filled.
+    """
+    if not spark.catalog.databaseExists(database):
+        lasting = spark.conf.get("spark.sql.catalogImplementation") != "in-memory"
+        create_namespace(spark, database, None if lasting else
+                         os.path.join(scratch_path(spark, "warehouse"), f"{database}.db"))
+    return database
+
+
+def folder_namespace(purpose: str, base_dir: str) -> str:
+    """Name of the namespace for one purpose and input folder, so that folders never mix."""
+    return f"{purpose}_{zlib.crc32(base_dir.encode()):08x}"
+
+
 def create_typed_table(spark: SparkSession, database: str, table: str,
                        schema_name: str | None = None) -> None:
     """Create an empty Parquet table with a declared model schema, if absent."""
@@ -39,6 +60,39 @@ def store_table(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.table(name)
 
 
+def store_table_from(df: DataFrame, name: str, source: str) -> DataFrame:
+    """As `store_table`, noting what the rows were made from (see `is_stored_from`)."""
+    stored = store_table(df, name)
+    df.sparkSession.sql(f"ALTER TABLE {quote(name)} SET TBLPROPERTIES ('source' = :source)",
+                        args={"source": source})
+    return stored
+
+
+def is_stored_from(spark: SparkSession, name: str, source: str) -> bool:
+    """Whether the table exists and was completely stored from `source`."""
+    if not spark.catalog.tableExists(name):
+        return False
+    noted = spark.sql(f"SHOW TBLPROPERTIES {quote(name)}").filter("key = 'source'").first()
+    return noted is not None and noted["value"] == source
+
+
+def append_new(rows: DataFrame, table: str, key: str) -> None:
+    """Append the rows whose key is not stored yet; columns that they lack become null.
+
+    A run repeated after a failure therefore adds nothing twice.  The keys of `rows` and the stored
+    ones are read before anything is written.
+    """
+    spark = rows.sparkSession
+    stored = spark.table(table)
+    least = rows.agg(F.min(key)).first()[0]
+    if least is None:
+        return
+    known = stored.filter(F.col(key) >= F.lit(least)).select(key).distinct()
+    new = cut_lineage(rows.join(known, key, "left_anti"))
+    new.select(*[(F.col(f.name) if f.name in rows.columns else F.lit(None)).cast(f.dataType).alias(f.name)
+                 for f in stored.schema]).write.mode("append").insertInto(table)
+
+
 def create_table_as(df: DataFrame, name: str) -> DataFrame:
     """Snapshot a result as a new table; fails if the table already exists."""
     df.write.mode("errorifexists").format("parquet").saveAsTable(name)

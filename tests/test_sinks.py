@@ -84,18 +84,52 @@ def test_describe_model_lists_declared_columns(spark, small_dir, scratch):
 def test_stored_cube_refresh_rewrites_only_touched_partitions(spark, odd_dir, scratch):
     cube_dir, staging = os.path.join(scratch, "cube"), os.path.join(scratch, "staging")
     star_queries.store_activity_cube(spark, odd_dir, cube_dir, cutoff="2024-07-01 00:00:00")
-    before = {p: os.path.getmtime(os.path.join(cube_dir, p)) for p in os.listdir(cube_dir)
-              if p.startswith("year=")}
+
+    def months():
+        return {os.path.relpath(root, cube_dir): sorted(f for f in files if f.endswith(".parquet"))
+                for root, _, files in os.walk(cube_dir) if "month=" in root}
+
+    before = months()
     refreshed = star_queries.refresh_stored_cube(spark, odd_dir, cube_dir, staging)
     full = star_queries.build_activity_cube(spark, odd_dir)
-    cols = ["year", "month", "client", "product", "howmany"]
-    assert norm_rows(refreshed.select(*cols).collect()) == norm_rows(full.select(*cols).collect())
-    state = spark.read.parquet(os.path.join(cube_dir, star_queries.CUBE_STATE)).first()
-    assert state["cutoff"] is not None
+    assert norm_rows(refreshed.collect()) == norm_rows(full.collect())
+    after = months()
+    kept = [m for m in before if before[m] == after[m]]
+    assert kept and len(kept) < len(after)
     # A second refresh with no newer versions changes nothing.
-    again = star_queries.refresh_stored_cube(spark, odd_dir, cube_dir, staging)
-    assert again.count() == refreshed.count()
-    assert len(before) > 0
+    star_queries.refresh_stored_cube(spark, odd_dir, cube_dir, staging)
+    assert months() == after
+
+
+def _orders_folder(spark, folder, versions):
+    """A made-up order with one line, exported once per (date, export time)."""
+    import datetime
+
+    from orderlake.model import RAW_SCHEMAS
+    rows = [(1, "A", 1, datetime.date.fromisoformat(day), None, None, 1, 1.0,
+             datetime.datetime.fromisoformat(at)) for day, at in versions]
+    spark.createDataFrame(rows, RAW_SCHEMAS["order_headers"]).write.parquet(f"{folder}/order_headers.parquet")
+    spark.createDataFrame([(1, 7, 2.0, 3, 0.0)], RAW_SCHEMAS["order_details"]).write.parquet(
+        f"{folder}/order_details.parquet")
+    return folder
+
+
+def test_refresh_empties_a_month_and_finishes_a_stopped_run(spark, scratch, monkeypatch):
+    first, moved = ("2024-01-05", "2024-01-06 00:00:00"), ("2024-02-05", "2024-03-01 00:00:00")
+    moved_on = ("2024-04-05", "2024-05-01 00:00:00")
+    cube_dir = f"{scratch}/cube"
+    star_queries.store_activity_cube(spark, _orders_folder(spark, f"{scratch}/a", [first]), cube_dir)
+    second = _orders_folder(spark, f"{scratch}/b", [first, moved])
+    # The run stops after the changed months are staged and before they replace the old ones.
+    with monkeypatch.context() as patch:
+        apply = star_queries._apply_staged
+        calls = iter([apply, None])
+        patch.setattr(star_queries, "_apply_staged", lambda *a: (next(calls) or (lambda *a: None))(*a))
+        star_queries.refresh_stored_cube(spark, second, cube_dir, f"{scratch}/stages")
+    assert [r["month"] for r in star_queries.stored_cube(spark, cube_dir).collect()] == [1]
+    third = _orders_folder(spark, f"{scratch}/c", [first, moved, moved_on])
+    cube = star_queries.refresh_stored_cube(spark, third, cube_dir, f"{scratch}/stages")
+    assert [tuple(r) for r in cube.collect()] == [(2024, 4, "A", 7, 1)]
 
 
 def test_load_model_twice_changes_nothing(spark, small_dir, scratch):
@@ -134,16 +168,6 @@ def test_integrity_report_job_fails_in_strict_mode(spark, small_dir, scratch):
     assert spark.table("dq_t.report").count() == first
 
 
-def test_busiest_months_reads_the_stored_cube(spark, small_dir, scratch):
-    where = os.path.join(scratch, "stored_t.db")
-    stored = star_queries.busiest_months_from_store(spark, small_dir, "stored_t", where).collect()
-    assert spark.catalog.tableExists("stored_t.productivity")
-    direct = star_queries.busiest_months(spark, small_dir).collect()
-    assert [tuple(r) for r in stored] == [tuple(r) for r in direct]
-    again = star_queries.busiest_months_from_store(spark, small_dir, "stored_t", where).collect()
-    assert [tuple(r) for r in again] == [tuple(r) for r in direct]
-
-
 def test_create_table_as_refuses_existing_and_drop_tables(spark, scratch):
     import pytest
     catalog.create_namespace(spark, "cat_t", os.path.join(scratch, "cat_t.db"))
