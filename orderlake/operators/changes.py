@@ -2,21 +2,18 @@
 
 Parquet tables have no UPDATE or DELETE, so each change takes a table as a
 DataFrame and returns its next version; the caller writes that version to a
-new location.  The customer feed is merged per key in event order by a
-streaming fold, so a key's changes are never gathered into memory at once.
+new location.  The customer feed is merged in event order with windows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.functions.columns import rtrim_blanks
 from orderlake.model import TYPED_SCHEMAS, column_names
 from orderlake.operators.ingest import first_rule, length_rules, not_null_rules
+from orderlake.operators.sequence import carried_last, number_rows
 from orderlake.session import cut_lineage
 
 CUSTOMER_COLUMNS = column_names(TYPED_SCHEMAS["customers"])
@@ -71,20 +68,12 @@ def blocked_deletes(parent: DataFrame, predicate: Column, key: str, child: DataF
 
 def next_keys(existing: DataFrame, key: str, rows: DataFrame, order_col: str) -> DataFrame:
     """Number new rows max(key)+1, max(key)+2, ... in `order_col` order, with no gaps."""
-    from orderlake.operators.sequence import number_rows
     base = F.coalesce(existing.agg(F.max(key)).scalar(), F.lit(0))
     return number_rows(rows, order_col, F.lit(True), base, key)
 
 
 # --- Customer change feed ----------------------------------------------------
 
-CHANGE_FOLD_SCHEMA = (
-    "record STRING, customerid STRING, "
-    + ", ".join(f"{c} STRING" for c in CUSTOMER_COLUMNS[1:])
-    + ", change_id BIGINT, reason STRING"
-)
-
-
 def normalised_changes(changes: DataFrame) -> DataFrame:
     """Feed rows delivered once, op trimmed and lower-cased, key right-trimmed."""
     return (changes.distinct()
@@ -92,55 +81,29 @@ def normalised_changes(changes: DataFrame) -> DataFrame:
             .withColumn("customerid", rtrim_blanks("customerid")))
 
 
-def _change_fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Apply each key's events in order: its stored row first, then its changes.
+def decided_changes(customers: DataFrame, changes: DataFrame, order_headers: DataFrame) -> DataFrame:
+    """Every change of a valid kind with the `reason` for refusing it, null when it is applied.
 
-    Input is sorted by (customerid, kind, changed_at, change_id); only the
-    current key's row is held, so memory does not grow with a key's changes.
+    Whether a customer exists before a change depends only on the last valid insert or unblocked
+    delete before it, or else on the starting table: updates and refused changes keep it as it is.
     """
-    values = CUSTOMER_COLUMNS[1:]
-    out_cols = ["record", "customerid", *values, "change_id", "reason"]
-    started, current_key, row = False, None, None
-    pending: list[list] = []
-    for pdf in batches:
-        keys = pdf["customerid"].tolist()
-        kinds = pdf["kind"].tolist()
-        ops = pdf["op"].tolist()
-        ids = pdf["change_id"].tolist()
-        bad = pdf["bad_rule"].tolist()
-        blocked = pdf["blocked"].tolist()
-        cols = [pdf[c].tolist() for c in values]
-        for i in range(len(pdf)):
-            if not started or keys[i] != current_key:
-                if started and row is not None:
-                    pending.append(["final", current_key, *row, None, None])
-                started, current_key, row = True, keys[i], None
-            image = [c[i] for c in cols]
-            if kinds[i] == 0:
-                row = image
-                continue
-            op, reason = ops[i], None
-            if op == "insert":
-                reason = "insert_existing_key" if row is not None else bad[i]
-                if reason is None:
-                    row = image
-            elif op == "update":
-                reason = "update_missing_key" if row is None else bad[i]
-                if reason is None:
-                    row = image
-            elif row is None:
-                reason = "delete_missing_key"
-            elif blocked[i] is True:
-                reason = "delete_blocked"
-            else:
-                row = None
-            if reason is not None:
-                pending.append(["refused", keys[i], *image, int(ids[i]), reason])
-        if pending:
-            yield pd.DataFrame(pending, columns=out_cols)
-            pending = []
-    if started and row is not None:
-        yield pd.DataFrame([["final", current_key, *row, None, None]], columns=out_cols)
+    ordered = (order_headers.select(rtrim_blanks("customerid").alias("customerid")).distinct()
+               .withColumn("blocked", F.lit(True)))
+    present = customers.select("customerid").distinct().withColumn("present", F.lit(True))
+    rules = not_null_rules("customers") + length_rules("customers")
+    feed = (normalised_changes(changes).filter(F.col("op").isin(*VALID_OPS))
+            .join(ordered, "customerid", "left").join(present, "customerid", "left")
+            .withColumns({"day": F.to_date("changed_at"), "bad": first_rule(rules)}))
+    op = F.col("op")
+    leaves = (F.when((op == "insert") & F.col("bad").isNull(), F.lit(True))
+              .when((op == "delete") & F.col("blocked").isNull(), F.lit(False)))
+    exists = F.coalesce("exists", "present", F.lit(False))
+    return (carried_last(feed, "customerid", "day", ["changed_at", "change_id"], leaves, "exists")
+            .withColumn("reason", F.when((op == "insert") & exists, "insert_existing_key")
+                        .when((op != "insert") & ~exists, F.concat(op, F.lit("_missing_key")))
+                        .when(op != "delete", F.col("bad"))
+                        .when(F.col("blocked"), "delete_blocked"))
+            .select(*CUSTOMER_COLUMNS, "op", "change_id", "changed_at", "reason"))
 
 
 def apply_customer_changes(customers: DataFrame, changes: DataFrame,
@@ -153,29 +116,51 @@ def apply_customer_changes(customers: DataFrame, changes: DataFrame,
     refused into the quarantine with a reason; unknown ops are quarantined
     as 'invalid_op'.
     """
-    feed = normalised_changes(changes)
-    invalid = (feed.filter(~F.col("op").isin(*VALID_OPS) | F.col("op").isNull())
-               .select("change_id", "customerid", F.lit("invalid_op").alias("reason")))
-    ordered_keys = (order_headers.select(rtrim_blanks("customerid").alias("customerid"))
-                    .filter(F.col("customerid").isNotNull()).distinct()
-                    .withColumn("blocked", F.lit(True)))
-    rules = not_null_rules("customers") + length_rules("customers")
-    changes_ev = (feed.filter(F.col("op").isin(*VALID_OPS))
-                  .join(ordered_keys, "customerid", "left")
-                  .select(*CUSTOMER_COLUMNS, F.lit(1).alias("kind"), "op", "change_id",
-                          "changed_at",
-                          F.when(F.col("op") != "delete", first_rule(rules)).alias("bad_rule"),
-                          F.coalesce(F.col("blocked"), F.lit(False)).alias("blocked")))
-    initial_ev = customers.select(
-        *CUSTOMER_COLUMNS, F.lit(0).alias("kind"), F.lit(None).cast("string").alias("op"),
-        F.lit(None).cast("bigint").alias("change_id"),
-        F.lit(None).cast("timestamp").alias("changed_at"),
-        F.lit(None).cast("string").alias("bad_rule"), F.lit(False).alias("blocked"))
-    events = (initial_ev.unionByName(changes_ev)
-              .repartition("customerid")
-              .sortWithinPartitions("customerid", "kind", "changed_at", "change_id"))
-    folded = cut_lineage(events.mapInPandas(_change_fold, CHANGE_FOLD_SCHEMA))
-    table = folded.filter(F.col("record") == "final").select(*CUSTOMER_COLUMNS)
-    refused = folded.filter(F.col("record") == "refused").select("change_id", "customerid",
-                                                                  "reason")
-    return table, refused.unionByName(invalid)
+    decided = cut_lineage(decided_changes(customers, changes, order_headers))
+    newest = (decided.filter(F.col("reason").isNull()).groupBy("customerid")
+              .agg(F.max_by(F.struct("op", *CUSTOMER_COLUMNS[1:]), F.struct("changed_at", "change_id"))
+                   .alias("row")).select("customerid", "row.*"))
+    table = (customers.select(*CUSTOMER_COLUMNS).join(newest, "customerid", "left_anti")
+             .unionByName(newest.filter("op <> 'delete'").select(*CUSTOMER_COLUMNS)))
+    invalid = (normalised_changes(changes).filter(~F.col("op").isin(*VALID_OPS) | F.col("op").isNull())
+               .withColumn("reason", F.lit("invalid_op")))
+    refused = decided.filter(F.col("reason").isNotNull()).unionByName(invalid)
+    return table, refused.select("change_id", "customerid", "reason")
+
+
+def customer_history(customers: DataFrame, changes: DataFrame, order_headers: DataFrame) -> DataFrame:
+    """Every version of a customer's name, region and city, and when it held.
+
+    A starting row is version 1 without a begin.  An applied insert starts a version, and so does an
+    applied update that changes one of the three values.  A version ends with the next one or when
+    the customer is deleted.
+    """
+    values = ["companyname", "region", "city"]
+    start = customers.select("customerid", *values).withColumns({
+        "op": F.lit("start"), "changed_at": F.lit(None).cast("timestamp"),
+        "change_id": F.lit(None).cast("bigint")})
+    applied = decided_changes(customers, changes, order_headers).filter(F.col("reason").isNull())
+    events = start.unionByName(applied.select(*start.columns))
+    in_order = Window.partitionBy("customerid").orderBy("changed_at", "change_id")
+    same = F.struct(*values).eqNullSafe(F.lag(F.struct(*values)).over(in_order))
+    turns = events.withColumn("same", same).filter((F.col("op") != "update") | ~F.col("same"))
+    return (turns.withColumns({
+                "valid_to": F.lead("changed_at").over(in_order),
+                "version": F.count(F.when(F.col("op") != "delete", 1)).over(
+                    in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)).cast("int")})
+            .filter("op <> 'delete'")
+            .select("customerid", "version", *values, F.col("changed_at").alias("valid_from"), "valid_to"))
+
+
+def orders_with_customer_then(orders: DataFrame, history: DataFrame) -> DataFrame:
+    """Each order with the version of its customer that held at the start of the order date."""
+    values = ["version", "companyname", "region", "city"]
+    begins = history.select("customerid", F.col("valid_from").alias("at"), F.col("version").alias("place"),
+                            F.struct(*values, "valid_to").alias("then"))
+    asked = orders.select("orderid", "customerid", "orderdate", F.col("orderdate").cast("timestamp").alias("at"),
+                          F.lit(2**31 - 1).alias("place"))
+    both = begins.unionByName(asked, allowMissingColumns=True).withColumn("day", F.to_date("at"))
+    found = carried_last(both, "customerid", "day", ["at", "place"], F.col("then"), "found").filter("place = 2147483647")
+    holds = F.col("at").isNotNull() & (F.col("found.valid_to").isNull() | (F.col("found.valid_to") > F.col("at")))
+    return found.select("orderid", "customerid", "orderdate",
+                        *[F.when(holds, F.col(f"found.{v}")).alias(v) for v in values])

@@ -324,3 +324,42 @@ def employee_territory_sales(fact_with_employee: DataFrame, customers: DataFrame
     return (joined.groupBy("employeeid", "country")
             .agg(F.count_distinct("orderid").alias("orders"),
                  F.count(F.lit(1)).alias("lines"), _value().alias("value")))
+
+
+def open_orders_by_month(orders: DataFrame) -> DataFrame:
+    """Orders not yet shipped at the end of each month, and those of them past their required date.
+
+    Orders are first counted per month of order, shipment and due date, which leaves few rows
+    however many orders there are; only these are spread over the months in between.
+    """
+    dated = orders.filter(F.col("orderdate").isNotNull())
+    first, last = (dated.agg(f("orderdate").alias("d")).select(F.trunc("d", "month")).scalar()
+                   for f in (F.min, F.max))
+    month = F.expr("interval 1 month")
+    begun = F.trunc("orderdate", "month")
+    shipped = F.coalesce(F.trunc("shippeddate", "month"), F.add_months(last, 1))
+    # The first month whose last day lies after the required date.
+    due = F.trunc(F.date_add("requireddate", 1), "month")
+    spans = dated.groupBy(begun.alias("begun"), F.least(shipped, F.add_months(last, 1)).alias("shipped"),
+                          due.alias("due")).agg(F.count(F.lit(1)).alias("n"))
+    held = (spans.filter("begun < shipped")
+            .withColumn("m", F.explode(F.sequence("begun", F.add_months("shipped", -1), month))))
+    months = dated.select(F.lit(1)).limit(1).select(F.explode(F.sequence(first, last, month)).alias("m"))
+    counted = held.groupBy("m").agg(F.sum("n").alias("open"),
+                                    F.sum(F.when(F.col("due") <= F.col("m"), F.col("n"))).alias("late"))
+    return months.join(counted, "m", "left").select(
+        F.last_day("m").alias("month_end"), F.coalesce("open", F.lit(0)).cast("bigint").alias("open_orders"),
+        F.coalesce("late", F.lit(0)).cast("bigint").alias("overdue"))
+
+
+def retried_requests(requests: DataFrame, minutes: int = 10) -> DataFrame:
+    """Requests sent again within `minutes` of an equal one, with the first of their chain."""
+    call = Window.partitionBy("who", "what", "price", "quantity", "e_id").orderBy("received_at", "seq")
+    wait = F.unix_micros("received_at") - F.unix_micros(F.lag("received_at").over(call))
+    placed = requests.select("seq", "who", "what", "price", "quantity", "e_id", "received_at",
+                             F.coalesce(wait <= minutes * 60_000_000, F.lit(False)).alias("retry"),
+                             F.row_number().over(call).alias("place"))
+    chain = F.last(F.when(~F.col("retry"), F.struct("seq", "place")), ignorenulls=True).over(
+        call.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return placed.withColumn("first", chain).filter("retry").select(
+        "seq", F.col("first.seq").alias("first_seq"), (F.col("place") - F.col("first.place") + 1).alias("attempt"))

@@ -78,3 +78,21 @@ def running_total(df: DataFrame, key: str, order_col: str, value: Column,
     return (b.join(starts, [key, "_bucket"])
             .withColumn(out_col, F.col("_start") + F.coalesce(F.sum("_v").over(within), F.lit(0)))
             .drop("_bucket", "_v", "_start"))
+
+
+def carried_last(df: DataFrame, key: str, part: str, order: list[str], value: Column,
+                 out_col: str) -> DataFrame:
+    """The last non-null `value` among the key's rows before this one, in `order` order.
+
+    `part` cuts the order into ranges, such as days.  Every (key, part) has its own window, and the
+    last value of each is carried to the parts after it, so a hot key is spread over many tasks.
+    """
+    rows = df.withColumn("_v", value)
+    ends = rows.groupBy(key, part).agg(
+        F.max_by("_v", F.when(F.col("_v").isNotNull(), F.struct(*order))).alias("_end"))
+    earlier = Window.partitionBy(key).orderBy(part).rowsBetween(Window.unboundedPreceding, -1)
+    starts = ends.select(key, part, F.last("_end", ignorenulls=True).over(earlier).alias("_start"))
+    within = Window.partitionBy(key, part).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    return (rows.join(starts, [key, part], "left")
+            .withColumn(out_col, F.coalesce(F.last("_v", ignorenulls=True).over(within), F.col("_start")))
+            .drop("_v", "_start"))

@@ -44,6 +44,13 @@ def orderline_fact(order_headers: DataFrame, order_details: DataFrame,
         "customerid", "orderdate", *extra_order_columns)
 
 
+def lines_of_orders(order_headers: DataFrame, order_details: DataFrame) -> DataFrame:
+    """The fact's lines without customer and date, for queries that need no header column."""
+    return (distinct_lines(order_details).join(order_headers.select("orderid"), "orderid", "left_semi")
+            .withColumns({"unitprice": money("unitprice"), "quantity": F.col("quantity").cast("int"),
+                          "discount": money("discount")}))
+
+
 def customer_dim(typed_customers: DataFrame) -> DataFrame:
     """Customer dimension: key, company name, region and city, values unchanged."""
     return typed_customers.select(*CUSTOMER_DIM_COLUMNS)

@@ -14,6 +14,11 @@ def _fact(spark: SparkSession, base_dir: str) -> DataFrame:
     return star.orderline_fact(raw.order_headers, raw.order_details)
 
 
+def _lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    raw = RawTables(spark, base_dir)
+    return star.lines_of_orders(raw.order_headers, raw.order_details)
+
+
 def management_chain(spark: SparkSession, base_dir: str) -> DataFrame:
     """Top of each employee's reporting chain and the levels in between."""
     return hierarchy.management_chain(RawTables(spark, base_dir).employees)
@@ -32,12 +37,12 @@ def approx_distinct_customers_by_month(spark: SparkSession, base_dir: str) -> Da
 
 def approx_quantity_percentiles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Approximate quantity percentiles per product."""
-    return approx.approx_quantity_percentiles(_fact(spark, base_dir))
+    return approx.approx_quantity_percentiles(_lines(spark, base_dir))
 
 
 def approx_top_products(spark: SparkSession, base_dir: str) -> DataFrame:
     """Products holding at least one percent of all order lines."""
-    return approx.approx_top_products(_fact(spark, base_dir))
+    return approx.approx_top_products(_lines(spark, base_dir))
 
 
 def monthly_demand_forecast(spark: SparkSession, base_dir: str, horizon: int = 3) -> DataFrame:

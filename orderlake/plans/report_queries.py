@@ -23,8 +23,7 @@ def _fact(spark: SparkSession, base_dir: str, extra: tuple[str, ...] = ()) -> Da
 def _lines_of_orders(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct order lines whose order has a header, for queries that need no header column."""
     raw = RawTables(spark, base_dir)
-    return star.distinct_lines(raw.order_details).join(
-        raw.order_headers.select("orderid"), "orderid", "left_semi")
+    return star.lines_of_orders(raw.order_headers, raw.order_details)
 
 
 def sales_by_employee(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -175,7 +174,7 @@ SELECT f.orderid,
        CAST(coalesce(sum(f.unitprice * f.quantity), 0) AS DECIMAL(23,2)) AS value
 FROM {fact} AS f
 WHERE f.customerid IN (
-    SELECT rtrim(c.customerid) FROM {customers} AS c WHERE c.companyname = :who)
+    SELECT rtrim(c.customerid) FROM {customers} AS c JOIN {named} AS n ON c.companyname = n.companyname)
 GROUP BY f.orderid, f.customerid, f.orderdate
 """
 
@@ -190,14 +189,24 @@ def customer_order_history(spark: SparkSession, base_dir: str,
     raw = RawTables(spark, base_dir)
     fact = _fact(spark, base_dir)
     if who is None:
-        top = (fact.join(raw.customers.select(F.rtrim("customerid").alias("customerid"),
-                                              "companyname"), "customerid")
-               .filter(F.col("companyname").isNotNull())
-               .groupBy("companyname").count()
-               .orderBy(F.col("count").desc(), F.col("companyname").asc()).first())
-        who = top["companyname"] if top else ""
-    return spark.sql(CUSTOMER_ORDER_HISTORY_SQL, args={"who": who},
-                     fact=fact, customers=raw.customers)
+        named = (_fact(spark, base_dir).groupBy("customerid").count()
+                 .join(raw.customers.select(F.rtrim("customerid").alias("customerid"), "companyname"), "customerid")
+                 .filter(F.col("companyname").isNotNull())
+                 .groupBy("companyname").agg(F.sum("count").alias("lines"))
+                 .orderBy(F.col("lines").desc(), "companyname").limit(1).select("companyname"))
+    else:
+        named = spark.sql("SELECT :who AS companyname", args={"who": who})
+    return spark.sql(CUSTOMER_ORDER_HISTORY_SQL, fact=fact, customers=raw.customers, named=named)
+
+
+def open_orders_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Orders waiting for shipment at the end of every month, and the overdue ones."""
+    return reports.open_orders_by_month(_orders(spark, base_dir))
+
+
+def retried_sale_requests(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sale requests that a client sent again within ten minutes."""
+    return reports.retried_requests(RawTables(spark, base_dir).sale_requests)
 
 
 def employee_territory_sales(spark: SparkSession, base_dir: str) -> DataFrame:

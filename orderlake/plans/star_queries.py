@@ -93,7 +93,8 @@ def activity_rollup_year_product(spark: SparkSession, base_dir: str) -> DataFram
 
 def price_band_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """Lines and line value per price band."""
-    return cubes.price_band_lines(fact_of(spark, base_dir))
+    raw = RawTables(spark, base_dir)
+    return cubes.price_band_lines(star.lines_of_orders(raw.order_headers, raw.order_details))
 
 
 def monthly_lines(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -10,9 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlake.operators import cubes, star
+from orderlake.operators.changes import customer_history, orders_with_customer_then
+from orderlake.operators.ingest import ingest_customers
+from orderlake.operators.versions import current_orders
 from orderlake.plans import star_queries
 from orderlake.session import scratch_path
 from orderlake.sources.catalog import is_stored_from, open_namespace, store_table, store_table_from
+from orderlake.sources.raw import RawTables
 
 NAMESPACE = "analytics"
 
@@ -95,3 +99,16 @@ def refreshed_activity_cube(spark: SparkSession, base_dir: str,
     cube_dir = scratch_path(spark, "activity_cube")
     star_queries.store_activity_cube(spark, base_dir, cube_dir, cutoff)
     return star_queries.refresh_stored_cube(spark, base_dir, cube_dir, scratch_path(spark, "cube_stages"))
+
+
+def store_customer_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every customer's names, regions and cities over time, stored as `customer_dim_history`."""
+    raw = RawTables(spark, base_dir)
+    return _store(spark, base_dir, "customer_dim_history", customer_history(
+        ingest_customers(raw.customers).accepted, raw.customer_changes, raw.order_headers))
+
+
+def orders_with_past_customers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every order with the name, region and city that its customer had on the order date."""
+    return orders_with_customer_then(current_orders(RawTables(spark, base_dir).order_headers),
+                                     store_customer_history(spark, base_dir))

@@ -107,13 +107,37 @@ def test_blocked_deletes(spark):
     assert [r["k"] for r in blocked.collect()] == ["A"]
 
 
-def test_change_fold_carries_state_across_arrow_batches(spark, odd_dir):
+def test_history_agrees_with_replay_at_every_moment(spark, odd_dir):
+    """The versions that hold now are the merged customers, and versions of a customer never overlap."""
     raw = RawTables(spark, odd_dir)
     typed = ingest.ingest_customers(raw.customers).accepted
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "5")
-    try:
-        table, _ = changes.apply_customer_changes(typed, raw.customer_changes, raw.order_headers)
-        got = sorted(tuple(r) for r in table.collect())
-    finally:
-        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
-    assert got == replay(odd_dir)
+    history = changes.customer_history(typed, raw.customer_changes, raw.order_headers).collect()
+    now = sorted((r["customerid"], r["companyname"], r["region"], r["city"]) for r in history if r["valid_to"] is None)
+    assert now == sorted((r[0], r[1], r[6], r[5]) for r in replay(odd_dir))
+    by_key = {}
+    for r in sorted(history, key=lambda r: (r["customerid"], r["version"])):
+        by_key.setdefault(r["customerid"], []).append(r)
+    for rows in by_key.values():
+        assert [r["version"] for r in rows] == list(range(1, len(rows) + 1))
+        assert all(a["valid_to"] <= b["valid_from"] for a, b in zip(rows, rows[1:]))
+    # Each order against a plain search through its customer's versions.
+    from orderlake.operators.versions import current_orders
+    orders = current_orders(raw.order_headers)
+    moment = F.col("orderdate").cast("timestamp")
+    asked = {r["orderid"]: r for r in orders.select("orderid", "customerid", moment.alias("at")).collect()}
+    table = spark.createDataFrame(history)
+    found = changes.orders_with_customer_then(orders, table).collect()
+    assert len(found) == len(asked)
+    for r in found:
+        at = asked[r["orderid"]]["at"]
+        want = [v["version"] for v in by_key.get(r["customerid"], []) if at is not None
+                and (v["valid_from"] is None or v["valid_from"] <= at)
+                and (v["valid_to"] is None or v["valid_to"] > at)]
+        assert [r["version"]] == (want or [None])
+
+
+def test_changes_are_decided_without_python(spark, odd_dir):
+    raw = RawTables(spark, odd_dir)
+    plan = changes.decided_changes(ingest.ingest_customers(raw.customers).accepted, raw.customer_changes,
+                                   raw.order_headers)._jdf.queryExecution().executedPlan().toString()
+    assert "Python" not in plan and "Pandas" not in plan

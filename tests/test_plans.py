@@ -14,8 +14,6 @@ MODULES = ["star_queries", "quality_queries", "report_queries", "sales_queries",
 SKIP = {"write_fact_partitioned", "describe_model", "export_activity_cube", "store_star_schema",
         "store_activity_cube", "refresh_stored_cube", "run_checked_append_orders", "load_model",
         "run_guarded_sales", "fact_of", "cube_of", "guarded", "unchecked"}
-# The sequential folds are the only Python steps.
-PYTHON_ALLOWED = {"apply_customer_changes"}
 PYTHON_NODES = ("MapInPandas", "FlatMapGroupsInPandas", "ArrowEvalPython", "BatchEvalPython",
                 "FlatMapGroupsInPandasWithState", "PythonUDF")
 
@@ -48,8 +46,7 @@ def test_plan_shape(spark, small_dir, name, fn):
     for line in plan.splitlines():
         if re.search(r"\bWindow \[", line) and re.search(r"\], \[\], \[", line):
             assert "_bucket" in line, f"unpartitioned window over data: {line.strip()[:160]}"
-    if name not in PYTHON_ALLOWED:
-        assert not any(node in plan for node in PYTHON_NODES), name
+    assert not any(node in plan for node in PYTHON_NODES), name
 
 
 def test_fact_scans_prune_columns_and_push_filters(spark, small_dir):
@@ -62,6 +59,8 @@ def test_fact_scans_prune_columns_and_push_filters(spark, small_dir):
 
 
 def test_basket_queries_need_no_order_versions(spark, small_dir):
-    from orderlake.plans import report_queries
-    for query in (report_queries.frequent_product_pairs, report_queries.basket_size_distribution):
+    from orderlake.plans import analytics_queries, report_queries, star_queries
+    for query in (report_queries.frequent_product_pairs, report_queries.basket_size_distribution,
+                  star_queries.price_band_lines, analytics_queries.approx_top_products,
+                  analytics_queries.approx_quantity_percentiles):
         assert "Window" not in query(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
