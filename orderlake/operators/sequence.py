@@ -12,25 +12,31 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Target rows per bucket; the bucket table is at most rows / this many rows.
+# Target rows per bucket.
 ROWS_PER_BUCKET = 200_000
-MAX_BUCKETS = 100_000
+# Quantiles that cut the rows into segments of about equal counts.
+SEGMENTS = 64
 
 
 def _bucketed(df: DataFrame, order_col: str) -> DataFrame:
-    """Add `_bucket`: equal value ranges of `order_col`, about ROWS_PER_BUCKET rows each.
+    """Add `_bucket`: ascending value ranges of `order_col` with about ROWS_PER_BUCKET rows each.
 
-    The bounds are scalar subqueries of the same plan, so no value passes
-    through the driver and Spark can share the scan with the main query.
+    Approximate quantiles cut the rows into segments, and each segment is cut into equal value
+    ranges, so outlying values or gaps widen the ranges of their own segment only.  The bounds are
+    scalar subqueries of the same plan, so no value passes through the driver.
     """
-    stats = df.agg(F.min(order_col).alias("lo"), F.max(order_col).alias("hi"),
-                   F.count(F.lit(1)).alias("n"))
-    lo = stats.select("lo").scalar()
-    hi = stats.select("hi").scalar()
-    n = stats.select("n").scalar()
-    buckets = F.greatest(F.lit(1), F.least(F.lit(MAX_BUCKETS), F.ceil(n / F.lit(ROWS_PER_BUCKET))))
-    width = F.greatest(F.lit(1), F.ceil((hi - lo + F.lit(1)) / buckets))
-    return df.withColumn("_bucket", F.floor((F.col(order_col) - lo) / width))
+    n = df.agg(F.count(F.lit(1)).alias("n")).scalar()
+    cuts = df.agg(F.percentile_approx(order_col, [k / SEGMENTS for k in range(SEGMENTS + 1)])
+                  .alias("cuts")).scalar()
+    parts = F.ceil(n / F.lit(ROWS_PER_BUCKET * SEGMENTS))
+    placed = df.withColumn("_cuts", cuts).withColumn("_segment", F.least(F.lit(SEGMENTS), F.greatest(
+        F.lit(1), F.size(F.filter("_cuts", lambda cut: cut <= F.col(order_col))))))
+    low, high = F.get("_cuts", F.col("_segment") - 1), F.get("_cuts", F.col("_segment"))
+    part = F.floor((F.col(order_col) - low) / F.greatest(high - low, F.lit(1)) * parts)
+    inner = F.greatest(F.lit(0), F.least(part, parts - 1))
+    return (placed.withColumn("_bucket", F.when(n <= ROWS_PER_BUCKET, F.lit(0))
+                              .otherwise(F.col("_segment") * parts + inner).cast("bigint"))
+            .drop("_cuts", "_segment"))
 
 
 def number_rows(df: DataFrame, order_col: str | list[str], flag: Column, offset: int | Column,
@@ -40,9 +46,8 @@ def number_rows(df: DataFrame, order_col: str | list[str], flag: Column, offset:
     Other rows get null.  The ordering (one column, or several compared in
     turn) must be unique and not null; buckets are value ranges of the
     first, which must be numeric.  The
-    per-bucket counts form a table of at most MAX_BUCKETS rows, whose prefix
-    sum runs in one small window and is broadcast back; it is bounded by
-    construction, not by the data.
+    per-bucket counts form a table of about a row per ROWS_PER_BUCKET rows,
+    whose prefix sum runs in one small window and is joined back.
     """
     order_cols = [order_col] if isinstance(order_col, str) else list(order_col)
     b = _bucketed(df.withColumn("_flag", flag.cast("int")), order_cols[0])
@@ -53,7 +58,7 @@ def number_rows(df: DataFrame, order_col: str | list[str], flag: Column, offset:
     within = Window.partitionBy("_bucket").orderBy(*order_cols).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     offset_col = offset if isinstance(offset, Column) else F.lit(offset)
-    numbered = (b.join(F.broadcast(starts), "_bucket")
+    numbered = (b.join(starts, "_bucket")
                 .withColumn(out_col, F.when(
                     F.col("_flag") == 1,
                     (offset_col + F.col("_start") + F.sum("_flag").over(within)).cast("bigint"))))
