@@ -1,8 +1,9 @@
-"""Benchmark items in training texts: rare n-gram seeds find them, local alignment scores them.
+"""Benchmark items in training texts: n-gram seeds find them, local alignment scores them.
 
-Every run of three words of an item is a seed unless it is far more common in the texts than the
-item's other seeds.  Around each seed that a text shares with an item, Smith-Waterman alignment of
-words tells how much of the item is there, with words changed, added or left out in between.
+Every run of three words of an item is a seed, however many texts have it.  Around each seed that a
+text shares with an item, Smith-Waterman alignment of words tells how much of the item is there, with
+words changed, added or left out in between.  Passages that have too few of the item's words to reach
+the least score in any order are not aligned; common seeds lead to many of those.
 """
 
 from __future__ import annotations
@@ -15,11 +16,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.llm.text_arrays import shingle_hashes, slices, words_of
+from orderlake.llm.text_arrays import mix, shingle_hashes, slices, words_of
 
 WIDTH = 3
-#: A seed in this many times the texts that the item's rarer seeds are in is common.
-COMMON = 10
 MATCH, MISMATCH, GAP = 2, -1, -1
 #: Share of the best possible alignment score from which on a text holds an item.
 LEAST_SCORE = 0.5
@@ -29,11 +28,20 @@ _CELLS_AT_ONCE = 1 << 20
 _SIEVE_BITS = 22
 
 
+def _top(h: np.ndarray) -> np.ndarray:
+    return h >> np.uint64(64 - _SIEVE_BITS)
+
+
+def _of_item(words: np.ndarray, item: np.ndarray) -> np.ndarray:
+    """Top bits of a hash of each word together with its item."""
+    return _top(mix(words + item.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)))
+
+
 @dataclass
 class Items:
     """Benchmark items: ids, words (hashes, from `first` on), and seeds sorted by hash.
 
-    item and at: the item and word that a seed begins with.  sieve: which top bits seeds have.
+    item and at: the item and word that a seed begins with.
     """
 
     ids: np.ndarray
@@ -50,48 +58,34 @@ class Items:
         order = np.argsort(seeds, kind="stable")
         return cls(rows.column("item_id").to_numpy(), words.hashes, words.first, seeds[order], item[order], at[order])
 
-    def keep(self, right: np.ndarray) -> Items:
-        """Only the seeds for which `right` holds."""
-        return Items(self.ids, self.hashes, self.first, self.seeds[right], self.item[right], self.at[right])
+    def sieves(self) -> tuple[np.ndarray, np.ndarray]:
+        """Which top bits the seeds have, and which ones the words of items have together with their item."""
+        seeds, words = np.zeros((2, 1 << _SIEVE_BITS), bool)
+        seeds[_top(self.seeds)] = True
+        words[_of_item(self.hashes, np.repeat(np.arange(len(self.ids)), np.diff(self.first)))] = True
+        return seeds, words
 
-    def sieve(self) -> np.ndarray:
-        out = np.zeros(1 << _SIEVE_BITS, bool)
-        out[self.seeds >> np.uint64(64 - _SIEVE_BITS)] = True
-        return out
 
-
-def _hits(h: np.ndarray, items: Items, sieve: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """All pairs of equal run and seed, as indexes of both."""
-    may = np.flatnonzero(sieve[h >> np.uint64(64 - _SIEVE_BITS)])
+def _places(h: np.ndarray, text: np.ndarray, at: np.ndarray, items: Items, sieve: np.ndarray) -> np.ndarray:
+    """Text, item and begin of the item, in steps of its slack, by every run that is a seed; each once."""
+    may = np.flatnonzero(sieve[_top(h)])
     a, b = (np.searchsorted(items.seeds, h[may], side) for side in ("left", "right"))
-    run = np.repeat(may, b - a)
-    return run, np.arange(len(run)) - np.repeat(np.cumsum(b - a) - (b - a), b - a) + np.repeat(a, b - a)
-
+    total = np.cumsum(b - a)
+    cuts = [0, *(np.flatnonzero(np.diff(total // _CELLS_AT_ONCE)) + 1), len(may)]
+    found = []
+    for low, high in zip(cuts, cuts[1:]):
+        n = (b - a)[low:high]
+        run = np.repeat(may[low:high], n)
+        seed = np.arange(len(run)) + np.repeat(a[low:high] - (np.cumsum(n) - n), n)
+        item = items.item[seed]
+        begin = at[run] - (items.at[seed] - items.first[item])
+        found.append(np.unique(np.stack([text[run], item, begin // _slack(items, item)]), axis=1))
+    return np.unique(np.concatenate(found, axis=1), axis=1)
 
-def _without_common_seeds(docs: DataFrame, items: Items) -> Items:
-    """Count over all texts how many have each seed, and leave out the common ones of each item."""
-    shared = docs.sparkSession.sparkContext.broadcast(items)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        items, total = shared.value, np.zeros(len(shared.value.seeds), np.int64)
-        sieve = items.sieve()
-        for batch in batches:
-            for part in slices(batch):
-                h, text, _ = shingle_hashes(words_of(part.column("text")), WIDTH)
-                run, seed = _hits(h, items, sieve)
-                once = np.unique(text[run] * len(total) + seed) % max(len(total), 1)
-                total += np.bincount(once, minlength=len(total))
-        some = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(total[some])], names=["seed", "n"])
-
-    found = (docs.select("text").mapInArrow(count, "seed long, n long")
-             .groupBy("seed").agg(F.sum("n").alias("n")).toArrow())  # a row per seed at most
-    texts = np.zeros(len(items.seeds), np.int64)
-    texts[found.column("seed").to_numpy()] = found.column("n").to_numpy()
-    order = np.lexsort((texts, items.item))
-    first = np.searchsorted(items.item[order], np.arange(len(items.ids) + 1))
-    quarter = texts[order][np.minimum((3 * first[:-1] + first[1:]) // 4, len(order) - 1)]
-    return items.keep(texts <= COMMON * (quarter[items.item] + 1))
+def _slack(items: Items, item: np.ndarray) -> np.ndarray:
+    """By how many words the begin of a copy may differ between its seeds."""
+    return (items.first[item + 1] - items.first[item]) // 4 + 4
 
 
 def align(passages: np.ndarray, items: np.ndarray) -> np.ndarray:
@@ -111,8 +105,12 @@ def align(passages: np.ndarray, items: np.ndarray) -> np.ndarray:
     return best
 
 
-def _scores(words: np.ndarray, low: np.ndarray, high: np.ndarray, items: Items, item: np.ndarray) -> np.ndarray:
-    """Alignment score of words[low:high] with each item, as a share of the item's best."""
+def _scores(words: np.ndarray, low: np.ndarray, high: np.ndarray, items: Items, item: np.ndarray,
+            sieve: np.ndarray) -> np.ndarray:
+    """Alignment score of words[low:high] with each item, as a share of the item's best.
+
+    It is 0 where even a match of every word that the item has would stay below LEAST_SCORE.
+    """
     n = np.diff(items.first)[item]
     out = np.zeros(len(item))
     order = np.argsort(n, kind="stable")
@@ -123,11 +121,15 @@ def _scores(words: np.ndarray, low: np.ndarray, high: np.ndarray, items: Items,
         rows = order[at:at + many]
         cells = low[rows, None] + np.arange((high - low)[rows].max())
         passage = np.where(cells < high[rows, None], words[np.minimum(cells, len(words) - 1)], np.uint64(1))
+        enough = sieve[_of_item(passage, item[rows, None])].sum(1) >= LEAST_SCORE * n[rows]
+        rows, passage = rows[enough], passage[enough]
+        at += many
+        if not len(rows):
+            continue
         cells = items.first[item[rows], None] + np.arange(n[rows].max())
         text = np.where(cells < items.first[item[rows] + 1, None],
                         items.hashes[np.minimum(cells, len(items.hashes) - 1)], np.uint64(0))
         out[rows] = align(passage, text) / (MATCH * n[rows])
-        at += many
     return out
 
 
@@ -136,22 +138,17 @@ def _search(docs: DataFrame, items: Items) -> DataFrame:
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         items = shared.value
-        sieve, length = items.sieve(), np.diff(items.first)
+        seeds, of_items = items.sieves()
         for batch in batches:
             for part in slices(batch):
                 words = words_of(part.column("text"))
-                h, text, at = shingle_hashes(words, WIDTH)
-                run, seed = _hits(h, items, sieve)
-                doc, item = text[run], items.item[seed]
-                begin = at[run] - (items.at[seed] - items.first[item])  # where the item would begin
-                slack = length[item] // 4 + 4
-                # Seeds of one copy agree in `begin` but for words added or left out: one window each.
-                window = np.unique(np.stack([doc, item, begin // slack]), axis=1)
-                doc, item, begin = window[0], window[1], window[2] * (length[window[1]] // 4 + 4)
-                slack = length[item] // 4 + 4
+                # Seeds of one copy agree in where it begins but for words added or left out: one window each.
+                doc, item, step = _places(*shingle_hashes(words, WIDTH), items, seeds)
+                slack = _slack(items, item)
+                begin = step * slack
                 low = np.maximum(begin - slack, words.first[doc])
-                high = np.minimum(begin + length[item] + 2 * slack, words.first[doc + 1])
-                score = _scores(words.hashes, low, high, items, item)
+                high = np.minimum(begin + np.diff(items.first)[item] + 2 * slack, words.first[doc + 1])
+                score = _scores(words.hashes, low, high, items, item, of_items)
                 order = np.lexsort((-score, item, doc))
                 best = np.ones(len(order), bool)
                 best[1:] = (np.diff(doc[order]) != 0) | (np.diff(item[order]) != 0)
@@ -178,7 +175,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     found = []
     for k in range(parts):
         block = Items.of(items.filter(F.pmod(F.xxhash64("item_id"), F.lit(parts)) == k).toArrow())
-        found.append(_search(docs, _without_common_seeds(docs, block)))
+        found.append(_search(docs, block))
     out = found[0]
     for more in found[1:]:
         out = out.unionByName(more)

@@ -139,6 +139,16 @@ def test_leaks_are_found_whole_and_edited(spark):
     assert decontaminate.contaminated(docs, bench.limit(0)).count() == 0
 
 
+def test_edited_and_cut_items_are_found_however_many_texts_share_them(spark):
+    items = [prose(40), prose(40)]
+    passages = [edited(items[0], 8), items[1][:26], items[1][5:8]]  # the last is too little of an item
+    docs = spark.createDataFrame([(50 * p + k, " ".join(prose(100) + passage + prose(50)))
+                                  for p, passage in enumerate(passages) for k in range(50)], "doc_id long, text string")
+    bench = spark.createDataFrame([(k, " ".join(t)) for k, t in enumerate(items)], "item_id long, text string")
+    found = sorted((r["doc_id"], r["item_id"]) for r in decontaminate.contaminated(docs, bench).collect())
+    assert found == [(k, k // 50) for k in range(100)]
+
+
 def test_gradients_and_learning():
     n, draw = toxicity.STATES, np.random.default_rng(0)
     w = {"in": draw.normal(0, 0.4, (2, toxicity.INPUTS, 3 * n)), "back": draw.normal(0, 0.3, (2, n, 3 * n)),
