@@ -33,6 +33,13 @@ _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _IBAN = re.compile(r"\b[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?\b")
+#: Length of account numbers by country; in other countries it is open.
+_IBAN_LENGTHS = {country: length for length, countries in {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST", 26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+}.items() for country in countries.split()}
 _SSN = re.compile(r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])")
 
 #: Score of a confirmed span, and the words near it that raise the score.
@@ -70,6 +77,20 @@ def _emails(text: str) -> Iterator[tuple[int, int]]:
         at = text.find("@", free)
 
 
+def _ibans(text: str) -> Iterator[tuple[int, int]]:
+    """Account numbers without the words that follow: first the country's length is tried, then the longest."""
+    at = 0
+    while m := _IBAN.search(text, at):
+        at = m.start() + 4
+        ends = [part.end() for part in re.finditer("[A-Z0-9]+", m[0])]
+        accounts = [(m[0][:end].replace(" ", ""), m.start() + end) for end in reversed(ends)]
+        for account, end in sorted(accounts, key=lambda a: len(a[0]) != _IBAN_LENGTHS.get(m[0][:2])):
+            if 15 <= len(account) <= 34 and mod97(account):
+                yield m.start(), end
+                at = end
+                break
+
+
 def _small(part: str) -> bool:
     part = part.lstrip("0")
     return len(part) < 4 and int(part or 0) <= 255
@@ -86,10 +107,10 @@ def _confirmed(text: str) -> Iterator[tuple[str, int, int]]:
         ("ip", _IP, lambda s: all(map(_small, s.split(".")))),
         ("card", _CARD, lambda s: 16 <= len(d := _digits(s)) <= 19 and luhn(d)),
         ("phone", _PHONE, lambda s: 8 <= len(_digits(s)) <= 15),
-        ("iban", _IBAN, lambda s: 15 <= len(a := s.replace(" ", "")) <= 34 and mod97(a)),
-        ("ssn", _SSN, lambda s: True),
     ):
         yield from ((kind, *m.span()) for m in pattern.finditer(text) if right(m[0]))
+    yield from (("iban", a, b) for a, b in _ibans(text))
+    yield from (("ssn", *m.span()) for m in _SSN.finditer(text))
 
 
 def find_spans(text: str) -> list[dict]:

@@ -65,6 +65,16 @@ def test_personal_data_is_found_and_masked(spark):
     assert out[2]["text"] is None and not out[2]["pii_spans"] and not out[4]["pii_spans"]
 
 
+@pytest.mark.parametrize("account", ["ES91 2100 0418 4502 0005 1332", "ES9121000418450200051332", "AT611904300234573201",
+                                     "DE89 3704 0044 0532 0130 00", "NO93 8601 1117 947"])
+@pytest.mark.parametrize("around", ["{}", "{} BIC ABCD", "{} EUR", "{} 2024 1234", "AB12 {} X", "{} {}", "A {}, B"])
+def test_account_numbers_end_before_the_next_word(account, around):
+    # Made-up numbers that only pass their checksum.
+    text = around.replace("{}", account)
+    found = [text[s["start"]:s["end"]] for s in pii.find_spans(text) if s["kind"] == "iban"]
+    assert found == [account] * around.count("{}")
+
+
 def test_fingerprints_follow_the_text_and_the_search_finds_all(spark):
     base = prose("en", 400, 1)
     texts = [base, base, base[:-400] + prose("de", 60, 2), prose("de", 400, 3), "", None]
