@@ -5,7 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.llm import class_lm, decontaminate, jaccard, language, packing, pii, quality, toxicity
+from orderlake.llm import (
+    class_lm,
+    decontaminate,
+    jaccard,
+    language,
+    near_marks,
+    packing,
+    phrases,
+    pii,
+    quality,
+    toxicity,
+    whitening,
+)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -67,3 +79,18 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     scored = toxicity.score_toxicity(docs.select("doc_id", "text"), model)
     return scored.select("doc_id", (_fold(5) == 0).alias("held_out"), "score",
                          (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def document_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of every language whose words keep most company."""
+    return phrases.collocations(_table(spark, folder, "documents"))
+
+
+def near_fingerprint_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The fingerprint of every document and the group that near fingerprints link it to."""
+    return near_marks.near_marks(_table(spark, folder, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The whitened components of every embedding, a row each."""
+    return whitening.component_rows(whitening.whiten(_table(spark, folder, "embeddings")))

@@ -84,11 +84,13 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, at - at[0]
 
 
-def words_of(texts: pa.Array) -> Words:
-    """Split texts (null: empty) into words and hash them."""
+def words_of(texts: pa.Array, marks: bytes = b"") -> Words:
+    """Split texts (null: empty) into words and hash them; ASCII characters in `marks` also part words."""
     data, at = text_bytes(texts)
+    is_word = _IS_WORD.copy()
+    is_word[list(marks)] = False
     inside = np.zeros(len(data) + 2, bool)
-    inside[1:-1] = _IS_WORD[data]
+    inside[1:-1] = is_word[data]
     before, after = inside[:-2].copy(), inside[2:].copy()
     edge = at[(at > 0) & (at < len(data))]
     before[edge] = False
