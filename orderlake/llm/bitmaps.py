@@ -7,8 +7,10 @@ it says "may be" of others, so it only ever spares work; what it lets through is
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -49,3 +51,14 @@ def bitmap_of(hashes: DataFrame, size: int) -> Bitmap:
     for block, part in zip(blocks.column("block").to_pylist(), blocks.column("flags").to_pylist()):
         flags[block - 1] = np.frombuffer(part, np.uint8)
     return Bitmap(flags.ravel()[:(1 << bits) // 8])
+
+
+def matching(rows: DataFrame, column: str, bitmap: Bitmap, inside: bool = True) -> DataFrame:
+    """Rows whose hash in `column` may be in the bitmap, or with inside=False those whose hash is not."""
+    shared = rows.sparkSession.sparkContext.broadcast(bitmap)
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(shared.value.holds(batch.column(column).to_numpy().view(np.uint64)) == inside))
+
+    return rows.mapInArrow(pick, rows.schema)

@@ -9,17 +9,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlake.llm.text_arrays import mix
+from orderlake.llm.bitmaps import bitmap_of, matching
+from orderlake.llm.staging import small_batches, stored
 
 _BLOCK = 1 << 16
-_ID_BITS = 22
 
 
-def summed(docs: DataFrame, count: Callable[[pa.RecordBatch], Iterable[np.ndarray]], size: int) -> np.ndarray:
-    """How often each counter below `size` is in the arrays that `count` gives for the batches of `docs`.
+def _summed_blocks(docs: DataFrame, count: Callable[[pa.RecordBatch], Iterable[np.ndarray]], size: int) -> DataFrame:
+    """Blocks of counters that have any count: block, counts and their total.
 
-    The sum reaches the driver as `size` numbers however many rows there are.  Between tasks go the
-    blocks that have any count, split into planes of equal bytes so that they compress well.
+    Between tasks they are split into planes of equal bytes, so that they compress well.
     """
     blocks = -(-size // _BLOCK)
 
@@ -40,31 +39,52 @@ def summed(docs: DataFrame, count: Callable[[pa.RecordBatch], Iterable[np.ndarra
                 part = np.frombuffer(planes.as_buffer(), np.uint8).reshape(4, -1).T.copy().view(np.uint32)[:, 0]
                 sums[block] = sums.get(block, 0) + part.astype(np.int64)
         yield pa.RecordBatch.from_arrays(
-            [pa.array(list(sums), pa.int32()), pa.array([c.tobytes() for c in sums.values()], pa.binary())],
-            names=["block", "counts"])
+            [pa.array(list(sums), pa.int32()), pa.array([c.tobytes() for c in sums.values()], pa.binary()),
+             pa.array([int(c.sum()) for c in sums.values()], pa.int64())], names=["block", "counts", "total"])
+
+    return (docs.mapInArrow(fill, "block int, planes binary").repartition("block")
+            .mapInArrow(add, "block int, counts binary, total long"))
 
-    out = np.zeros((blocks, _BLOCK), np.int64)
-    sums = docs.mapInArrow(fill, "block int, planes binary").repartition("block").mapInArrow(add, "block int, counts binary")
-    for block, counts in zip(*(c.to_pylist() for c in sums.toArrow().columns)):
+
+def summed(docs: DataFrame, count: Callable[[pa.RecordBatch], Iterable[np.ndarray]], size: int) -> np.ndarray:
+    """How often each counter below `size` is in the arrays that `count` gives for the batches of `docs`.
+
+    The sum reaches the driver as `size` numbers however many rows there are.
+    """
+    out = np.zeros((-(-size // _BLOCK), _BLOCK), np.int64)
+    with small_batches(docs.sparkSession):
+        rows = _summed_blocks(docs, count, size).toArrow()
+    for block, counts in zip(rows.column("block").to_pylist(), rows.column("counts").to_pylist()):
         out[block] = np.frombuffer(counts, np.int64)
     return out.ravel()[:size]
 
 
-def texts_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """doc_id and text of the documents in `ids` (one long column) and of a few others.
+def far_above_usual(docs: DataFrame, count: Callable[[pa.RecordBatch], Iterable[np.ndarray]], size: int) -> np.ndarray:
+    """Packed flags of the counters that far exceed their mean, six times its root and 16 more.
 
-    It spares a join with `ids` most of the texts: tasks know the ids by a bitmap of fixed size.
+    Executors compare, so that the driver gets a bit for each counter instead of its sum.
     """
-    def cell(batch: pa.RecordBatch) -> np.ndarray:
-        return (mix(batch.column(0).to_numpy().view(np.uint64)) >> np.uint64(64 - _ID_BITS)).astype(np.int64)
-
-    found = summed(ids.dropna(), lambda batch: [cell(batch)], 1 << _ID_BITS)
-    named = docs.sparkSession.sparkContext.broadcast(np.packbits(found > 0))
+    blocks = stored(_summed_blocks(docs, count, size), "counters")
+    usual = (blocks.agg(F.sum("total")).first()[0] or 0) / size
+    limit = usual + 6 * usual**0.5 + 16
 
-    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        wanted = np.unpackbits(named.value).astype(bool)
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.filter(pa.array(wanted[cell(batch)]))
+            flags = [np.packbits(np.frombuffer(c, np.int64) > limit).tobytes() for c in batch.column("counts").to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column("block"), pa.array(flags, pa.binary())], names=["block", "flags"])
+
+    out = np.zeros((-(-size // _BLOCK), _BLOCK // 8), np.uint8)
+    rows = blocks.select("block", "counts").mapInArrow(compare, "block int, flags binary").toArrow()
+    for block, flags in zip(rows.column("block").to_pylist(), rows.column("flags").to_pylist()):
+        out[block] = np.frombuffer(flags, np.uint8)
+    return out.ravel()[:-(-size // 8)]
+
 
-    return (docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).filter("doc_id is not null")
-            .mapInArrow(pick, "doc_id long, text string"))
+def texts_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """doc_id and text of the documents in `ids` (one long column) and of a few others.
+
+    It spares a join with `ids` most of the texts: tasks know the ids by a bitmap.
+    """
+    hashes = ids.dropna().select(F.xxhash64(F.col(ids.columns[0]).cast("long")))
+    docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).filter("doc_id is not null")
+    return matching(docs.withColumn("hash", F.xxhash64("doc_id")), "hash", bitmap_of(hashes, ids.count())).drop("hash")

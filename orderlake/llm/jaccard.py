@@ -15,15 +15,17 @@ all pairs between documents that are still apart, so no link is lost and none is
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderlake.llm.bitmaps import bitmap_of, matching
 from orderlake.llm.components import components
-from orderlake.llm.counters import summed, texts_of
+from orderlake.llm.counters import far_above_usual, texts_of
 from orderlake.llm.staging import stored
 from orderlake.llm.text_arrays import mix, shingle_hashes, slices, words_of
 
@@ -32,10 +34,13 @@ WIDTH = 5
 PERCENT = 80
 
 _CELL_BITS = 22
-#: Bits that stand for a set in a tile.  A wide bitmap has as many times that as the set needs.
-_BITS = 512
+#: Bits that stand for a set in a tile, and the most where a hot tile compares all its rows.  A wide
+#: bitmap has as many as the set needs.
+_BITS, _MOST_BITS = 512, 1 << 14
 #: Rows of a tile up to which all its pairs are proposed at once, and above which it is split.
 _SMALL_TILE, _LARGE_TILE = 64, 2048
+#: Pairs that a task holds before it passes them on.
+_PAIRS_AT_ONCE = 1 << 16
 
 
 def _sets(texts: pa.Array) -> list[np.ndarray]:
@@ -50,18 +55,16 @@ def _cell(h: np.ndarray) -> np.ndarray:
 
 
 def common_cells(docs: DataFrame) -> np.ndarray:
-    """For each cell that hashed shingles fall into, whether far more documents than usual hit it."""
+    """Packed flags of the cells of hashed shingles that far more documents than usual hit."""
     def count(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
         return (_cell(s) for part in slices(batch) for s in _sets(part.column("text")))
 
-    hits = summed(docs.select("text"), count, 1 << _CELL_BITS)
-    usual = hits.mean()
-    return hits > usual + 6 * usual**0.5 + 16
+    return far_above_usual(docs.select("text"), count, 1 << _CELL_BITS)
 
 
 def signatures(docs: DataFrame) -> DataFrame:
     """Per document: doc_id, n (shingles), a digest of the set, its bitmaps and its first shingles."""
-    common = docs.sparkSession.sparkContext.broadcast(np.packbits(common_cells(docs)))
+    common = docs.sparkSession.sparkContext.broadcast(common_cells(docs))
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         late = np.unpackbits(common.value).astype(bool)
@@ -74,17 +77,18 @@ def signatures(docs: DataFrame) -> DataFrame:
                     order = np.concatenate([s[~last], s[last]])[:first]
                     width = max(_BITS, 1 << len(s).bit_length())
                     wide = np.bincount((mix(s, 3) % np.uint64(width)).astype(np.int64), minlength=width)
+                    wide = np.packbits(wide & 1 == 1).tobytes()
                     rows.append((len(s), *(int(mix(s, k).sum().view(np.int64)) if len(s) else 0 for k in (1, 2)),
-                                 *(np.packbits(b & 1 == 1).tobytes() for b in (wide.reshape(-1, _BITS).sum(0), wide)),
+                                 *(_folded(wide, min(width, most) // 8).tobytes() for most in (_BITS, _MOST_BITS)), wide,
                                  order.view(np.int64)))
                 columns = zip(*rows)
-                kinds = [pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.binary(), pa.list_(pa.int64())]
+                kinds = [pa.int64(), pa.int64(), pa.int64(), *[pa.binary()] * 3, pa.list_(pa.int64())]
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), *(pa.array(c, k) for c, k in zip(columns, kinds))],
-                    names=["doc_id", "n", "digest", "digest2", "bits", "wide", "first"])
+                    names=["doc_id", "n", "digest", "digest2", "bits", "more_bits", "wide", "first"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        sign, "doc_id long, n long, digest long, digest2 long, bits binary, wide binary, first array<long>")
+        sign, "doc_id long, n long, digest long, digest2 long, bits binary, more_bits binary, wide binary, first array<long>")
 
 
 class _Tile:
@@ -97,13 +101,16 @@ class _Tile:
         self.cuts = np.append(np.flatnonzero(new), rows.num_rows)
         self.tile = np.cumsum(new)
         self.doc, self.n, self.label = (rows.column(c).to_numpy() for c in ("doc_id", "n", "label"))
-        self.bits = np.frombuffer(b"".join(rows.column("bits").to_pylist()), np.uint64).reshape(-1, _BITS // 64)
+        self.bits = rows.column("bits").to_pylist()
+        self.even = None  # all bitmaps in one array, once they are known to have the same width
 
     def gap(self, i: np.ndarray, j: np.ndarray) -> np.ndarray:
         """Differing bits, as a share of the most with which documents i and j may still link; inf: apart."""
+        if self.even is None:
+            self.even = np.frombuffer(b"".join(self.bits), np.uint64).reshape(-1, _BITS // 64)
         a, b = self.n[i], self.n[j]
         most = (a + b) * (100 - PERCENT) / (100 + PERCENT)
-        gap = np.bitwise_count(self.bits[i] ^ self.bits[j]).sum(-1, dtype=np.int64) / most
+        gap = np.bitwise_count(self.even[i] ^ self.even[j]).sum(-1, dtype=np.int64) / most
         near = (np.minimum(a, b) * 100 >= np.maximum(a, b) * PERCENT) & (self.label[i] != self.label[j]) & (gap <= 1)
         return np.where(near, gap, np.inf)
 
@@ -117,18 +124,12 @@ class _Tile:
             i = i[np.isfinite(self.gap(i, i + lag))]
             yield i, i + lag
 
-    def large(self, all_pairs: bool) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For tiles of many rows: all pairs that may link, or the best that connect as much."""
+    def trees(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For tiles of many rows: the best pairs that connect as much as all that may link."""
         for a, b in zip(self.cuts, self.cuts[1:]):
             if b - a <= _SMALL_TILE:
                 continue
-            rows = a + np.argsort(self.n[a:b], kind="stable")
-            if all_pairs:
-                for k, i in enumerate(rows):  # larger ones up to the next size band
-                    j = rows[k + 1:np.searchsorted(self.n[rows], self.n[i] * 100 / PERCENT, "right")]
-                    j = j[np.isfinite(self.gap(np.full(len(j), i), j))]
-                    yield np.full(len(j), i), j
-                continue
+            rows = np.arange(a, b)
             best, nearest, tree = np.full(len(rows), np.inf), rows.copy(), []
             while len(rows):
                 k = best.argmin()
@@ -139,8 +140,30 @@ class _Tile:
                 gap = self.gap(np.full(len(rows), i), rows)
                 closer = gap < best
                 best[closer], nearest[closer] = gap[closer], i
-            i, j = np.array(tree, np.int64).reshape(-1, 2).T
-            yield i, j
+            yield tuple(np.array(tree, np.int64).reshape(-1, 2).T)
+
+    def apart(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For tiles of many rows: all pairs of different labels that may link, by bitmaps of any width."""
+        width = np.array([len(x) for x in self.bits])
+        for a, b in zip(self.cuts, self.cuts[1:]):
+            rows = a + np.argsort(self.n[a:b], kind="stable")  # so widths rise as well
+            for w in np.unique(width[rows]):
+                # Linked sets differ in size by less than two, so their widths are equal or one is double.
+                near = rows[(width[rows] == w) | (width[rows] == 2 * w)]
+                marks = np.array([_folded(self.bits[i], w) for i in near])
+                n, label = self.n[near], self.label[near]
+                last = np.searchsorted(n, n * 100 / PERCENT, "right")  # the next size band begins
+                for k in range(int((width[near] == w).sum())):
+                    j = slice(k + 1, last[k])
+                    differ = np.bitwise_count(marks[j] ^ marks[k]).sum(-1, dtype=np.int64)
+                    found = (label[j] != label[k]) & (differ * (100 + PERCENT) <= (n[j] + n[k]) * (100 - PERCENT))
+                    j = near[j][found]
+                    yield np.full(len(j), near[k]), j
+
+
+def _folded(bits: bytes, width: int) -> np.ndarray:
+    """A bitmap brought to a smaller width (in bytes): it is the XOR of its parts."""
+    return np.bitwise_xor.reduce(np.frombuffer(bits, np.uint64).reshape(-1, width // 8))
 
 
 def candidate_pairs(tiles: DataFrame, again: bool = False) -> DataFrame:
@@ -149,12 +172,20 @@ def candidate_pairs(tiles: DataFrame, again: bool = False) -> DataFrame:
         held: list[pa.RecordBatch] = []
 
         def pairs(rows: pa.Table) -> Iterator[pa.RecordBatch]:
-            t = _Tile(rows)
-            found = [*([] if again else t.small()), *t.large(all_pairs=again)]
-            if found:
-                i, j = (t.doc[np.concatenate(x).astype(np.int64)] for x in zip(*found))
-                a, b = np.unique(np.stack([np.minimum(i, j), np.maximum(i, j)]), axis=1)
-                yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
+            t, found, size = _Tile(rows), [], 0
+            for i, j in t.apart() if again else itertools.chain(t.small(), t.trees()):
+                found.append((t.doc[i], t.doc[j]))
+                size += len(i)
+                if size > _PAIRS_AT_ONCE:
+                    yield in_order(found)
+                    found, size = [], 0
+            if size:
+                yield in_order(found)
+
+        def in_order(found: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+            i, j = (np.concatenate(x) for x in zip(*found))
+            a, b = np.unique(np.stack([np.minimum(i, j), np.maximum(i, j)]), axis=1)
+            return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
 
         for batch in batches:
             if not batch.num_rows:
@@ -173,9 +204,8 @@ def candidate_pairs(tiles: DataFrame, again: bool = False) -> DataFrame:
 
 def _may_link(a: bytes, b: bytes, sizes: int) -> bool:
     """Whether two wide bitmaps allow a link between sets of `sizes` shingles together."""
-    x, y = sorted((np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)), key=len)
-    y = np.bitwise_xor.reduce(y.reshape(-1, len(x)))  # a bitmap of half the width is the XOR of its halves
-    return np.bitwise_count(x ^ y).sum(dtype=np.int64) * (100 + PERCENT) <= sizes * (100 - PERCENT)
+    width = min(len(a), len(b))
+    return np.bitwise_count(_folded(a, width) ^ _folded(b, width)).sum(dtype=np.int64) * (100 + PERCENT) <= sizes * (100 - PERCENT)
 
 
 def linked_pairs(docs: DataFrame, signed: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -213,32 +243,35 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     copy_of is the smallest document with the same shingles, component_id the smallest one that links
     lead to, each the document itself if there is no other.  A text without words, or null, links with
-    nothing.  A text of fewer than five words is one shingle.
+    nothing.  A text of fewer than five words is one shingle.  Links within a group are not listed, as
+    only those that connect it are looked for.
     """
     signed = stored(signatures(docs), "signatures")
     digest = ["n", "digest", "digest2"]
     classes = stored(signed.filter("n > 0").groupBy(*digest).agg(F.min("doc_id").alias("copy_of")), "classes")
-    heads = signed.join(classes.select(F.col("copy_of").alias("doc_id")), "doc_id", "left_semi")
-    met = (heads.select("doc_id", F.explode("first").alias("shingle"))
-           .withColumn("rows", F.count(F.lit(1)).over(Window.partitionBy("shingle"))).filter("rows > 1"))
+    heads = stored(signed.drop("wide", *digest[1:])
+                   .join(classes.select(F.col("copy_of").alias("doc_id")), "doc_id", "left_semi"), "heads")
+    first = heads.select("doc_id", F.explode("first").alias("shingle"))
+    shared = stored(first.groupBy("shingle").agg(F.count(F.lit(1)).alias("rows")).filter("rows > 1"), "shingles")
+    met = matching(first, "shingle", bitmap_of(shared.select("shingle"), shared.count())).join(shared, "shingle")
     blocks = F.ceil(F.col("rows") / _LARGE_TILE).cast("int")
     own = F.pmod(F.xxhash64("doc_id"), blocks).cast("int")
     tile = F.transform(F.sequence(F.lit(0), blocks - 1), lambda k: F.least(own, k) * blocks + F.greatest(own, k))
     met = stored(met.select("doc_id", "shingle", "rows", F.explode(tile).alias("tile")), "tiles")
 
-    def tiles(rows: DataFrame, label: DataFrame) -> DataFrame:
-        marks = heads.select("doc_id", "n", "bits").join(label, "doc_id", "left")
+    def tiles(rows: DataFrame, label: DataFrame, bits: str) -> DataFrame:
+        marks = heads.select("doc_id", "n", F.col(bits).alias("bits")).join(label, "doc_id", "left")
         return (rows.join(marks.withColumn("label", F.coalesce("label", "doc_id")), "doc_id")
                 .select("shingle", "tile", "doc_id", "n", "bits", "label")
                 .repartition("shingle", "tile").sortWithinPartitions("shingle", "tile"))
 
     nobody = classes.select(F.col("copy_of").alias("doc_id"), F.col("copy_of").alias("label")).limit(0)
-    links = stored(linked_pairs(docs, signed, candidate_pairs(tiles(met, nobody))), "near")
+    links = stored(linked_pairs(docs, signed, candidate_pairs(tiles(met, nobody, "bits"))), "near")
     found = components(links)
     hot = met.filter(F.col("rows") > _SMALL_TILE)
     if hot.take(1):
         label = found.select(F.col("node").alias("doc_id"), F.col("component").alias("label"))
-        more = linked_pairs(docs, signed, candidate_pairs(tiles(hot, label), again=True))
+        more = linked_pairs(docs, signed, candidate_pairs(tiles(hot, label, "more_bits"), again=True))
         found = components(links.unionByName(more))
     return (signed.join(classes, digest, "left")
             .join(found.select(F.col("node").alias("copy_of"), "component"), "copy_of", "left")

@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlake.llm.bitmaps import Bitmap, bitmap_of
+from orderlake.llm.bitmaps import Bitmap, bitmap_of, matching
 from orderlake.llm.staging import stored
 from orderlake.llm.text_arrays import Words, mix, slices, words_of
 
@@ -37,7 +37,7 @@ SAMPLE, SAMPLE_COUNT = 4, 2
 _ENDS_PIECE = np.zeros(256, bool)
 _ENDS_PIECE[[*MARKS, *range(0x0A, 0x0E)]] = True
 #: Hashes, and phrases with their text, that a task holds before it adds up equal ones.
-_HELD, _HELD_TEXTS = 1 << 23, 1 << 21
+_HELD, _HELD_TEXTS = 1 << 21, 1 << 19
 _LENGTH = np.uint64(3)  # the last two bits of a phrase's hash are its number of words
 
 
@@ -112,7 +112,7 @@ def _frequent_hashes(docs: DataFrame, least: int) -> DataFrame:
     found = stored(_hash_counts(docs, known).filter(F.col("n") >= least).select("phrase"), "phrases")
     new = found
     while True:
-        missed = stored(_unknown(new.filter(F.col("phrase").bitwiseAND(int(_LENGTH)) < LONGEST), known), "missed")
+        missed = stored(matching(new.filter(F.col("phrase").bitwiseAND(int(_LENGTH)) < LONGEST), "phrase", known, inside=False), "missed")
         size = missed.count()
         if not size:
             return found
@@ -121,17 +121,6 @@ def _frequent_hashes(docs: DataFrame, least: int) -> DataFrame:
         found, known = found.unionByName(new), wider
 
 
-def _unknown(phrases: DataFrame, known: Bitmap) -> DataFrame:
-    """Those of the hashes that are not in the bitmap."""
-    shared = phrases.sparkSession.sparkContext.broadcast(known)
-
-    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.filter(pa.array(~shared.value.holds(batch.column(0).to_numpy().view(np.uint64))))
-
-    return phrases.mapInArrow(pick, "phrase long")
-
-
 def _spelled(words: Words, at: np.ndarray) -> pa.Array:
     """The text of words, A-Z as a-z."""
     size = words.end[at] - words.start[at]

@@ -2,10 +2,26 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 
 from orderlake.session import scratch_path
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+@contextmanager
+def small_batches(spark: SparkSession, size: str = "4m") -> Iterator[None]:
+    """Hand texts to Python in batches of this size within the block, so that long ones need little memory."""
+    before = spark.conf.get(_BATCH_BYTES)
+    spark.conf.set(_BATCH_BYTES, size)
+    try:
+        yield
+    finally:
+        spark.conf.set(_BATCH_BYTES, before)
+
 
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """Write `df` as Parquet below the session's checkpoint folder and read it back.
@@ -13,5 +29,6 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     Unlike a cached table it survives lost executors, and it is computed once.
     """
     path = scratch_path(df.sparkSession, purpose)
-    df.write.parquet(path)
+    with small_batches(df.sparkSession):
+        df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
