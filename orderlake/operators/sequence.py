@@ -18,7 +18,7 @@ ROWS_PER_BUCKET = 200_000
 SEGMENTS = 64
 
 
-def _bucketed(df: DataFrame, order_col: str) -> DataFrame:
+def with_buckets(df: DataFrame, order_col: str) -> DataFrame:
     """Add `_bucket`: ascending value ranges of `order_col` with about ROWS_PER_BUCKET rows each.
 
     Approximate quantiles cut the rows into segments, and each segment is cut into equal value
@@ -50,7 +50,7 @@ def number_rows(df: DataFrame, order_col: str | list[str], flag: Column, offset:
     whose prefix sum runs in one small window and is joined back.
     """
     order_cols = [order_col] if isinstance(order_col, str) else list(order_col)
-    b = _bucketed(df.withColumn("_flag", flag.cast("int")), order_cols[0])
+    b = with_buckets(df.withColumn("_flag", flag.cast("int")), order_cols[0])
     counts = b.groupBy("_bucket").agg(F.sum("_flag").alias("_n"))
     before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     starts = counts.select("_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0))
@@ -72,7 +72,7 @@ def running_total(df: DataFrame, key: str, order_col: str, value: Column,
     A hot key is spread over its buckets: each (key, bucket) gets its own
     window task, and a per-(key, bucket) prefix sum supplies the offset.
     """
-    b = _bucketed(df.withColumn("_v", value), order_col)
+    b = with_buckets(df.withColumn("_v", value), order_col)
     totals = b.groupBy(key, "_bucket").agg(F.sum("_v").alias("_t"))
     before = Window.partitionBy(key).orderBy("_bucket").rowsBetween(
         Window.unboundedPreceding, -1)

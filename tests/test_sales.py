@@ -263,7 +263,7 @@ def test_an_outlying_value_leaves_numbering_spread_out(spark, monkeypatch):
     from orderlake.operators import sequence
     monkeypatch.setattr(sequence, "ROWS_PER_BUCKET", 50)
     rows = spark.range(10_000).union(spark.createDataFrame([(10**15,)], "id BIGINT"))
-    largest = sequence._bucketed(rows, "id").groupBy("_bucket").count().agg(F.max("count")).first()[0]
+    largest = sequence.with_buckets(rows, "id").groupBy("_bucket").count().agg(F.max("count")).first()[0]
     assert largest < 400
     numbered = sequence.number_rows(rows, "id", F.col("id") % 3 == 0, 7, "n").filter("n is not null")
     got = [r["n"] for r in numbered.orderBy("id").collect()]
