@@ -194,3 +194,42 @@ def ingest_order_details(order_details: DataFrame, order_headers: DataFrame,
         "orderid", "productid", money("unitprice").alias("unitprice"),
         F.col("quantity").cast("int").alias("quantity"), money("discount").alias("discount"))
     return Loaded(typed, quarantine.drop("_order_ok", "_product_ok"))
+
+
+def order_export_fates(exports: DataFrame, customers: DataFrame, employees: DataFrame,
+                       stored: DataFrame) -> DataFrame:
+    """What becomes of every row when order exports are loaded one day's file after another.
+
+    The first row of an order that breaks no rule is appended, in order of extraction, unless `stored`
+    (orderid) has the order; all later ones are refused.  Equal rows are one row here: `copies` says how
+    often it occurs, `appended` is 1 if one of them is appended, and `rule` is why the others are not.
+    The first row of an order is found by an aggregate, so an order with any number of rows is combined
+    before it moves.
+    """
+    cols = column_names(TYPED_SCHEMAS["orders"])
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("extracted_at") / 86400).cast("int"))
+    rows = (exports.select(*cols).withColumn("customerid", rtrim_blanks("customerid"))
+            .groupBy(*cols).agg(F.count(F.lit(1)).alias("copies")).withColumn("export_date", day))
+    known = _flag_known(_flag_known(rows, "customerid", customers.select(rtrim_blanks("customerid").alias("customerid")),
+                                    "_cust_ok", counted=exports),
+                        "employeeid", employees.select("employeeid"), "_emp_ok")
+    ruled = known.withColumn("rule", first_rule([
+        (F.col("customerid").isNotNull() & ~F.col("_cust_ok"), "unknown_customer"),
+        (F.col("employeeid").isNotNull() & ~F.col("_emp_ok"), "unknown_employee"),
+        (out_of_smallint_range("shipvia"), "out_of_range:shipvia")])).drop("_cust_ok", "_emp_ok")
+    rest = [c for c in cols if c not in ("orderid", "extracted_at")]
+    row = F.struct("extracted_at", *rest)
+    first = (ruled.filter(F.col("rule").isNull()).groupBy("orderid").agg(F.min(row).alias("_first"))
+             .join(stored.select("orderid").distinct(), "orderid", "left_anti"))
+    appended = F.when(F.col("rule").isNull() & F.col("_first").eqNullSafe(row), 1).otherwise(0)
+    return (ruled.join(first, "orderid", "left").withColumn("appended", F.coalesce(appended, F.lit(0)))
+            .withColumn("rule", F.when(F.col("copies") > F.col("appended"), F.coalesce("rule", F.lit("key_exists"))))
+            .drop("_first"))
+
+
+def export_log(fates: DataFrame) -> DataFrame:
+    """Per export date the number of rows, and how many were rejected, refused and appended."""
+    refused = F.when(F.col("rule") == "key_exists", F.col("copies") - F.col("appended")).otherwise(0)
+    rejected = F.when(F.col("rule") != "key_exists", F.col("copies")).otherwise(0)
+    return fates.groupBy("export_date").agg(*[F.sum(c).cast("bigint").alias(name) for name, c in (
+        ("rows", F.col("copies")), ("rejected", rejected), ("refused", refused), ("appended", F.col("appended")))])

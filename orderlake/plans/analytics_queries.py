@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlake.operators import approx, hierarchy, ingest, planning, star
+from orderlake.operators import approx, hierarchy, ingest, lifetime, planning, recommend, star
 from orderlake.operators.versions import current_orders
+from orderlake.session import cut_lineage
 from orderlake.sources.raw import RawTables
 
 
@@ -56,3 +57,17 @@ def customer_segments(spark: SparkSession, base_dir: str) -> DataFrame:
     """Customers segmented by order recency, frequency and value."""
     customers = ingest.ingest_customers(RawTables(spark, base_dir).customers).accepted
     return planning.customer_segments(_fact(spark, base_dir), customers)
+
+
+def recommend_products(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Five active products for every customer that sell together with what they bought."""
+    return recommend.recommend_products(_fact(spark, base_dir), RawTables(spark, base_dir).products)
+
+
+def customer_lifetime_value(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Expected order value of every customer for the year from 2025 on, with a backtest."""
+    raw = RawTables(spark, base_dir)
+    return lifetime.customer_lifetime_value(
+        ingest.ingest_customers(raw.customers).accepted,
+        cut_lineage(ingest.ingest_order_headers(raw.order_headers, raw.customers, raw.employees).accepted),
+        cut_lineage(ingest.ingest_order_details(raw.order_details, raw.order_headers, raw.products).accepted))

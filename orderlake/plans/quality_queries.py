@@ -103,11 +103,12 @@ def run_checked_append_orders(spark: SparkSession, base_dir: str, database: str,
     return violations
 
 
-def load_table(spark: SparkSession, base_dir: str, database: str, table: str) -> DataFrame:
+def load_table(spark: SparkSession, base_dir: str, database: str, table: str,
+               afresh: bool = False) -> DataFrame:
     """Load one raw table into its typed table, with rejected rows in `<table>_quarantine`.
 
     Customers, employees and products refuse keys already stored; orders and order lines are
-    replaced whole.
+    replaced whole, and with `afresh` so is every table.
     """
     raw = RawTables(spark, base_dir)
     key = None
@@ -124,7 +125,7 @@ def load_table(spark: SparkSession, base_dir: str, database: str, table: str) ->
     name = f"{database}.{table}"
     catalog.create_typed_table(spark, database, table)
     return catalog.write_loaded(loaded, name, f"{name}_quarantine",
-                                refuse_existing_keys=key and [key])
+                                refuse_existing_keys=[key] if key and not afresh else None)
 
 
 def load_model(spark: SparkSession, base_dir: str, database: str,

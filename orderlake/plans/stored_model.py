@@ -8,15 +8,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.functions.columns import line_value, sum_or_zero
+from orderlake.functions.columns import line_value, money, sum_or_zero
+from orderlake.model import TYPED_SCHEMAS
 from orderlake.operators import ingest, sales, star
 from orderlake.operators.changes import apply_customer_changes
 from orderlake.plans import quality_queries, sales_queries, star_queries
 from orderlake.plans.stored_star import NAMESPACE
+from orderlake.session import cut_lineage
 from orderlake.sources.catalog import (
-    append_new,
     create_typed_table,
     folder_namespace,
+    insert_named,
     open_namespace,
     store_table,
 )
@@ -82,14 +84,40 @@ def merge_customer_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     return store_table(table, f"{database}.customers")
 
 
+def load_order_exports(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Load the order exports day by day into an empty orders table; returns the load log."""
+    database = _namespace(spark, "exports", base_dir)
+    create_typed_table(spark, database, "orders")
+    insert_named(spark.createDataFrame([], TYPED_SCHEMAS["orders"]), f"{database}.orders", replace=True)
+    raw = RawTables(spark, base_dir)
+    return append_order_exports(raw.order_headers, raw.customers, raw.employees, database)
+
+
+def append_order_exports(exports: DataFrame, customers: DataFrame, employees: DataFrame, database: str) -> DataFrame:
+    """Add order exports to the stored orders, as if day after day were loaded, and return the load log.
+
+    An order that is stored already never changes.  Refused and rejected rows go to `orders_quarantine`
+    with their rule and how often each occurs, the log to `load_log`; both hold the latest run.
+    """
+    spark = exports.sparkSession
+    create_typed_table(spark, database, "orders")
+    stored = spark.table(f"{database}.orders").select("orderid")
+    fates = store_table(ingest.order_export_fates(exports, customers, employees, stored), f"{database}.export_fates")
+    log = store_table(ingest.export_log(fates), f"{database}.load_log")
+    refused = fates.filter("rule is not null").withColumn("copies", F.col("copies") - F.col("appended")).drop("appended")
+    store_table(refused, f"{database}.orders_quarantine")
+    insert_named(fates.filter("appended = 1").withColumn("freight", money("freight")), f"{database}.orders")
+    return log
+
+
 # --- Recording sales ---------------------------------------------------------
 
 def _record(spark: SparkSession, base_dir: str, database: str, outcomes: DataFrame,
-            closing: DataFrame | None = None) -> DataFrame:
-    """Store the outcomes, then append the accepted sales and write the catalog with its closing stock.
+            closing: DataFrame | None = None, loaded: bool = False) -> DataFrame:
+    """Store the outcomes, then post the accepted sales and the catalog with its closing stock.
 
-    All three follow from the stored outcomes and stock; orders that an earlier run of the job has
-    already appended are not appended again.
+    Orders and lines follow from the stored outcomes alone.  They replace those of an earlier run, whose
+    keys may have gone to other sales, or with `loaded` are added to tables that were just loaded whole.
     """
     outcomes = store_table(outcomes, f"{database}.sale_outcomes")
     closing = store_table(sales.closing_from_outcomes(outcomes) if closing is None else closing,
@@ -97,8 +125,12 @@ def _record(spark: SparkSession, base_dir: str, database: str, outcomes: DataFra
     for table, rows in (("orders", sales.posted_orders(outcomes)),
                         ("order_details", sales.posted_lines(outcomes))):
         create_typed_table(spark, database, table)
-        append_new(rows, f"{database}.{table}", "orderid")
-    store_table(sales.posted_products(RawTables(spark, base_dir).products, closing), f"{database}.products")
+        insert_named(rows, f"{database}.{table}", replace=not loaded)
+    if loaded:
+        products = cut_lineage(spark.table(f"{database}.products"))
+        insert_named(sales.posted_products(products, closing), f"{database}.products", replace=True)
+    else:
+        store_table(sales.posted_products(RawTables(spark, base_dir).products, closing), f"{database}.products")
     return outcomes.select(*sales.OUTCOME_COLUMNS)
 
 
@@ -121,16 +153,19 @@ def record_sales_with_restocks(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def store_restocked_products(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Store the catalog's stock after every reset by name, with the number of resets."""
-    return store_table(sales_queries.restock_products(spark, base_dir),
-                       f"{_namespace(spark, 'restocked', base_dir)}.product_stock")
+    """Store the catalog with its stock after every reset by name; returns the stock and number of resets."""
+    database = _namespace(spark, "restocked", base_dir)
+    stock = store_table(sales_queries.restock_products(spark, base_dir), f"{database}.product_stock")
+    closing = stock.select("productid", F.col("unitsinstock").alias("closing_stock"))
+    store_table(sales.posted_products(RawTables(spark, base_dir).products, closing), f"{database}.products")
+    return stock
 
 
 def _post_into_model(spark: SparkSession, base_dir: str, database: str, tables: tuple[str, ...]) -> None:
     """Load typed tables whole, then record all sale requests in them."""
     for table in tables:
-        quality_queries.load_table(spark, base_dir, database, table)
-    _record(spark, base_dir, database, *sales_queries.guarded(spark, base_dir, with_restocks=True))
+        quality_queries.load_table(spark, base_dir, database, table, afresh=True)
+    _record(spark, base_dir, database, *sales_queries.guarded(spark, base_dir, with_restocks=True), loaded=True)
 
 
 def post_sales(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -139,7 +174,7 @@ def post_sales(spark: SparkSession, base_dir: str) -> DataFrame:
     Orders and lines are loaded whole before posting, so a repeated run posts no sale twice.
     """
     database = _namespace(spark, "posted", base_dir)
-    _post_into_model(spark, base_dir, database, ("orders", "order_details"))
+    _post_into_model(spark, base_dir, database, ("products", "orders", "order_details"))
     totals = spark.table(f"{database}.order_details").groupBy("orderid").agg(
         F.count(F.lit(1)).alias("lines"), F.sum("quantity").alias("units"),
         sum_or_zero(line_value("unitprice", "quantity"), "decimal(23,2)").alias("value"))
@@ -156,7 +191,7 @@ def run_whole_model(spark: SparkSession, base_dir: str) -> DataFrame:
     `star_breaches`.
     """
     database = _namespace(spark, "whole_model", base_dir)
-    _post_into_model(spark, base_dir, database, ("customers", "employees", "orders", "order_details"))
+    _post_into_model(spark, base_dir, database, ("customers", "employees", "products", "orders", "order_details"))
     open_namespace(spark, NAMESPACE)
     orders, products = spark.table(f"{database}.orders"), spark.table(f"{database}.products")
     fact = spark.table(f"{database}.order_details").join(

@@ -76,21 +76,11 @@ def is_stored_from(spark: SparkSession, name: str, source: str) -> bool:
     return noted is not None and noted["value"] == source
 
 
-def append_new(rows: DataFrame, table: str, key: str) -> None:
-    """Append the rows whose key is not stored yet; columns that they lack become null.
-
-    A run repeated after a failure therefore adds nothing twice.  The keys of `rows` and the stored
-    ones are read before anything is written.
-    """
-    spark = rows.sparkSession
-    stored = spark.table(table)
-    least = rows.agg(F.min(key)).first()[0]
-    if least is None:
-        return
-    known = stored.filter(F.col(key) >= F.lit(least)).select(key).distinct()
-    new = cut_lineage(rows.join(known, key, "left_anti"))
-    new.select(*[(F.col(f.name) if f.name in rows.columns else F.lit(None)).cast(f.dataType).alias(f.name)
-                 for f in stored.schema]).write.mode("append").insertInto(table)
+def insert_named(rows: DataFrame, table: str, replace: bool = False) -> None:
+    """Append rows to a table by column name, or replace all it holds; columns that they lack become null."""
+    stored = rows.sparkSession.table(table).schema
+    (rows.select(*[(F.col(f.name) if f.name in rows.columns else F.lit(None)).cast(f.dataType).alias(f.name)
+                   for f in stored]).write.insertInto(table, overwrite=replace))
 
 
 def create_table_as(df: DataFrame, name: str) -> DataFrame:
