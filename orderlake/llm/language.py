@@ -81,10 +81,6 @@ class LanguageFilter:
         return np.clip(out, 0, 1)
 
 
-def _has_letters(text: str | None) -> bool:
-    return any(map(str.isalpha, text or ""))
-
-
 def count_grams(docs: DataFrame) -> DataFrame:
     """lang, gram, n over all rows with both a text and a language."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -147,9 +143,9 @@ def predict_language(docs: DataFrame, model: LanguageFilter) -> DataFrame:
             for part in slices(batch):
                 shares = model.shares(part.column(at)) if model.languages else np.zeros((len(part), 1))
                 best, score = shares.argmax(1), shares.max(1)
-                for i in np.flatnonzero(score < 0.5):  # few: most texts are explained by a language
-                    if not model.languages or not _has_letters(part.column(at)[int(i)].as_py()):
-                        best[i], score[i] = len(model.languages), 0.0
+                letters = pc.fill_null(pc.match_substring_regex(part.column(at), r"\pL"), False)
+                none = ~letters.to_numpy(zero_copy_only=False) | (not model.languages)
+                best[none], score[none] = len(model.languages), 0.0
                 yield pa.RecordBatch.from_arrays(
                     [*part.columns, pa.array(names[best], pa.string()), pa.array(score)],
                     names=[*part.schema.names, "lang_pred", "score"])

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.llm.staging import stored
-from orderlake.llm.tokens import encoding
+from orderlake.llm.tokens import token_ids
 
 CAPACITY = 2048
 
@@ -139,12 +139,11 @@ def tokenised_pieces(docs: DataFrame, folder: str, capacity: int = CAPACITY) ->
     made the row, `rank` the pieces of one length within a block.
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoding(folder).encode_ordinary
         block, seen = TaskContext.get().partitionId(), Counter()
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = np.array([*encode(text.as_py() or ""), 0], "<u4")
+                ids = np.array([*token_ids(folder, text.as_py() or ""), 0], "<u4")
                 start = 0
                 for piece in range(-(-len(ids) // capacity)):
                     end = start + ((len(ids) - start - 1) % capacity + 1)

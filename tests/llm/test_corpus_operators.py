@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 
 from orderlake.llm import class_lm, components, decontaminate, jaccard, packing, toxicity
-from orderlake.llm.tokens import encoding
+from orderlake.llm.tokens import token_ids
 
 DRAW = np.random.default_rng(7)
 VOCABULARY = ["".join(DRAW.choice(list("abcdefghij"), 5)) for _ in range(400)]
@@ -89,9 +89,9 @@ def test_packed_documents_can_be_restored(spark):
     texts = ["", None, " ".join(prose(900)), "short <|endoftext|>", *(" ".join(prose(k)) for k in range(1, 60))]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     rows = packing.pack(docs, capacity=512).toPandas()
-    encode = encoding(os.environ["TOKENIZER_DIR"]).encode_ordinary
+    folder = os.environ["TOKENIZER_DIR"]
     lengths = rows.groupby("doc_id").length.sum()
-    assert all(lengths[k] == len(encode(t or "")) + 1 for k, t in enumerate(texts))
+    assert all(lengths[k] == len(token_ids(folder, t or "")) + 1 for k, t in enumerate(texts))
     rows = rows.sort_values(["sequence_id", "offset"])
     assert (rows.offset == rows.groupby("sequence_id").length.cumsum() - rows.length).all()
     assert rows.groupby("sequence_id").length.sum().max() <= 512
@@ -102,9 +102,9 @@ def test_fast_vocabulary_gives_the_tokenizer_ids():
     from tokenizers import Tokenizer
     folder = os.environ["TOKENIZER_DIR"]
     slow = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
-    slow.encode_special_tokens = True
-    for text in ("It's <|endoftext|> 12  \n\n x", "für 漢字 😀\t.", "a" * 3000, " ".join(prose(50))):
-        assert encoding(folder).encode_ordinary(text) == slow.encode(text, add_special_tokens=False).ids
+    for text in ("It's <|endoftext|> 12  \n\n x", "für 漢字 😀\t.", "a" * 3000, " ".join(prose(50)),
+                 "x" + "\n" * 1_000_000 + " y <|endoftext|>", " " * 19_999 + "z"):
+        assert token_ids(folder, text) == slow.encode(text, add_special_tokens=False).ids
 
 
 def test_word_probabilities_match_counting(spark, monkeypatch):

@@ -100,6 +100,10 @@ def test_languages_are_told_apart(spark):
         spark.createDataFrame(odd, "doc_id long, text string, score string"), model).collect()}
     assert [out[k]["lang_pred"] for k in (100, 101, 102, 104)] == ["en", "de", "und", "und"]
     assert all(0 <= r["score"] <= 1 for r in out.values())
+    # A sign that the training texts hold is no letter.
+    signs = language.learn_languages(spark.createDataFrame([("😀 😀 😀 ab", "en")] * 5, "text string, lang string"))
+    sign = language.predict_language(spark.createDataFrame([("😀 😀",), ("😀 😀 a",)], "text string"), signs).collect()
+    assert [r["lang_pred"] for r in sign] == ["und", "en"] and sign[0]["score"] == 0
     nothing = language.learn_languages(spark.createDataFrame([], "text string, lang string"))
     assert language.predict_language(spark.createDataFrame(odd[:1], "doc_id long, text string, lang string"), nothing) \
         .first()["lang_pred"] == "und"
