@@ -60,3 +60,36 @@ def approx_top_products(fact: DataFrame, min_share: float = 0.01) -> DataFrame:
                          F.col("t.count").cast("double").alias("lines"),
                          (F.col("t.count") / F.col("n")).cast("double").alias("share"))
             .filter(F.col("share") >= 0.75 * min_share))
+
+
+# Registers of the stored sketches, as a power of two: a standard error below one percent.
+REACH_REGISTERS = 14
+
+
+def reach_summary(fact: DataFrame) -> DataFrame:
+    """Per year, month and product a sketch of the customers who bought it.
+
+    Unlike counts, sketches add up: a customer who is in several of them counts once in their union.
+    """
+    rows = fact.filter("customerid is not null and orderdate is not null")
+    return (rows.groupBy(F.year("orderdate").alias("year"), F.month("orderdate").alias("month"),
+                         F.col("productid").alias("product"))
+            .agg(F.hll_sketch_agg("customerid", REACH_REGISTERS).alias("sketch")))
+
+
+def reach_of_levels(summary: DataFrame) -> DataFrame:
+    """Estimated customers by month, year and all time, of every product and of all, from their sketches.
+
+    Columns that a level does not have are null.  Each level is the union of the next finer one.
+    """
+    def union(finer: DataFrame, *keys: str) -> DataFrame:
+        return finer.groupBy(*keys).agg(F.hll_union_agg("sketch").alias("sketch"))
+
+    by_year = union(summary, "year", "product")
+    years = union(by_year, "year")
+    levels = [summary, by_year, union(by_year, "product"), union(summary, "year", "month"), years,
+              union(years).filter("sketch is not null")]
+    every = levels[0]
+    for level in levels[1:]:
+        every = every.unionByName(level, allowMissingColumns=True)
+    return every.select("year", "month", "product", F.hll_sketch_estimate("sketch").cast("double").alias("customers"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlake.operators import approx, hierarchy, ingest, lifetime, planning, recommend, star
+from orderlake.operators import approx, hierarchy, ingest, lateness, lifetime, planning, recommend, star
 from orderlake.operators.versions import current_orders
 from orderlake.session import cut_lineage
 from orderlake.sources.raw import RawTables
@@ -71,3 +71,8 @@ def customer_lifetime_value(spark: SparkSession, base_dir: str) -> DataFrame:
         ingest.ingest_customers(raw.customers).accepted,
         cut_lineage(ingest.ingest_order_headers(raw.order_headers, raw.customers, raw.employees).accepted),
         cut_lineage(ingest.ingest_order_details(raw.order_details, raw.order_headers, raw.products).accepted))
+
+
+def late_shipment_risk(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Chance of every order open in mid-2024 to miss its required date."""
+    return lateness.late_shipment_risk(current_orders(RawTables(spark, base_dir).order_headers))

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.operators import sales
+from orderlake.operators import names, sales
 from orderlake.sources.raw import RawTables
 
 
@@ -141,3 +141,9 @@ def run_restock_products(spark: SparkSession, base_dir: str, out_dir: str) -> Da
                .select(*raw.products.columns))
     updated.write.mode("overwrite").parquet(f"{out_dir}/products")
     return spark.read.parquet(f"{out_dir}/products")
+
+
+def likely_customers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Requests refused for an unknown customer, with the customer most likely meant."""
+    refused = _validated(spark, base_dir).filter("status = 'unknown_customer'")
+    return names.likely_customers(refused, RawTables(spark, base_dir).customers)

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlake.operators import cubes, star
+from orderlake.operators import approx, cubes, star
 from orderlake.operators.changes import customer_history, orders_with_customer_then
 from orderlake.operators.ingest import ingest_customers
 from orderlake.operators.versions import current_orders
@@ -67,6 +67,12 @@ def store_price_cube(spark: SparkSession, base_dir: str) -> DataFrame:
     return _store(spark, base_dir, "salesprice", star_queries.build_price_cube(spark, base_dir))
 
 
+def customer_reach(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Estimated distinct customers at every level, from sketches stored as `customer_reach`."""
+    return approx.reach_of_levels(_store(spark, base_dir, "customer_reach",
+                                         approx.reach_summary(star_queries.fact_of(spark, base_dir))))
+
+
 def _cube(spark: SparkSession, base_dir: str) -> DataFrame:
     """The stored activity cube, built with the fact when absent."""
     cube, fact = f"{NAMESPACE}.productivity", f"{NAMESPACE}.orderline_fact"
