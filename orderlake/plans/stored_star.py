@@ -1,8 +1,8 @@
 """The star schema as stored tables of one namespace, and the reports that read its cube.
 
 Each `store_*` function replaces its table whole and returns the stored rows.  A table notes the
-folder that it was made from; the cube's readers build the fact and the cube first when the
-namespace has none from their folder.
+folder and order files that it was made from; the cube's readers build the fact and the cube first
+when the namespace has none from these files.
 """
 
 from __future__ import annotations
@@ -16,13 +16,18 @@ from orderlake.operators.versions import current_orders
 from orderlake.plans import star_queries
 from orderlake.session import scratch_path
 from orderlake.sources.catalog import is_stored_from, open_namespace, store_table, store_table_from
-from orderlake.sources.raw import RawTables
+from orderlake.sources.raw import RawTables, files_digest
 
 NAMESPACE = "analytics"
 
 
+def _source(spark: SparkSession, base_dir: str) -> str:
+    """The folder and the state of its order files, so that new files lead to new tables."""
+    return f"{base_dir} {files_digest(spark, base_dir, 'order_headers', 'order_details')}"
+
+
 def _store(spark: SparkSession, base_dir: str, name: str, rows: DataFrame) -> DataFrame:
-    return store_table_from(rows, f"{open_namespace(spark, NAMESPACE)}.{name}", base_dir)
+    return store_table_from(rows, f"{open_namespace(spark, NAMESPACE)}.{name}", _source(spark, base_dir))
 
 
 def _store_dimension(spark: SparkSession, base_dir: str, name: str, key: str, rows: DataFrame) -> DataFrame:
@@ -74,10 +79,11 @@ def customer_reach(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _cube(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The stored activity cube, built with the fact when absent."""
+    """The stored activity cube, built with the fact when absent or made from other files."""
     cube, fact = f"{NAMESPACE}.productivity", f"{NAMESPACE}.orderline_fact"
-    if not is_stored_from(spark, cube, base_dir):
-        if not is_stored_from(spark, fact, base_dir):
+    source = _source(spark, base_dir)
+    if not is_stored_from(spark, cube, source):
+        if not is_stored_from(spark, fact, source):
             _store(spark, base_dir, "orderline_fact", star_queries.fact_of(spark, base_dir))
         _store(spark, base_dir, "productivity", cubes.activity_cube(spark.table(fact)))
     return spark.table(cube)

@@ -9,6 +9,7 @@ then touch the target.
 from __future__ import annotations
 
 import os
+import uuid
 import zlib
 
 from pyspark.sql import DataFrame, SparkSession
@@ -61,11 +62,17 @@ def store_table(df: DataFrame, name: str) -> DataFrame:
 
 
 def store_table_from(df: DataFrame, name: str, source: str) -> DataFrame:
-    """As `store_table`, noting what the rows were made from (see `is_stored_from`)."""
-    stored = store_table(df, name)
-    df.sparkSession.sql(f"ALTER TABLE {quote(name)} SET TBLPROPERTIES ('source' = :source)",
-                        args={"source": source})
-    return stored
+    """As `store_table`, noting what the rows were made from (see `is_stored_from`).
+
+    Each result has a folder of its own in the namespace, so results returned before stay readable when
+    the name goes to a new one.  Old folders are left to whoever cleans the warehouse.
+    """
+    spark = df.sparkSession
+    database, table = name.rsplit(".", 1)
+    folder = f"{spark.catalog.getDatabase(database).locationUri}/{table}-{uuid.uuid4().hex[:12]}"
+    df.write.mode("overwrite").format("parquet").option("path", folder).saveAsTable(name)
+    spark.sql(f"ALTER TABLE {quote(name)} SET TBLPROPERTIES ('source' = :source)", args={"source": source})
+    return spark.table(name)
 
 
 def is_stored_from(spark: SparkSession, name: str, source: str) -> bool:

@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orderlake.model import RAW_SCHEMAS
 
@@ -24,6 +25,13 @@ def read_raw(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.schema(RAW_SCHEMAS[name]).parquet(table_path(base_dir, name))
 
 
+def files_digest(spark: SparkSession, base_dir: str, *names: str) -> int:
+    """A number that changes when files of the tables are added, replaced or removed; reads no content."""
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", True)
+             .load([table_path(base_dir, name) for name in names]))
+    return files.agg(F.sum(F.xxhash64("path", "modificationTime", "length").cast("decimal(38,0)"))).first()[0]
+
+
 class RawTables:
     """Lazy handles on every raw table of one folder.
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from orderlake.plans import stored_model, stored_star
 from orderlake.sources.catalog import folder_namespace
+from orderlake.sources.raw import RawTables
 from tests.oracle import assert_same_rows, norm_rows
 from tests.test_queries_vs_sql import SQL_DIR
 
@@ -55,6 +56,23 @@ def test_cube_readers_keep_folders_apart(spark, odd_dir, small_dir):
     assert one == again != two
 
 
+def test_earlier_results_stay_readable(spark, odd_dir, small_dir):
+    first = stored_star.store_activity_cube(spark, odd_dir)
+    total = first.agg(F.sum("howmany")).first()[0]
+    second = stored_star.store_activity_cube(spark, small_dir)
+    assert first.agg(F.sum("howmany")).first()[0] == total != second.agg(F.sum("howmany")).first()[0]
+
+
+def test_new_files_lead_to_a_new_cube(spark, small_dir, scratch):
+    raw = RawTables(spark, small_dir)
+    raw.order_headers.write.parquet(f"{scratch}/order_headers.parquet")
+    raw.order_details.filter("orderid % 2 = 0").write.parquet(f"{scratch}/order_details.parquet")
+    half = stored_star.lines_per_year_and_product(spark, scratch).agg(F.sum("sum")).first()[0]
+    raw.order_details.filter("orderid % 2 = 1").write.mode("append").parquet(f"{scratch}/order_details.parquet")
+    whole = stored_star.lines_per_year_and_product(spark, scratch).agg(F.sum("sum")).first()[0]
+    assert half < whole == stored_star.lines_per_year_and_product(spark, small_dir).agg(F.sum("sum")).first()[0]
+
+
 def test_sales_reach_the_orders_once(spark, small_dir):
     for _ in range(2):
         orders = stored_model.post_sales(spark, small_dir)
