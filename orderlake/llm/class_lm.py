@@ -2,8 +2,10 @@
 
 Exchange clustering puts words into classes so that the class of a word tells as much as possible
 about the next one's.  A text's probability is that of its chain of classes times that of each word
-within its class.  The most frequent words are clustered one by one, all others by their last letters.
-Counts cover every token of the training texts; words beyond the frequent ones stay in Spark tables.
+within its class.  The most frequent words are clustered one by one, beside groups of the others by
+their last letters.  Then every other word that is not rare joins the class that its neighbours in all
+training texts suggest, and only rare words keep the class of their ending.  Counts cover every token of
+the training texts; rare words stay in Spark tables.
 
 Words split at white space and A-Z count as a-z.  Every text closes with an end token.
 """
@@ -24,8 +26,10 @@ from orderlake.llm.text_arrays import Words, edge_buckets, slices, words_of
 
 #: Words clustered one by one, groups of the others by their last three letters, and classes.
 TOP, ENDINGS, CLASSES = 1500, 500, 48
-#: Words that make up this share of all tokens go to every task: 1/share of them at most.
+#: Words that make up this share of all tokens have a class of their own and go to every task: 1/share of them at most.
 BROADCAST_SHARE = 1e-6
+#: How far, in nats, the neighbours of a word must favour another class over that of its ending.
+ENDING_WEIGHT = 3.0
 _KINDS = TOP + ENDINGS + 1  # the last: end of text
 _WORDS_AT_ONCE = 1 << 21
 
@@ -62,17 +66,22 @@ def count_words(docs: DataFrame) -> DataFrame:
             .groupBy("word").agg(F.first("ending").alias("ending"), F.sum("n").alias("n")))
 
 
+def _places(hashes: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each hash is in `known` (sorted), and whether it is there at all."""
+    at = np.minimum(np.searchsorted(known, hashes), max(len(known) - 1, 0))
+    return at, known[at] == hashes if len(known) else np.zeros(len(at), bool)
+
+
 def _kinds(words: Words, top: np.ndarray) -> np.ndarray:
     """What is clustered in place of each word: itself if it is in `top` (sorted), or its ending."""
-    at = np.minimum(np.searchsorted(top, words.hashes), max(len(top) - 1, 0))
-    known = top[at] == words.hashes if len(top) else np.zeros(len(at), bool)
+    at, known = _places(words.hashes, top)
     return np.where(known, at, TOP + edge_buckets(words, -3, ENDINGS))
 
 
-def _chain(words: Words, kinds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The kinds of all tokens with each text's end token, after one more; and where texts begin."""
+def _chain(words: Words, kinds: np.ndarray, end: int) -> tuple[np.ndarray, np.ndarray]:
+    """The kinds of all tokens with each text's `end` token, after one more; and where texts begin."""
     texts = np.arange(len(words.first) - 1)
-    chain = np.full(len(kinds) + len(texts) + 1, _KINDS - 1)
+    chain = np.full(len(kinds) + len(texts) + 1, end)
     chain[1 + np.arange(len(kinds)) + words.text_of_word()] = kinds
     return chain, words.first[:-1] + texts
 
@@ -126,21 +135,94 @@ def exchange(pairs: np.ndarray, classes: int = CLASSES, sweeps: int = 6) -> np.n
     return member.argmax(1)
 
 
+def neighbour_classes(docs: DataFrame, frequent: np.ndarray, of: np.ndarray, ending: np.ndarray,
+                      fixed: np.ndarray, table: np.ndarray) -> np.ndarray:
+    """The class of each word in `frequent` (sorted hashes) that best explains its neighbours in `docs`.
+
+    of: the words' classes so far; ending: those of all other words, by ending; table: how often one class
+    follows another.  Words that are `fixed` keep their class.  Tasks count a word's neighbours by class
+    before they send them on.
+    """
+    after = np.log(table / table.sum(1, keepdims=True))  # of the next class, by class
+    into = np.log(table / table.sum(0))  # of a word's place in its class, by the class before
+    gains = np.concatenate([into, after.T])  # by neighbour: class before, then class after
+    shared = docs.sparkSession.sparkContext.broadcast((frequent, of, ending, fixed))
+    sides = 2 * CLASSES
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        frequent, of, ending, fixed = shared.value
+        held: list[tuple[np.ndarray, np.ndarray]] = []
+
+        def merged() -> tuple[np.ndarray, np.ndarray]:
+            key, n = map(np.concatenate, zip(*held))
+            unique, row = np.unique(key, return_inverse=True)
+            return unique, np.bincount(row, n).astype(np.int64)
+
+        def sent() -> pa.RecordBatch:
+            key, n = merged()
+            held.clear()
+            return pa.RecordBatch.from_arrays([pa.array(key // sides), pa.array(key % sides), pa.array(n)],
+                                              names=["word", "side", "n"])
+
+        for batch in batches:
+            for part in slices(batch):
+                words = words_of(part.column("text"))
+                at, known = _places(words.hashes, frequent)
+                chain, _ = _chain(words, _classes(words, frequent, of, ending), CLASSES - 1)
+                place = 1 + np.arange(len(at)) + words.text_of_word()
+                free = np.flatnonzero(known)
+                free = free[~fixed[at[free]]]
+                keys = at[free] * sides
+                held.append(np.unique(np.concatenate([keys + chain[place[free] - 1], keys + CLASSES + chain[place[free] + 1]]),
+                                      return_counts=True))
+                if sum(len(h[0]) for h in held) > _WORDS_AT_ONCE:
+                    held[:] = [merged()]
+                    if len(held[0][0]) > _WORDS_AT_ONCE // 2:
+                        yield sent()
+        if held:
+            yield sent()
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _, of, _, _ = shared.value
+        words, score = np.zeros(0, np.int64), np.zeros((0, CLASSES))
+        for batch in batches:
+            word, side, n = (c.to_numpy() for c in batch.columns)
+            both, row = np.unique(np.concatenate([words, word]), return_inverse=True)
+            grown = np.zeros((len(both), CLASSES))
+            grown[row[:len(words)]] = score
+            np.add.at(grown, row[len(words):], gains[side] * n[:, None])
+            words, score = both, grown
+        score[np.arange(len(words)), of[words]] += ENDING_WEIGHT
+        yield pa.RecordBatch.from_arrays([pa.array(words), pa.array(score[:, :-1].argmax(1))], names=["word", "class"])
+
+    chosen = (docs.select("text").mapInArrow(count, "word long, side long, n long").repartition("word")
+              .mapInArrow(choose, "word long, class long").toArrow())  # a row for each frequent word at most
+    out = of.copy()
+    out[chosen.column("word").to_numpy()] = chosen.column("class").to_numpy()
+    return out
+
+
+def _classes(words: Words, frequent: np.ndarray, of: np.ndarray, ending: np.ndarray) -> np.ndarray:
+    """The class of each word: its own if it is in `frequent` (sorted), or that of its ending."""
+    at, known = _places(words.hashes, frequent)
+    return np.where(known, of[at] if len(of) else 0, ending[edge_buckets(words, -3, ENDINGS)])
+
+
 @dataclass
 class ClassModel:
     """What every task needs; the counts of rarer words are in `words`, a table word, n.
 
-    top: sorted hashes of clustered words; step: log10 probability of a token's class after another's,
-    with that of a word of count 1 in it, by kind before and class; frequent, logs: words whose count
-    every task has, with its log10.
+    frequent, of, logs: sorted hashes of the words that every task knows, their classes and the log10 of
+    their counts; ending: classes of all other words by their ending; step: log10 probability of a token's
+    class after another's, with that of a word of count 1 in it.
     """
 
     words: DataFrame
-    top: np.ndarray
-    of: np.ndarray
-    step: np.ndarray
     frequent: np.ndarray
+    of: np.ndarray
     logs: np.ndarray
+    ending: np.ndarray
+    step: np.ndarray
     tokens: int
     ends: int
     vocabulary: int
@@ -152,35 +234,44 @@ def learn_classes(docs: DataFrame) -> ClassModel:
     ends = docs.count()
     total = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
     tokens, vocabulary = total[0] + ends, total[1] + (ends > 0)
-    top = words.orderBy(F.desc("n"), "word").limit(TOP).toArrow()
-    hashes = top.column("word").to_numpy().view(np.uint64)
+    is_frequent = F.col("n") >= BROADCAST_SHARE * tokens
+    known = words.filter(is_frequent).toArrow()
+    hashes = known.column("word").to_numpy().view(np.uint64)
     order = np.argsort(hashes)
-    top_words = hashes[order]
+    frequent = hashes[order]
+    counts, endings = (known.column(c).to_numpy()[order] for c in ("n", "ending"))
+    top = np.sort(np.lexsort((frequent, -counts))[:TOP])
+    top_words = frequent[top]
 
-    def count(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+    def count_kinds(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
         for part in slices(batch):
             these = words_of(part.column("text"))
-            chain, _ = _chain(these, _kinds(these, top_words))
+            chain, _ = _chain(these, _kinds(these, top_words), _KINDS - 1)
             yield chain[:-1] * _KINDS + chain[1:]
 
-    pairs = summed(docs.select("text"), count, _KINDS**2).reshape(_KINDS, _KINDS)
-    of = exchange(pairs)
-    mass = np.zeros(_KINDS)  # of a kind: its words' counts and a half for each
-    rest = words.groupBy("ending").agg(F.sum(F.col("n") + 0.5).alias("n")).toArrow()  # a row per ending
-    mass[TOP + rest.column("ending").to_numpy()] = rest.column("n").to_numpy()
-    own = top.column("n").to_numpy() + 0.5
-    np.subtract.at(mass, TOP + top.column("ending").to_numpy(), own)
-    mass[:len(own)] = own[order]
-    mass = np.bincount(of, np.maximum(mass, 0), CLASSES) + 0.5
+    pairs = summed(docs.select("text"), count_kinds, _KINDS**2).reshape(_KINDS, _KINDS)
+    kinds = exchange(pairs)
+    member = np.eye(CLASSES)[kinds]
+    ending = kinds[TOP:-1]
+    of = ending[endings]
+    of[top] = kinds[:len(top)]
+    fixed = np.zeros(len(frequent), bool)
+    fixed[top] = True
+    of = neighbour_classes(docs, frequent, of, ending, fixed, member.T @ pairs @ member + 0.1)
+
+    def count_classes(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+        for part in slices(batch):
+            these = words_of(part.column("text"))
+            chain, _ = _chain(these, _classes(these, frequent, of, ending), CLASSES - 1)
+            yield chain[:-1] * CLASSES + chain[1:]
+
+    table = summed(docs.select("text"), count_classes, CLASSES**2).reshape(CLASSES, CLASSES) + 0.1
+    rest = words.filter(~is_frequent).groupBy("ending").agg(F.sum(F.col("n") + 0.5).alias("n")).toArrow()  # a row per ending
+    mass = (np.bincount(of, counts + 0.5, CLASSES) + 0.5
+            + np.bincount(ending[rest.column("ending").to_numpy()], rest.column("n").to_numpy(), CLASSES))
     mass[-1] = 1  # the end token is all of its class
-    member = np.eye(CLASSES)[of]
-    table = member.T @ pairs @ member + 0.1
     step = np.log10(table / table.sum(1, keepdims=True)) - np.log10(mass)
-    frequent = words.filter(F.col("n") >= BROADCAST_SHARE * tokens).select("word", "n").toArrow()
-    hashes = frequent.column("word").to_numpy().view(np.uint64)
-    order = np.argsort(hashes)
-    logs = np.log10(frequent.column("n").to_numpy()[order] + 0.5)
-    return ClassModel(words.select("word", "n"), top_words, of, step, hashes[order], logs, tokens, ends, vocabulary)
+    return ClassModel(words.select("word", "n"), frequent, of, np.log10(counts + 0.5), ending, step, tokens, ends, vocabulary)
 
 
 def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
@@ -190,20 +281,17 @@ def score_texts(docs: DataFrame, model: ClassModel) -> DataFrame:
     count, half a count added) and score (the class model).  Each row counts by itself, repeats too.
     """
     context = docs.sparkSession.sparkContext
-    shared = context.broadcast((model.top, model.of, model.step, model.frequent, model.logs))
+    shared = context.broadcast((model.frequent, model.of, model.logs, model.ending, model.step))
     unit = model.tokens + 0.5 * (model.vocabulary + 1)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        top, of, step, frequent, logs = shared.value
+        frequent, of, logs, ending, step = shared.value
         for batch in batches:
             for part in slices(batch):
                 words = words_of(part.column("text"))
-                chain, first = _chain(words, _kinds(words, top))
-                classes = of[chain]
+                classes, first = _chain(words, _classes(words, frequent, of, ending), CLASSES - 1)
                 steps = np.add.reduceat(step[classes[:-1], classes[1:]], first) if len(first) else first
-                at = np.searchsorted(frequent, words.hashes)
-                known = np.append(frequent, np.uint64(0))[at] == words.hashes
-                known &= at < len(frequent)
+                at, known = _places(words.hashes, frequent)
                 sums = np.concatenate([[0], np.cumsum(np.append(logs, 0)[at] * known)])
                 seen = np.concatenate([[0], np.cumsum(known)])
                 rare = words.hashes[~known].view(np.int64)

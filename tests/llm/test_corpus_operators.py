@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 
 from orderlake.llm import class_lm, components, decontaminate, jaccard, packing, toxicity
+from orderlake.llm.text_arrays import words_of
 from orderlake.llm.tokens import token_ids
 
 DRAW = np.random.default_rng(7)
@@ -129,6 +130,21 @@ def test_exchange_finds_classes_that_follow_each_other():
     assert len(set(of[:6])) == len(set(of[6:12])) == 1 and len(set(of)) == 3
 
 
+def test_words_join_the_class_that_their_neighbours_suggest(spark):
+    texts = ["red fox red owl red fox", None, "", "red owl red fox", "dim fox dim owl"] * 3
+    docs = spark.createDataFrame([(t,) for t in texts], "text string")
+    names = ["red", "fox", "owl", "dim"]
+    hashes = words_of(pa.array(names)).hashes
+    order = np.argsort(hashes)
+    is_colour = np.isin(np.array(names)[order], ["red", "dim"])
+    fixed = np.isin(np.array(names)[order], ["red", "fox"])
+    table = np.full((class_lm.CLASSES, class_lm.CLASSES), 0.1)
+    table[4, 7] = table[7, 4] = 100  # colours are in class 4, animals in class 7
+    begun = np.where(fixed, np.where(is_colour, 4, 7), 2)
+    of = class_lm.neighbour_classes(docs, hashes[order], begun, np.full(class_lm.ENDINGS, 2), fixed, table)
+    assert of.tolist() == np.where(is_colour, 4, 7).tolist()
+
+
 def test_leaks_are_found_whole_and_edited(spark):
     items = [prose(n) for n in (15, 40, 60)]
     texts = [prose(200) + items[0] + prose(50), prose(10) + edited(items[1], 8), items[2], prose(300), items[2][:15] + prose(90)]
