@@ -182,16 +182,20 @@ def neighbour_classes(docs: DataFrame, frequent: np.ndarray, of: np.ndarray, end
         if held:
             yield sent()
 
+    def added(words: np.ndarray, scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        order = np.argsort(words, kind="stable")
+        unique, begin = np.unique(words[order], return_index=True)
+        return unique, np.add.reduceat(scores[order], begin) if len(begin) else scores
+
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         _, of, _, _ = shared.value
-        words, score = np.zeros(0, np.int64), np.zeros((0, CLASSES))
+        held = [(np.zeros(0, np.int64), np.zeros((0, CLASSES)))]
         for batch in batches:
             word, side, n = (c.to_numpy() for c in batch.columns)
-            both, row = np.unique(np.concatenate([words, word]), return_inverse=True)
-            grown = np.zeros((len(both), CLASSES))
-            grown[row[:len(words)]] = score
-            np.add.at(grown, row[len(words):], gains[side] * n[:, None])
-            words, score = both, grown
+            held.append(added(word, gains[side] * n[:, None]))
+            if sum(len(h[0]) for h in held[1:]) > max(len(held[0][0]), 1 << 16):
+                held = [added(*map(np.concatenate, zip(*held)))]
+        words, score = added(*map(np.concatenate, zip(*held)))
         score[np.arange(len(words)), of[words]] += ENDING_WEIGHT
         yield pa.RecordBatch.from_arrays([pa.array(words), pa.array(score[:, :-1].argmax(1))], names=["word", "class"])
 
