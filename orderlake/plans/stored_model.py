@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from orderlake.functions.columns import line_value, money, sum_or_zero
 from orderlake.model import TYPED_SCHEMAS
-from orderlake.operators import ingest, sales, star
-from orderlake.operators.changes import apply_customer_changes
+from orderlake.operators import corrections, ingest, reports, sales, star
+from orderlake.operators.changes import apply_customer_changes, update_relative
 from orderlake.plans import quality_queries, sales_queries, star_queries
 from orderlake.plans.stored_star import NAMESPACE
 from orderlake.session import cut_lineage
@@ -203,3 +203,66 @@ def run_whole_model(spark: SparkSession, base_dir: str) -> DataFrame:
         star.product_dim(products), fact)
     store_table(breaches, f"{NAMESPACE}.star_breaches")
     return spark.table(f"{NAMESPACE}.productivity")
+
+
+# --- Correcting what is stored -------------------------------------------------
+
+def merge_repeated_customers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Load customers and orders, then leave one account for each company name, with all its orders.
+
+    Returns the accounts that stay, with what they took over.
+    """
+    database = _namespace(spark, "merged_accounts", base_dir)
+    for table in ("customers", "orders"):
+        quality_queries.load_table(spark, base_dir, database, table, afresh=True)
+    return merge_accounts(spark, database)
+
+
+def merge_accounts(spark: SparkSession, database: str) -> DataFrame:
+    """Merge the stored accounts that share a company name; returns those that stay.
+
+    Orders move before their old accounts go, so that every order has its customer at any time.
+    """
+    customers, orders = (spark.table(f"{database}.{t}") for t in ("customers", "orders"))
+    accounts = store_table(corrections.company_accounts(customers), f"{database}.accounts")
+    report = store_table(corrections.account_report(accounts, orders), f"{database}.account_report")
+    insert_named(cut_lineage(corrections.moved_orders(orders, accounts)), f"{database}.orders", replace=True)
+    merged = accounts.filter("customerid <> kept").select("customerid")
+    insert_named(cut_lineage(customers.join(merged, "customerid", "left_anti")), f"{database}.customers", replace=True)
+    return report.select("customerid", "companyname", "merged", "moved_orders", "orders")
+
+
+def cancel_retried_sales(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Record all sale requests in freshly loaded tables, then cancel sales that a client asked for again.
+
+    Returns the cancelled orders.
+    """
+    database = _namespace(spark, "cancelled", base_dir)
+    _post_into_model(spark, base_dir, database, ("products", "orders", "order_details"))
+    raw = RawTables(spark, base_dir)
+    return cancel_repeats(raw.sale_requests, raw.restocks, raw.products, database)
+
+
+def cancel_repeats(requests: DataFrame, restocks: DataFrame, products: DataFrame, database: str) -> DataFrame:
+    """Remove stored orders that repeat a sale, with their lines, and give their units back to the stock.
+
+    Units sold before the product's stock was last reset are in the reset level already.  A second call
+    finds no order left to cancel.
+    """
+    spark = requests.sparkSession
+    orders, lines, stored_products, outcomes, closing = (
+        spark.table(f"{database}.{t}") for t in ("orders", "order_details", "products", "sale_outcomes", "closing_stock"))
+    repeated = corrections.repeated_sales(outcomes, reports.retried_requests(requests))
+    cancelled = cut_lineage(repeated.join(orders.select("orderid"), "orderid", "left_semi"))
+    returned = cut_lineage(corrections.returned_stock(cancelled, restocks, products))
+    stock = closing.join(returned, "productid", "left").select(
+        "productid", (F.col("closing_stock") + F.coalesce("returned", F.lit(0))).alias("unitsinstock"))
+    result = store_table(cancelled.join(stock, "productid", "left").select(
+        "orderid", "seq", "kept_orderid", "productid", F.col("quantity").cast("int").alias("quantity"),
+        F.col("unitsinstock").cast("bigint").alias("unitsinstock")), f"{database}.cancelled_orders")
+    given_back = returned.select("productid", (-F.col("returned")).alias("delta"))
+    for table, rows in (("order_details", lines.join(cancelled, "orderid", "left_anti")),
+                        ("orders", orders.join(cancelled, "orderid", "left_anti")),
+                        ("products", update_relative(stored_products, "productid", "unitsinstock", given_back))):
+        insert_named(cut_lineage(rows), f"{database}.{table}", replace=True)
+    return result
