@@ -39,9 +39,13 @@ def likely_customers(refused: DataFrame, customers: DataFrame, distance: int = 2
 
     def index(names: DataFrame) -> DataFrame:
         column = names.columns[0]
-        return names.distinct().select(column, F.explode(remains(F.col(column), distance)).alias("key"))
+        parts = int(names.sparkSession.conf.get("spark.sql.shuffle.partitions"))  # few names would make few, long tasks
+        spread = names.repartition(parts, column).distinct()
+        return spread.select(column, F.explode(remains(F.col(column), distance)).alias("key"))
 
-    met = index(requests.select("name")).join(index(companies.select("company")), "key").select("name", "company").distinct()
+    # An index is many times its names, which the planner can't foresee: it must never be handed whole to every task.
+    met = (index(requests.select("name")).join(index(companies.select("company")).hint("merge"), "key")
+           .select("name", "company").distinct())
     near = (met.withColumn("distance", F.levenshtein("name", "company")).filter(F.col("distance") <= distance)
             .join(companies, "company").groupBy("name", "distance")
             .agg(F.min("customerid").alias("customerid"), F.count_distinct("customerid").alias("candidates"))

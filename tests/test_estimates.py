@@ -46,6 +46,13 @@ def test_near_short_names(spark, asked, known):
     assert {tuple(r) for r in names.likely_customers(requests, customers).collect()} == nearest_plainly(requests, customers)
 
 
+def test_no_task_gets_a_whole_index_of_names(spark, odd_dir, capsys):
+    names.likely_customers(RawTables(spark, odd_dir).sale_requests, RawTables(spark, odd_dir).customers).explain()
+    plan = capsys.readouterr().out
+    meeting = [line for line in plan.splitlines() if "Join [key#" in line]
+    assert len(meeting) == 1 and "SortMergeJoin" in meeting[0]
+
+
 def test_customers_roll_up_within_five_percent(spark, odd_dir):
     found = {(r.year, r.month, r["product"]): r.customers for r in stored_star.customer_reach(spark, odd_dir).collect()}
     rows = star_queries.fact_of(spark, odd_dir).filter("customerid is not null and orderdate is not null").select(
