@@ -1,86 +1,60 @@
 """Keep the activity cube current as order lines and header exports arrive.
 
-Lines and headers arrive as two streams in any order.  Streaming state is
-kept per order: its current header (the version with the greatest
-`extracted_at`) and its distinct lines.  When either changes, the order's
-old contribution to the cube is withdrawn and the new one added, as signed
-count deltas per (year, month, client, product).  A line counts once its
+Lines and headers arrive as two streams in any order.  Each micro-batch logs
+its headers and lines, and compares what its orders counted for before with
+what they count for now: an order's current header (the version with the
+greatest `extracted_at`) and its distinct lines.  The differences are logged as
+signed count deltas per (year, month, client, product).  A line counts once its
 order's header has arrived; a newer header moves the order's lines to its
 new group; a repeated line changes nothing.  The cube is the sum of all
 logged deltas per group, groups at 0 dropped.
+
+A batch reads the log of headers and lines once, for the orders that it
+touches; compaction keeps that log at one header per order and no repeated lines.
 """
 
 from __future__ import annotations
 
-import json
-from collections import Counter, defaultdict
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from orderlake.functions.columns import rtrim_blanks
 from orderlake.sources.files import stream_table
-from orderlake.streaming.common import read_batches, start, write_batch
+from orderlake.streaming.common import BATCH_COL, compact_batches, compacted_upto, read_batches, start, write_batch
 
-EVENT_COLUMNS = ["orderid", "kind", "ext_us", "client", "year", "month",
-                 "productid", "unitprice", "quantity", "discount"]
-STATE_SCHEMA = ("has_header BOOLEAN, ext_us BIGINT, client STRING, year INT, month INT, "
-                "lines STRING")
+HEADER_COLUMNS = ["ext_us", "client", "year", "month"]
+LINE_COLUMNS = ["productid", "unitprice", "quantity", "discount"]
+EVENT_SCHEMA = ("orderid BIGINT, kind INT, ext_us BIGINT, client STRING, year INT, month INT, "
+                "productid BIGINT, unitprice DOUBLE, quantity INT, discount DOUBLE")
 DELTA_SCHEMA = "year INT, month INT, client STRING, product BIGINT, delta BIGINT"
 DELTAS = "deltas"
-
-
-def _value(v):
-    """A pandas cell as a plain Python value, with NaN as None."""
-    if v is None:
-        return None
-    if isinstance(v, float) and v != v:
-        return None
-    return v.item() if hasattr(v, "item") else v
-
-
-def _int(v):
-    v = _value(v)
-    return None if v is None else int(v)
-
-
-def _order_deltas(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Withdraw the order's old contribution and add its new one."""
-    if state.exists:
-        has_header, ext_us, client, year, month, lines_json = state.get
-        lines = {tuple(x) for x in json.loads(lines_json)}
-    else:
-        has_header, ext_us, client, year, month, lines = False, None, None, None, None, set()
-    old_group = (year, month, client) if has_header else None
-    old_counts = Counter(line[0] for line in lines)
-    for pdf in batches:
-        cols = {c: pdf[c].tolist() for c in EVENT_COLUMNS}
-        for i in range(len(pdf)):
-            if cols["kind"][i] == 0:
-                e = int(cols["ext_us"][i])
-                if not has_header or e > ext_us:
-                    has_header, ext_us = True, e
-                    client = _value(cols["client"][i])
-                    year, month = _int(cols["year"][i]), _int(cols["month"][i])
-            else:
-                lines.add((int(cols["productid"][i]), _value(cols["unitprice"][i]),
-                           _int(cols["quantity"][i]), _value(cols["discount"][i])))
-    new_group = (year, month, client) if has_header else None
-    deltas: dict = defaultdict(int)
-    if old_group is not None:
-        for product, count in old_counts.items():
-            deltas[(old_group, product)] -= count
-    if new_group is not None:
-        for product, count in Counter(line[0] for line in lines).items():
-            deltas[(new_group, product)] += count
-    state.update((has_header, ext_us, client, year, month,
-                  json.dumps(sorted(lines, key=repr))))
-    rows = [(g[0], g[1], g[2], p, d) for (g, p), d in deltas.items() if d != 0]
-    yield pd.DataFrame(rows, columns=["year", "month", "client", "product", "delta"])
+EVENTS = "events"
+
+
+def _distinct_events(events: DataFrame) -> DataFrame:
+    """The latest header of each order, and each line once."""
+    headers = (events.filter("kind = 0").groupBy("orderid", "kind")
+               .agg(F.max(F.struct(*HEADER_COLUMNS)).alias("latest")).select("orderid", "kind", "latest.*"))
+    lines = events.filter("kind = 1").select("orderid", "kind", *LINE_COLUMNS).distinct()
+    return headers.unionByName(lines, allowMissingColumns=True)
+
+
+def cube_deltas(known: DataFrame, arrived: DataFrame) -> DataFrame:
+    """How the cube changes when events arrive for orders of which `known` holds all earlier events."""
+    touched = known.join(arrived.select("orderid").distinct(), "orderid", "left_semi")
+    events = touched.withColumn("before", F.lit(True)).unionByName(arrived.withColumn("before", F.lit(False)))
+    header = F.struct(*HEADER_COLUMNS)
+    headers = events.filter("kind = 0").groupBy("orderid").agg(
+        F.max(F.when(F.col("before"), header)).alias("old"), F.max(header).alias("new"))
+    lines = (events.filter("kind = 1").groupBy("orderid", *LINE_COLUMNS).agg(F.max("before").alias("before"))
+             .groupBy("orderid", F.col("productid").alias("product"))
+             .agg(F.count_if("before").alias("counted"), F.count(F.lit(1)).alias("counts")))
+    signed = F.array(F.struct(F.col("old").alias("group"), (-F.col("counted")).alias("delta")),
+                     F.struct(F.col("new").alias("group"), F.col("counts").alias("delta")))
+    return (lines.join(headers, "orderid").select("product", F.inline(signed)).filter("group is not null")
+            .groupBy("group.year", "group.month", "group.client", "product")
+            .agg(F.sum("delta").alias("delta")).filter("delta <> 0"))
 
 
 def cube_events(headers: DataFrame, lines: DataFrame) -> DataFrame:
@@ -106,14 +80,18 @@ def start_activity_cube(spark: SparkSession, source: str, target: str, checkpoin
                            max_files_per_trigger=max_files_per_trigger)
     lines = stream_table(spark, source, "order_details",
                          max_files_per_trigger=max_files_per_trigger)
-    deltas = (cube_events(headers, lines).groupBy("orderid")
-              .applyInPandasWithState(_order_deltas, DELTA_SCHEMA, STATE_SCHEMA, "append",
-                                      GroupStateTimeout.NoTimeout))
 
     def log(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, f"{target}/{DELTAS}", batch_id)
+        session, events = batch.sparkSession, f"{target}/{EVENTS}"
+        upto = compacted_upto(session, events)
+        if upto is not None and batch_id <= upto:
+            return  # a replay; events are logged last, so all of the batch was
+        arrived = _distinct_events(batch)
+        known = read_batches(session, events, EVENT_SCHEMA).filter(F.col(BATCH_COL) < batch_id).drop(BATCH_COL)
+        write_batch(cube_deltas(known, arrived), f"{target}/{DELTAS}", batch_id)
+        write_batch(arrived, events, batch_id)
 
-    return start(deltas.writeStream.foreachBatch(log), checkpoint, available_now)
+    return start(cube_events(headers, lines).writeStream.foreachBatch(log), checkpoint, available_now)
 
 
 def read_activity_cube(spark: SparkSession, target: str) -> DataFrame:
@@ -125,8 +103,8 @@ def read_activity_cube(spark: SparkSession, target: str) -> DataFrame:
 
 
 def compact_activity_cube(spark: SparkSession, target: str) -> None:
-    """Replace logged deltas by their sum per group (groups at 0 dropped)."""
-    from orderlake.streaming.common import compact_batches
+    """Replace logged deltas by their sum per group (groups at 0 dropped), and logged events by those that count."""
     compact_batches(spark, f"{target}/{DELTAS}", DELTA_SCHEMA,
                     lambda rows: rows.groupBy("year", "month", "client", "product")
                     .agg(F.sum("delta").alias("delta")).filter(F.col("delta") != 0))
+    compact_batches(spark, f"{target}/{EVENTS}", EVENT_SCHEMA, _distinct_events)
