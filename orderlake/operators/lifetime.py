@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlake.functions.columns import line_value, sum_or_zero
+from orderlake.session import cut_lineage
 
 _DAYS_A_YEAR = 365.25
 
@@ -62,7 +63,8 @@ def customer_lifetime_value(customers: DataFrame, orders: DataFrame, details: Da
     The same estimate for the year before, made without that year's orders, stands beside what was
     really ordered in it (backtest_value, actual_value).
     """
-    values = order_values(orders, details).filter(F.col("orderdate") < F.lit(as_of))
+    # Both estimates and the totals read the values, several times in all.
+    values = cut_lineage(order_values(orders, details).filter(F.col("orderdate") < F.lit(as_of)))
     last_day = 28 if as_of.month == 2 else as_of.day
     before = as_of.replace(year=as_of.year - 1, day=min(as_of.day, last_day))
     totals = values.groupBy("customerid").agg(

@@ -84,3 +84,12 @@ def test_backtest_is_the_estimate_of_a_year_ago(spark):
         "a": (3, pytest.approx(70 / 3), 40.0), "b": (1, 30.0, 0.0), "c": (0, None, 0.0)}
     empty = lifetime.customer_lifetime_value(customers, orders.limit(0), details).collect()
     assert [(r.orders, r.expected_value) for r in empty] == [(0, 0.0)] * 3
+
+
+def test_lines_are_added_up_once(spark, capsys):
+    customers = spark.createDataFrame([("a",)], "customerid string")
+    orders = spark.createDataFrame([(1, "a", datetime.date(2023, 5, 1))], "orderid long, customerid string, orderdate date")
+    details = spark.createDataFrame([(1, 10.0, 2)], "orderid long, unitprice double, quantity int")
+    lifetime.customer_lifetime_value(customers, orders, details).explain()
+    plan = capsys.readouterr().out
+    assert "Join" in plan and "unitprice" not in plan
