@@ -11,17 +11,12 @@ from pyspark.sql import functions as F
 
 from orderlake.functions.columns import money
 from orderlake.model import CUSTOMER_DIM_COLUMNS
-from orderlake.operators.versions import current_orders
+from orderlake.operators.versions import current_orders, without_copies
 
 
 def distinct_lines(order_details: DataFrame) -> DataFrame:
-    """Order lines with exact repeats collapsed.
-
-    The distinct step combines copies in each map task before shuffling on
-    the whole row, so a block of repeated rows or an order with a huge
-    number of lines never lands in one task.
-    """
-    return order_details.distinct()
+    """Order lines with exact repeats collapsed, those of an order together."""
+    return without_copies(order_details, "orderid")
 
 
 def orderline_fact(order_headers: DataFrame, order_details: DataFrame,
@@ -44,9 +39,14 @@ def orderline_fact(order_headers: DataFrame, order_details: DataFrame,
         "customerid", "orderdate", *extra_order_columns)
 
 
+def known_lines(order_headers: DataFrame, order_details: DataFrame) -> DataFrame:
+    """Order lines as read whose order has a header, exact repeats included."""
+    return order_details.join(order_headers.select("orderid"), "orderid", "left_semi")
+
+
 def lines_of_orders(order_headers: DataFrame, order_details: DataFrame) -> DataFrame:
     """The fact's lines without customer and date, for queries that need no header column."""
-    return (distinct_lines(order_details).join(order_headers.select("orderid"), "orderid", "left_semi")
+    return (known_lines(order_headers, order_details).distinct()
             .withColumns({"unitprice": money("unitprice"), "quantity": F.col("quantity").cast("int"),
                           "discount": money("discount")}))
 

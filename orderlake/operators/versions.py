@@ -13,6 +13,17 @@ from pyspark.sql import functions as F
 from orderlake.functions.columns import money, rtrim_blanks
 
 
+def without_copies(df: DataFrame, key: str) -> DataFrame:
+    """Rows with exact repeats left out; the rows of a key stay together, sorted, for a following join.
+
+    Rows move once, by key, and are then compared with their neighbours.  Hardly any row has copies, so
+    gathering all distinct ones in memory before and after they move would only cost room.
+    """
+    copies = Window.partitionBy(key, *[c for c in df.columns if c != key]).orderBy(key)
+    return (df.repartition(key).withColumn("_copy", F.row_number().over(copies))
+            .filter("_copy = 1").drop("_copy"))
+
+
 def latest_versions(df: DataFrame, key: str | list[str], order_col: str) -> DataFrame:
     """One row per key: the one with the greatest `order_col`.
 
@@ -25,7 +36,8 @@ def latest_versions(df: DataFrame, key: str | list[str], order_col: str) -> Data
     """
     keys = [key] if isinstance(key, str) else list(key)
     window = Window.partitionBy(*keys).orderBy(F.col(order_col).desc_nulls_last())
-    return (df.withColumn("_version_rank", F.row_number().over(window))
+    # Moved first, as few rows have later versions and a sort before the shuffle would spare little.
+    return (df.repartition(*keys).withColumn("_version_rank", F.row_number().over(window))
               .filter(F.col("_version_rank") == 1)
               .drop("_version_rank"))
 
