@@ -1,17 +1,17 @@
 """Loading jobs: raw rows in, typed rows and a quarantine out.
 
-Every job returns a `Loaded(accepted, quarantine)` pair.  `accepted` has the
-typed table's schema; `quarantine` holds each rejected row as read plus the
-`rule` it broke (the first one, in the order the rules are listed).  Both are
-lazy DataFrames over the same plan, so a job that writes both should cut the
-lineage first (see `orderlake.sources.catalog.write_loaded`).
+Every job returns a `Loaded` with two results.  `accepted` has the typed
+table's schema; `quarantine` holds each rejected row as read plus the `rule`
+it broke (the first one, in the order the rules are listed).  Both select from
+the same rows, so a job that writes both should store these first (see
+`orderlake.sources.catalog.write_loaded`).
 """
 
 from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.functions.columns import (
@@ -25,12 +25,22 @@ from orderlake.functions.columns import (
 )
 from orderlake.model import NOT_NULL, SMALLINT_COLUMNS, TEXT_LENGTHS, TYPED_SCHEMAS, column_names
 from orderlake.operators.skew import salted_left_join
-from orderlake.operators.versions import current_orders
+from orderlake.operators.versions import current_orders, without_copies
 
 
 class Loaded(NamedTuple):
-    accepted: DataFrame
-    quarantine: DataFrame
+    """Every distinct row as read with the `rule` it broke, or null, and the typed table's columns."""
+
+    ruled: DataFrame
+    typed: list[Column]
+
+    @property
+    def accepted(self) -> DataFrame:
+        return self.ruled.filter(F.col("rule").isNull()).select(*self.typed)
+
+    @property
+    def quarantine(self) -> DataFrame:
+        return self.ruled.filter(F.col("rule").isNotNull())
 
 
 def first_rule(rules: list[tuple[Column, str]]) -> Column:
@@ -56,30 +66,20 @@ def amount_rules(*columns: str) -> list[tuple[Column, str]]:
     return [(F.col(c).isNotNull() & money(c).isNull(), f"out_of_range:{c}") for c in columns]
 
 
-def _split(rows: DataFrame, rules: list[tuple[Column, str]], key: list[str],
-           raw_columns: list[str]) -> tuple[DataFrame, DataFrame]:
-    """Apply row rules, then reject every row of a key held by several distinct rows.
+def _ruled(rows: DataFrame, rules: list[tuple[Column, str]], key: list[str], columns: list[str]) -> DataFrame:
+    """`columns` and the first rule that each row breaks; last, a key may be held by one passing row only.
 
-    `rows` must already be distinct.  Rows per key are counted with a
-    map-side partial count and joined back, so a key held by a huge number
-    of rows is combined before the shuffle and its join is split by
-    adaptive skew handling.
+    `rows` must already be distinct, and the rows of a key's first column together.
     """
     ruled = rows.withColumn("rule", first_rule(rules))
-    passing = ruled.filter(F.col("rule").isNull())
-    renamed = [F.col(k).alias(f"_key_{i}") for i, k in enumerate(key)]
-    per_key = (passing.groupBy(*renamed).agg(F.count(F.lit(1)).alias("_rows_of_key"))
-               .filter(F.col("_rows_of_key") > 1))
-    on = [F.col(k).eqNullSafe(F.col(f"_key_{i}")) for i, k in enumerate(key)]
-    counted = (passing.join(per_key, on, "left")
-               .drop(*[f"_key_{i}" for i in range(len(key))])
-               .withColumn("_rows_of_key", F.coalesce(F.col("_rows_of_key"), F.lit(1))))
-    accepted = counted.filter(F.col("_rows_of_key") == 1).drop("_rows_of_key", "rule")
-    duplicates = (counted.filter(F.col("_rows_of_key") > 1)
-                  .withColumn("rule", F.lit("duplicate_key")).drop("_rows_of_key"))
-    quarantine = (ruled.filter(F.col("rule").isNotNull()).unionByName(duplicates)
-                  .select(*raw_columns, "rule"))
-    return accepted, quarantine
+    passing = F.count_if(F.col("rule").isNull()).over(Window.partitionBy(*key))
+    return (ruled.withColumn("_passing", passing)
+            .withColumn("rule", F.coalesce("rule", F.when(F.col("_passing") > 1, F.lit("duplicate_key"))))
+            .select(*columns, "rule"))
+
+
+def _with_money(columns: list[str], *amounts: str) -> list[Column]:
+    return [money(c).alias(c) if c in amounts else F.col(c) for c in columns]
 
 
 def ingest_customers(customers: DataFrame) -> Loaded:
@@ -90,12 +90,9 @@ def ingest_customers(customers: DataFrame) -> Loaded:
     rejects them all.
     """
     cols = column_names(TYPED_SCHEMAS["customers"])
-    rows = (customers.select(*cols)
-            .withColumn("customerid", rtrim_blanks("customerid"))
-            .distinct())
+    rows = without_copies(customers.select(*cols).withColumn("customerid", rtrim_blanks("customerid")), "customerid")
     rules = not_null_rules("customers") + length_rules("customers")
-    accepted, quarantine = _split(rows, rules, ["customerid"], cols)
-    return Loaded(accepted.select(*cols), quarantine)
+    return Loaded(_ruled(rows, rules, ["customerid"], cols), [F.col(c) for c in cols])
 
 
 def ingest_employees(employees: DataFrame) -> Loaded:
@@ -105,28 +102,25 @@ def ingest_employees(employees: DataFrame) -> Loaded:
     photo only becomes null.  `reportsto` is kept even when it matches nobody.
     """
     raw_cols = column_names(TYPED_SCHEMAS["employees"])
-    rows = employees.select(*raw_cols).distinct()
+    rows = without_copies(employees.select(*raw_cols), "employeeid")
     rules = (not_null_rules("employees") + length_rules("employees")
              + [(bad_export_datetime("birthdate"), "bad_date:birthdate"),
                 (bad_export_datetime("hiredate"), "bad_date:hiredate")])
-    accepted, quarantine = _split(rows, rules, ["employeeid"], raw_cols)
-    typed = accepted.select(*[
+    return Loaded(_ruled(rows, rules, ["employeeid"], raw_cols), [
         export_datetime_to_date(c).alias(c) if c in ("birthdate", "hiredate")
         else decode_hex_photo(c).alias(c) if c == "photo"
         else F.col(c)
         for c in raw_cols])
-    return Loaded(typed, quarantine)
 
 
 def ingest_products(products: DataFrame) -> Loaded:
     """Catalog rows with money as decimal(12,2); names kept exactly."""
     cols = column_names(TYPED_SCHEMAS["products"])
-    rows = products.select(*cols).distinct()
+    rows = without_copies(products.select(*cols), "productid")
     rules = (not_null_rules("products")
              + [(~F.col("discontinued").isin(0, 1), "bad_flag:discontinued")]
              + length_rules("products") + range_rules("products") + amount_rules("unitprice"))
-    accepted, quarantine = _split(rows, rules, ["productid"], cols)
-    return Loaded(accepted.withColumn("unitprice", money("unitprice")).select(*cols), quarantine)
+    return Loaded(_ruled(rows, rules, ["productid"], cols), _with_money(cols, "unitprice"))
 
 
 def _flag_known(df: DataFrame, column: str, parent_keys: DataFrame, flag: str,
@@ -166,11 +160,7 @@ def ingest_order_headers(order_headers: DataFrame, customers: DataFrame,
         (out_of_smallint_range("shipvia"), "out_of_range:shipvia"),
         *amount_rules("freight"),
     ])
-    ruled = flagged.withColumn("rule", rule).drop("_cust_ok", "_emp_ok")
-    accepted = (ruled.filter(F.col("rule").isNull())
-                .withColumn("freight", money("freight")).select(*cols))
-    quarantine = ruled.filter(F.col("rule").isNotNull()).select(*cols, "rule")
-    return Loaded(accepted, quarantine)
+    return Loaded(flagged.select(*cols, rule.alias("rule")), _with_money(cols, "freight"))
 
 
 def ingest_order_details(order_details: DataFrame, order_headers: DataFrame,
@@ -180,20 +170,18 @@ def ingest_order_details(order_details: DataFrame, order_headers: DataFrame,
     Zero and negative quantities pass.
     """
     cols = column_names(TYPED_SCHEMAS["order_details"])
-    rows = order_details.select(*cols).distinct()
-    flagged = _flag_known(_flag_known(rows, "orderid", order_headers.select("orderid"),
-                                      "_order_ok"),
-                          "productid", products.select("productid"), "_product_ok")
     rules = (not_null_rules("order_details", ["unitprice", "quantity", "discount"])
-             + range_rules("order_details") + amount_rules("unitprice", "discount")
-             + [(~F.col("_order_ok"), "unknown_order"),
-                (~F.col("_product_ok"), "unknown_product")])
-    accepted, quarantine = _split(flagged.drop(), rules, ["orderid", "productid"],
-                                  cols + ["_order_ok", "_product_ok"])
-    typed = accepted.select(
-        "orderid", "productid", money("unitprice").alias("unitprice"),
-        F.col("quantity").cast("int").alias("quantity"), money("discount").alias("discount"))
-    return Loaded(typed, quarantine.drop("_order_ok", "_product_ok"))
+             + range_rules("order_details") + amount_rules("unitprice", "discount"))
+    # Lines with one key have their references in common, so keys can be checked first, in the same order of rows.
+    ruled = _ruled(without_copies(order_details.select(*cols), "orderid"), rules, ["orderid", "productid"], cols)
+    orders = order_headers.select("orderid").repartition("orderid")
+    flagged = _flag_known(_flag_known(ruled, "orderid", orders, "_order_ok"),
+                          "productid", products.select("productid"), "_product_ok")
+    unknown = first_rule([(~F.col("_order_ok"), "unknown_order"), (~F.col("_product_ok"), "unknown_product")])
+    rule = F.when(F.coalesce("rule", F.lit("duplicate_key")) == "duplicate_key", F.coalesce(unknown, "rule")).otherwise(F.col("rule"))
+    return Loaded(flagged.select(*cols, rule.alias("rule")), [
+        F.col("orderid"), F.col("productid"), money("unitprice").alias("unitprice"),
+        F.col("quantity").cast("int").alias("quantity"), money("discount").alias("discount")])
 
 
 def order_export_fates(exports: DataFrame, customers: DataFrame, employees: DataFrame,
