@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.functions.columns import line_value, money, normal_name, rtrim_blanks, sum_or_zero
+from orderlake.operators.baskets import baskets, pairs_together
 from orderlake.operators.skew import salted_left_join
 
 VALUE = "decimal(23,2)"
@@ -287,25 +288,17 @@ def basket_size_distribution(fact: DataFrame) -> DataFrame:
 def frequent_product_pairs(fact: DataFrame, min_orders: int = 20) -> DataFrame:
     """Product pairs bought together in at least `min_orders` orders (no cap).
 
-    A-priori pruning: a pair can only reach `min_orders` baskets if both of
-    its products do, so baskets are first reduced to their frequent
-    products and pairs are formed only among those, within each order.
-    Each basket row carries its product's basket count, so the pair counts
-    need no join back; they combine map-side before the shuffle.
+    Each order becomes one basket, whose pairs are listed in place without a join.  Only frequent pairs
+    meet the numbers of baskets that hold their products.
     """
-    baskets = fact.select("orderid", "productid").distinct()
-    n_baskets = baskets.agg(F.count_distinct("orderid")).scalar()
-    item_orders = baskets.groupBy("productid").agg(F.count(F.lit(1)).alias("item_orders"))
-    frequent = item_orders.filter(F.col("item_orders") >= min_orders)
-    pruned = baskets.join(frequent, "productid", "inner")
-    a = pruned.select("orderid", F.col("productid").alias("product_a"),
-                      F.col("item_orders").alias("na"))
-    b = pruned.select("orderid", F.col("productid").alias("product_b"),
-                      F.col("item_orders").alias("nb"))
-    pairs = (a.join(b, "orderid").filter(F.col("product_a") < F.col("product_b"))
-             .groupBy("product_a", "product_b", "na", "nb")
-             .agg(F.count(F.lit(1)).alias("orders"))
-             .filter(F.col("orders") >= min_orders))
+    orders = baskets(fact)
+    n_baskets = orders.agg(F.count(F.lit(1))).scalar()
+    holding = (orders.select(F.explode("products").alias("product"))
+               .groupBy("product").agg(F.count(F.lit(1)).alias("n")))
+    pairs = pairs_together(orders).filter(F.col("orders") >= min_orders)
+    for side in ("a", "b"):
+        pairs = pairs.join(holding.select(F.col("product").alias(f"product_{side}"), F.col("n").alias(f"n{side}")),
+                           f"product_{side}")
     return pairs.select("product_a", "product_b", "orders",
                         (F.col("orders") / n_baskets).alias("support"),
                         (F.col("orders") / F.col("na")).alias("confidence_ab"),

@@ -160,7 +160,8 @@ def basket_size_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def frequent_product_pairs(spark: SparkSession, base_dir: str, min_orders: int = 20) -> DataFrame:
     """Product pairs bought together in at least `min_orders` orders."""
-    return reports.frequent_product_pairs(_lines_of_orders(spark, base_dir), min_orders)
+    raw = RawTables(spark, base_dir)
+    return reports.frequent_product_pairs(star.known_lines(raw.order_headers, raw.order_details), min_orders)
 
 
 # Line history of the customers with one company name.  The name is a bound

@@ -1,6 +1,6 @@
 """Baskets hold each product once, and pairs are counted per basket."""
 
-from orderlake.operators import recommend
+from orderlake.operators import recommend, reports
 from orderlake.operators.baskets import baskets, pairs_together
 
 LINES = [(1, 5), (1, 3), (1, 3), (1, 9), (2, 3), (2, 5), (3, 5), (4, None)]
@@ -17,3 +17,11 @@ def test_a_candidate_brings_all_its_counts_in_one_row(spark):
     rows = recommend.bought_together(orders).collect()
     assert {r.candidate: dict(zip(r.products, r.orders)) for r in rows} == {3: {5: 2, 9: 1}, 5: {3: 2, 9: 1}, 9: {3: 1, 5: 1}}
     assert len(rows) == 3
+
+
+def test_frequent_pairs_are_found_without_joining_lines_to_lines(spark):
+    lines = spark.createDataFrame(LINES, "orderid long, productid long")
+    found = reports.frequent_product_pairs(lines, 2)
+    assert [tuple(r) for r in found.collect()] == [(3, 5, 2, 2 / 3, 1.0, 2 / 3)]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert not any("Join" in row and "orderid" in row for row in plan.splitlines())
