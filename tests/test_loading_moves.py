@@ -34,7 +34,7 @@ def test_distinct_lines_are_not_gathered_in_memory(spark):
 
 def test_only_rows_of_repeated_keys_are_grouped_by_content(spark):
     found = quality.repeated_keys(_lines(spark), [F.col("orderid"), F.col("productid")])
+    plan = _plan(found)  # before it runs, as Spark then lists the first plan once more
+    assert plan.rindex("Aggregate") < plan.index("Window")
     assert {(r._k0, r._k1): (r.rows, r.distinct_rows) for r in found.collect()} == {
         (1, 7): (2, 1), (1, 8): (2, 2), (1, 9): (2, 2), (2, 7): (2, 2)}
-    plan = _plan(found)
-    assert plan.rindex("Aggregate") < plan.index("Window")
