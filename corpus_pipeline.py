@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.llm import decontaminate, jaccard, language, packing, pii
-from orderlake.llm.staging import stored
+from orderlake.llm.staging import keep_batches_small, stored
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 #: A text of which the learned languages explain less than this share is in none of them.
@@ -19,6 +19,7 @@ LEAST_LANGUAGE_SCORE = 0.3
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep texts in a language that the documents' own labels teach; without labels, keep all with letters."""
+    keep_batches_small(spark)
     docs = docs.select(*COLUMNS)
     model = language.learn_languages(docs)
     if not model.languages:
@@ -41,12 +42,14 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Replace personal data in texts by its kind; n_chars follows."""
+    keep_batches_small(spark)
     masked = pii.with_spans(docs.select(*COLUMNS), redact=True)
     return masked.withColumn("n_chars", F.length("text").cast("long")).select(*COLUMNS)
 
 
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Tokenise the documents and pack them into training sequences."""
+    keep_batches_small(spark)
     return packing.pack(docs)
 
 
