@@ -123,6 +123,24 @@ def test_quality_keeps_prose_and_not_junk(spark):
     assert all(r["keep"] for r in quality.judge_quality(docs, trusted.limit(0)).collect())
 
 
+def test_quality_knows_which_words_follow_each_other(spark, monkeypatch):
+    words = "the old ship left port before noon with nine sailors".split()
+    trusted = spark.createDataFrame([(" ".join(words),)] * 4, "text string")
+    mixed = words[::3] + words[1::3] + words[2::3]
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(mixed)), (3, "port " * 10), (4, None)], "doc_id long, text string")
+
+    def rated():
+        rows = quality.with_perplexity(docs, quality.learn_quality(trusted)).collect()
+        return {r["doc_id"]: (r["perplexity"], r["perplexity_apart"]) for r in rows}
+
+    out = rated()
+    assert 2 * out[1][0] < out[2][0] < out[3][0]  # the same words out of order, and one of them only
+    assert out[1][0] < out[1][1]
+    monkeypatch.setattr(quality, "BROADCAST_SHARE", 2.0)  # everything is joined, nothing goes to every task
+    joined = rated()
+    assert all(np.allclose(joined[k], out[k]) for k in out) and len(joined) == 4
+
+
 @pytest.mark.parametrize("text", ["", None])
 def test_empty_tables_and_texts(spark, text):
     one = spark.createDataFrame([(1, text)], "doc_id long, text string")
