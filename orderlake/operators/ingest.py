@@ -26,6 +26,7 @@ from orderlake.functions.columns import (
 from orderlake.model import NOT_NULL, SMALLINT_COLUMNS, TEXT_LENGTHS, TYPED_SCHEMAS, column_names
 from orderlake.operators.skew import salted_left_join
 from orderlake.operators.versions import current_orders, without_copies
+from orderlake.session import gathered
 
 
 class Loaded(NamedTuple):
@@ -174,7 +175,7 @@ def ingest_order_details(order_details: DataFrame, order_headers: DataFrame,
              + range_rules("order_details") + amount_rules("unitprice", "discount"))
     # Lines with one key have their references in common, so keys can be checked first, in the same order of rows.
     ruled = _ruled(without_copies(order_details.select(*cols), "orderid"), rules, ["orderid", "productid"], cols)
-    orders = order_headers.select("orderid").repartition("orderid")
+    orders = gathered(order_headers.select("orderid"), "orderid")
     flagged = _flag_known(_flag_known(ruled, "orderid", orders, "_order_ok"),
                           "productid", products.select("productid"), "_product_ok")
     unknown = first_rule([(~F.col("_order_ok"), "unknown_order"), (~F.col("_product_ok"), "unknown_product")])

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlake.functions.columns import money, rtrim_blanks
+from orderlake.session import gathered
 
 
 def without_copies(df: DataFrame, key: str) -> DataFrame:
@@ -20,7 +21,7 @@ def without_copies(df: DataFrame, key: str) -> DataFrame:
     gathering all distinct ones in memory before and after they move would only cost room.
     """
     copies = Window.partitionBy(key, *[c for c in df.columns if c != key]).orderBy(key)
-    return (df.repartition(key).withColumn("_copy", F.row_number().over(copies))
+    return (gathered(df, key).withColumn("_copy", F.row_number().over(copies))
             .filter("_copy = 1").drop("_copy"))
 
 

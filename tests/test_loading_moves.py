@@ -2,6 +2,7 @@
 
 import re
 
+from orderlake import session
 from orderlake.operators import ingest, quality, star
 from pyspark.sql import functions as F
 
@@ -38,3 +39,13 @@ def test_only_rows_of_repeated_keys_are_grouped_by_content(spark):
     assert plan.rindex("Aggregate") < plan.index("Window")
     assert {(r._k0, r._k1): (r.rows, r.distinct_rows) for r in found.collect()} == {
         (1, 7): (2, 1), (1, 8): (2, 2), (1, 9): (2, 2), (2, 7): (2, 2)}
+
+
+def test_more_lines_get_more_tasks(spark, monkeypatch):
+    usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    lines = spark.range(40 * usual).selectExpr("id % 97 as orderid", "id as productid")
+    expected = sorted(map(tuple, star.distinct_lines(lines).collect()))
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 10)
+    found = star.distinct_lines(lines.union(lines))
+    assert found.rdd.getNumPartitions() == 8 * usual
+    assert sorted(map(tuple, found.collect())) == expected
